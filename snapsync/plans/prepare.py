@@ -57,3 +57,16 @@ def prepare_snapshot(df: DataFrame, spec: TableSpec, order: Sequence[str] = ("li
     flagged = flag_violations(clean_snapshot(df, spec, order, missing=missing), spec)
     valid = flagged.filter(F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
     return Prepared(flagged=flagged, rows=dedupe_and_hash(valid, spec, order, keep_order))
+
+
+def prepare_snapshots(df: DataFrame, spec: TableSpec, date_col: str = "snapshot_date",
+                      order: Sequence[str] = ("line_no",)) -> DataFrame:
+    """Every snapshot prepared at once: one valid, hashed row per (snapshot, key).
+
+    Equal to preparing each snapshot on its own, in one aggregation over all of them.
+    """
+    flagged = flag_violations(clean_snapshot(df, spec, order, keep=[date_col]), spec)
+    valid = flagged.filter(F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
+    latest = last_row_wins(valid, (date_col, *spec.key), order, (date_col, *spec.columns))
+    return latest.withColumn(HASH_COLUMN, row_hash(spec.columns)).select(
+        date_col, *spec.columns, HASH_COLUMN)

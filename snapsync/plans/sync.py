@@ -59,6 +59,8 @@ class StepCounts:
     kept_absent: int
     stored_rows: int
     version: int
+    changes_path: str = ""
+    rejects_path: str = ""
 
 
 STEP_SCHEMA = T.StructType([
@@ -123,6 +125,26 @@ class SnapshotSync:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.store.read(spec.name, spec.stored_schema())
 
+    def changes(self, spec: TableSpec, counts: Sequence[StepCounts]) -> DataFrame:
+        """The change sets written by ``counts``' steps, with their snapshot_date."""
+        frames = [self.spark.read.parquet(c.changes_path)
+                      .withColumn("snapshot_date", F.lit(c.snapshot_date).cast("date"))
+                  for c in counts if c.table_name == spec.name]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def rejects(self, spec: TableSpec, counts: Sequence[StepCounts]) -> DataFrame:
+        """The rejected rows written by ``counts``' steps, with their snapshot_date."""
+        frames = [self.spark.read.parquet(c.rejects_path)
+                      .withColumn("snapshot_date", F.lit(c.snapshot_date).cast("date"))
+                  for c in counts if c.table_name == spec.name]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
     def read_dimension(self, ls: ListSpec) -> DataFrame:
         return self.store.read_growing(ls.dimension, ls.dimension_schema())
 
@@ -189,7 +211,7 @@ class SnapshotSync:
             rows_read=read_counts["rows_read"], rejected=read_counts["rejected"],
             accepted_keys=d["accepted_keys"], new=d["new"], changed=d["changed"], unchanged=d["unchanged"],
             kept_absent=stored_before - d["changed"] - d["unchanged"], stored_rows=stored_after,
-            version=version)
+            version=version, changes_path=delta_path, rejects_path=rejects_path)
 
     def _extend_lists(self, spec: TableSpec, changed_rows: DataFrame) -> None:
         """Grow dimensions first, then bridges, from the rows this step inserted or replaced."""
@@ -235,7 +257,8 @@ class SnapshotSync:
         return [c for r in results for c in r]
 
     def counts_frame(self, counts: Sequence[StepCounts]) -> DataFrame:
-        rows = [{**asdict(c), "version": int(c.version)} for c in counts]
+        names = STEP_SCHEMA.fieldNames()
+        rows = [{k: v for k, v in asdict(c).items() if k in names} for c in counts]
         return self.spark.createDataFrame(rows, STEP_SCHEMA)
 
 
