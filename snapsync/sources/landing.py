@@ -41,12 +41,20 @@ def read_landed_files(spark: SparkSession, paths: str | Sequence[str], recursive
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower()).option("lineSep", "\n")
     raw = reader.text(paths if isinstance(paths, str) else list(paths))
-    tagged = raw.select(
-        F.col("_metadata.file_path").alias(FILE),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.col("_metadata.file_modification_time").alias(LANDED),
-        F.monotonically_increasing_id().alias("_row"),
-        F.col("value").alias(LINE))
+    return number_lines(with_file_metadata(raw))
+
+
+def with_file_metadata(raw: DataFrame) -> DataFrame:
+    """Text rows with their file, split start and modification time (works on streams too)."""
+    return raw.select(F.col("_metadata.file_path").alias(FILE),
+                      F.col("_metadata.file_block_start").alias("_block"),
+                      F.col("_metadata.file_modification_time").alias(LANDED),
+                      F.col("value").alias(LINE))
+
+
+def number_lines(meta: DataFrame) -> DataFrame:
+    """Exact 1-based line numbers for text rows read in file order (see ``read_landed_files``)."""
+    tagged = meta.withColumn("_row", F.monotonically_increasing_id())
     splits = tagged.groupBy(FILE, "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy(FILE).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(FILE, "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
