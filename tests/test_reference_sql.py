@@ -1,0 +1,29 @@
+"""Each job against its reference SQL statement, on sf0.01 and on the odd-rows tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from snapsync.plans import row_jobs as R
+
+from compare import assert_same
+
+CASES = [
+    (R.episode_canonical_rows, R.EPISODE_CANONICAL_ROWS_SQL),
+    (R.episode_null_sentinel, R.EPISODE_NULL_SENTINEL_SQL),
+    (R.person_collapse_missing, R.PERSON_COLLAPSE_MISSING_SQL),
+    (R.person_collapse_missing_empty, R.PERSON_COLLAPSE_MISSING_EMPTY_SQL),
+    (R.principals_last_row_wins, R.PRINCIPALS_LAST_ROW_WINS_SQL),
+    (R.profession_nth_token, R.PROFESSION_NTH_TOKEN_SQL),
+    (R.genre_tokens, R.GENRE_TOKENS_SQL),
+    (R.all_genre_tokens, R.ALL_GENRE_TOKENS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, data_dir, scale, job, sql):
+    folder = os.path.join(data_dir, scale)
+    assert_same(job(spark, folder), folder, sql)
