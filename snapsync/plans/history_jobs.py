@@ -18,6 +18,39 @@ from ..sources.store import TableStore
 from ..spec import HASH_COLUMN
 from .prepare import prepare_snapshots
 from .sync import SnapshotSync, snapshot_dates
+from . import sqltext as S
+
+# Reference SQL: titles added, removed and changed between consecutive snapshots.
+TITLE_SNAPSHOT_DIFF_SQL = (
+    "WITH p AS (" + S.prepared(TITLE_BASICS) + "), "
+    "d AS (SELECT snapshot_date AS f, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS t "
+    "FROM (SELECT DISTINCT snapshot_date FROM title_basics) x), "
+    "a AS (SELECT d.f, d.t, p.tconst, p.canonical FROM d JOIN p ON p.snapshot_date = d.f WHERE d.t IS NOT NULL), "
+    "b AS (SELECT d.f, d.t, p.tconst, p.canonical FROM d JOIN p ON p.snapshot_date = d.t WHERE d.t IS NOT NULL) "
+    "SELECT coalesce(a.f, b.f) AS from_snapshot, coalesce(a.t, b.t) AS to_snapshot, "
+    "coalesce(a.tconst, b.tconst) AS tconst, "
+    "CASE WHEN a.tconst IS NULL THEN 'added' WHEN b.tconst IS NULL THEN 'removed' ELSE 'changed' END AS change "
+    "FROM a FULL OUTER JOIN b ON a.t = b.t AND a.tconst = b.tconst "
+    "WHERE a.tconst IS NULL OR b.tconst IS NULL OR a.canonical <> b.canonical")
+
+# Reference SQL: the columns whose values changed, for titles changed between consecutive snapshots.
+TITLE_CHANGED_COLUMNS_SQL = (
+    "WITH p AS (" + S.prepared(TITLE_BASICS) + "), "
+    "d AS (SELECT snapshot_date AS f, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS t "
+    "FROM (SELECT DISTINCT snapshot_date FROM title_basics) x) "
+    "SELECT d.t AS to_snapshot, a.tconst, list_filter([" + ", ".join(
+        f"CASE WHEN a.{S.q(c)} IS DISTINCT FROM b.{S.q(c)} THEN '{c}' END" for c in TITLE_BASICS.values)
+    + "], lambda x: x IS NOT NULL) AS changed_columns "
+    "FROM d JOIN p a ON a.snapshot_date = d.f JOIN p b ON b.snapshot_date = d.t AND a.tconst = b.tconst "
+    "WHERE a.canonical <> b.canonical")
+
+# Reference SQL: stored keys absent from the latest snapshot, with the last snapshot holding them.
+STALE_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{s.name}' AS table_name, concat_ws(chr(31), {', '.join(S.q(k) for k in s.key)}) AS row_key, "
+    f"max(snapshot_date) AS last_seen FROM ({S.prepared(s)}) p GROUP BY {', '.join(S.q(k) for k in s.key)} "
+    f"HAVING max(snapshot_date) < (SELECT max(snapshot_date) FROM ("
+    + " UNION ALL ".join(f"SELECT snapshot_date FROM {t.name}" for t in SNAPSHOT_TABLES) + ") a)"
+    for s in SNAPSHOT_TABLES)
 
 
 def _paired_titles(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,7 +90,8 @@ def route_files(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
 
 
 def strip_cr(c: Column) -> Column:
-    return F.regexp_replace(c, "\r$", "")
+    """The line without one trailing carriage return."""
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def declared_columns(specs: Sequence[TableSpec]) -> Column:

@@ -6,6 +6,8 @@ import os
 
 import pytest
 
+from snapsync.plans import history_jobs as H
+from snapsync.plans import quality_jobs as Q
 from snapsync.plans import row_jobs as R
 
 from compare import assert_same
@@ -27,3 +29,21 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_dir, scale, job, sql):
     folder = os.path.join(data_dir, scale)
     assert_same(job(spark, folder), folder, sql)
+
+
+MORE_CASES = [
+    (Q.repeated_keys, Q.REPEATED_KEYS_SQL),
+    (Q.exact_duplicate_rows, Q.EXACT_DUPLICATE_ROWS_SQL),
+    (Q.snapshot_constraint_violations, Q.CONSTRAINT_VIOLATIONS_SQL),
+    (Q.late_file_report, Q.LATE_FILE_REPORT_SQL),
+    (H.title_snapshot_diff, H.TITLE_SNAPSHOT_DIFF_SQL),
+    (H.title_changed_columns, H.TITLE_CHANGED_COLUMNS_SQL),
+    (H.stale_rows, H.STALE_ROWS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_report_matches_reference_sql(spark, data_dir, scale, job, sql):
+    folder = os.path.join(data_dir, scale)
+    assert_same(job(spark, folder), folder, sql)
