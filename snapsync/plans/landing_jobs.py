@@ -20,6 +20,93 @@ LANDING_TABLE = "landing_lines"
 ORDER = (L.FILE, L.LINE_NO)
 
 
+def _list(values) -> str:
+    return "[" + ", ".join(f"'{v}'" for v in values) + "]"
+
+
+_STRIP = "CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END"
+
+# Reference SQL: each landed file with its dataset, table, snapshot and arrival time.
+DATASET_ROUTING_SQL = (
+    "SELECT file_path, dataset, CASE dataset "
+    + " ".join(f"WHEN '{s.dataset}' THEN '{s.name}'" for s in SNAPSHOT_TABLES)
+    + " END AS table_name, TRY_CAST(nullif(regexp_extract(file_path, 'snapshot=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '') "
+    "AS DATE) AS snapshot_date, landed_at FROM (SELECT file_path, "
+    "regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '[.]tsv([.]gz)?$', '') AS dataset, "
+    "max(landed_at) AS landed_at FROM landing_lines GROUP BY file_path) f")
+
+_FILES = (
+    "WITH r AS (" + DATASET_ROUTING_SQL + "), "
+    "decl AS (" + " UNION ALL ".join(
+        f"SELECT '{s.name}' AS table_name, {_list(s.columns)} AS cols, {_list(s.key)} AS keys"
+        for s in SNAPSHOT_TABLES) + "), "
+    "h AS (SELECT file_path, " + _STRIP + " AS hl FROM landing_lines WHERE line_no = 1), "
+    "files AS (SELECT r.file_path, r.table_name, r.snapshot_date, h.hl, string_split(h.hl, chr(9)) AS header, "
+    "decl.cols, decl.keys FROM r JOIN decl ON decl.table_name = r.table_name LEFT JOIN h ON h.file_path = r.file_path), "
+    "keyed AS (SELECT * FROM files WHERE len(list_filter(keys, lambda k: NOT list_contains(header, k))) = 0), "
+    "lines AS (SELECT l.file_path, l.line_no, l.line, " + _STRIP.replace("line", "l.line") + " AS t "
+    "FROM landing_lines l WHERE l.line_no > 1) ")
+
+# Reference SQL: per routed file, missing, extra and reordered columns and a missing key.
+HEADER_ALIGNMENT_SQL = (
+    _FILES + "SELECT file_path, table_name, "
+    "list_filter(cols, lambda c: NOT list_contains(header, c)) AS missing_columns, "
+    "list_filter(header, lambda x: NOT list_contains(cols, x)) AS extra_columns, "
+    "list_distinct_ordered IS DISTINCT FROM list_filter(cols, lambda c: list_contains(header, c)) AS reordered, "
+    "len(list_filter(keys, lambda k: NOT list_contains(header, k))) > 0 AS key_missing "
+    "FROM (SELECT *, list_filter(header, lambda x: list_contains(cols, x)) AS list_distinct_ordered FROM files) f")
+
+_ACCEPTED = (
+    _FILES + ", parsed AS (SELECT lines.file_path, lines.line_no, keyed.table_name, keyed.cols, keyed.header, "
+    "string_split(lines.t, chr(9)) AS parts, lines.t, keyed.hl FROM lines JOIN keyed ON keyed.file_path = lines.file_path) ")
+
+# Reference SQL: accepted lines with the declared fields bound by header name.
+TSV_PARSE_SQL = (
+    _ACCEPTED + "SELECT file_path, line_no, table_name, "
+    "list_transform(cols, lambda c: CASE WHEN list_position(header, c) > 0 THEN parts[list_position(header, c)] END) "
+    "AS fields FROM parsed WHERE t <> '' AND t <> hl AND len(parts) <= len(header)")
+
+# Reference SQL: refused lines (too many fields) and refused files (unknown dataset, missing key).
+BAD_LINE_REJECTS_SQL = (
+    _ACCEPTED + "SELECT file_path, line_no, 'too_many_fields' AS reason, l.line FROM parsed "
+    "JOIN landing_lines l USING (file_path, line_no) WHERE t <> '' AND t <> hl AND len(parts) > len(header) "
+    "UNION ALL SELECT r.file_path, 1, 'unknown_dataset', l.line FROM r JOIN landing_lines l "
+    "ON l.file_path = r.file_path AND l.line_no = 1 WHERE r.table_name IS NULL "
+    "UNION ALL SELECT f.file_path, 1, 'missing_key', l.line FROM files f JOIN landing_lines l "
+    "ON l.file_path = f.file_path AND l.line_no = 1 "
+    "WHERE len(list_filter(keys, lambda k: NOT list_contains(header, k))) > 0")
+
+# Reference SQL: per file, data lines read, skipped, rejected and accepted.
+LANDING_LOAD_COUNTS_SQL = (
+    _ACCEPTED + ", st AS (SELECT file_path, line_no, CASE WHEN t = '' OR t = hl THEN 'skipped' "
+    "WHEN len(parts) > len(header) THEN 'rejected' ELSE 'accepted' END AS status FROM parsed) "
+    "SELECT r.file_path, r.table_name, count(l.line_no) AS data_lines, "
+    "count(CASE WHEN st.status = 'skipped' THEN 1 END) AS skipped, "
+    "count(CASE WHEN l.line_no IS NOT NULL AND (st.status = 'rejected' OR st.status IS NULL) THEN 1 END) AS rejected, "
+    "count(CASE WHEN st.status = 'accepted' THEN 1 END) AS accepted "
+    "FROM r LEFT JOIN lines l ON l.file_path = r.file_path "
+    "LEFT JOIN st ON st.file_path = l.file_path AND st.line_no = l.line_no GROUP BY r.file_path, r.table_name")
+
+# Reference SQL: rows 101 to 150 of the parsed title_principals rows of 2026-11-08, in file order.
+PRINCIPALS_ROW_SLICE_SQL = (
+    "SELECT * FROM (SELECT row_number() OVER (ORDER BY file_path, line_no) AS rank, file_path, line_no, fields "
+    "FROM (" + TSV_PARSE_SQL + ") p WHERE file_path LIKE '%snapshot=2026-11-08%' "
+    "AND regexp_extract(file_path, '([^/]*)$', 1) IN ('title.principals.tsv', 'title.principals.tsv.gz')) s "
+    "WHERE rank BETWEEN 101 AND 150")
+
+# Reference SQL: parsed landing rows breaking a key or width constraint.
+LANDING_CONSTRAINT_VIOLATIONS_SQL = (
+    "WITH p AS (" + TSV_PARSE_SQL + ") " + " UNION ALL ".join(
+        [f"SELECT file_path, line_no, table_name, '{k}' AS column_name, 'null_key' AS violation FROM p "
+         f"WHERE table_name = '{s.name}' AND (fields[{s.columns.index(k) + 1}] IS NULL OR "
+         f"fields[{s.columns.index(k) + 1}] IN ('', '\\N'))" for s in SNAPSHOT_TABLES for k in s.key]
+        + [f"SELECT file_path, line_no, table_name, '{c}', 'too_long' FROM p WHERE table_name = '{s.name}' "
+           f"AND length(fields[{s.columns.index(c) + 1}]) > {n}" for s in SNAPSHOT_TABLES for c, n in s.widths.items()]
+        + [f"SELECT file_path, line_no, table_name, '{c}', 'too_long' FROM p WHERE table_name = '{s.name}' "
+           f"AND strlen(fields[{s.columns.index(c) + 1}]) > {n}" for s in SNAPSHOT_TABLES
+           for c, n in s.byte_widths.items()]))
+
+
 class MissingKeyError(ValueError):
     """Raised in strict mode when a routed file's header lacks a key column."""
 

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from snapsync.plans import history_jobs as H
+from snapsync.plans import landing_jobs as J
 from snapsync.plans import quality_jobs as Q
 from snapsync.plans import row_jobs as R
 
@@ -47,3 +48,21 @@ MORE_CASES = [
 def test_report_matches_reference_sql(spark, data_dir, scale, job, sql):
     folder = os.path.join(data_dir, scale)
     assert_same(job(spark, folder), folder, sql)
+
+
+LANDING_CASES = [
+    (J.dataset_routing, J.DATASET_ROUTING_SQL),
+    (J.header_alignment, J.HEADER_ALIGNMENT_SQL),
+    (J.tsv_parse, J.TSV_PARSE_SQL),
+    (J.bad_line_rejects, J.BAD_LINE_REJECTS_SQL),
+    (J.landing_load_counts, J.LANDING_LOAD_COUNTS_SQL),
+    (J.principals_row_slice, J.PRINCIPALS_ROW_SLICE_SQL),
+    (J.landing_constraint_violations, J.LANDING_CONSTRAINT_VIOLATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", LANDING_CASES, ids=[c[0].__name__ for c in LANDING_CASES])
+def test_landing_job_matches_reference_sql(spark, data_dir, scale, job, sql):
+    folder = os.path.join(data_dir, scale)
+    assert_same(job(spark, folder), folder, sql)
