@@ -20,6 +20,21 @@ from .prepare import prepare_snapshots
 from .sync import SnapshotSync, snapshot_dates
 from . import sqltext as S
 
+# Reference SQL: per snapshot, titles inserted or replaced, canonical text in place of row_hash.
+TITLE_CHANGE_FEED_CANONICAL_SQL = (
+    "SELECT snapshot_date, tconst, CASE WHEN prev IS NULL THEN 'new' ELSE 'changed' END AS change_class, "
+    "canonical AS row_hash FROM (SELECT snapshot_date, tconst, canonical, lag(canonical) OVER "
+    "(PARTITION BY tconst ORDER BY snapshot_date) AS prev FROM (" + S.prepared(TITLE_BASICS) + ") p) q "
+    "WHERE prev IS NULL OR prev <> canonical")
+
+# Reference SQL: rating versions with their validity, canonical text in place of row_hash.
+RATINGS_HISTORY_CANONICAL_SQL = (
+    "SELECT tconst, snapshot_date AS valid_from, lead(snapshot_date) OVER (PARTITION BY tconst "
+    "ORDER BY snapshot_date) AS valid_to, lead(snapshot_date) OVER (PARTITION BY tconst ORDER BY snapshot_date) "
+    "IS NULL AS is_current, averageRating, numVotes, canonical AS row_hash FROM ("
+    "SELECT *, lag(canonical) OVER (PARTITION BY tconst ORDER BY snapshot_date) AS prev FROM ("
+    + S.prepared(TITLE_RATINGS) + ") p) q WHERE prev IS NULL OR prev <> canonical")
+
 # Reference SQL: titles added, removed and changed between consecutive snapshots.
 TITLE_SNAPSHOT_DIFF_SQL = (
     "WITH p AS (" + S.prepared(TITLE_BASICS) + "), "

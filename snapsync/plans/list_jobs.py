@@ -21,6 +21,15 @@ from ..sources.catalog import read_table
 from ..sources.store import TableStore
 from ..spec import ListSpec, TableSpec
 from .sync import SnapshotSync, snapshot_dates
+from . import sqltext as S
+
+_FIRST_TWO_TITLES = ("snapshot_date IN (SELECT snapshot_date FROM (SELECT DISTINCT snapshot_date FROM title_basics) d "
+                     "ORDER BY snapshot_date LIMIT 2)")
+
+# Reference SQL: titles per genre token (binary) after the first two snapshots.
+GENRE_TITLE_COUNTS_SQL = (
+    "SELECT token, count(DISTINCT tconst) AS titles FROM ("
+    + S.tokens(S.stored(TITLE_BASICS, _FIRST_TWO_TITLES), "tconst", "genres", 3) + ") t GROUP BY token")
 
 
 def synced(spark: SparkSession, folder: str, spec: TableSpec, lists: Sequence[ListSpec] = (),

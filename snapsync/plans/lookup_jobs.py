@@ -10,6 +10,12 @@ from ..presets import NAME_BASICS, TITLE_BASICS
 from ..sources.layout import NAMES_BY_NAME, TITLES_BY_YEAR, read_name_layout, read_title_layout, write_lookup_layouts
 from ..spec import TableSpec
 from .list_jobs import synced
+from . import sqltext as S
+
+# Reference SQL: stored titles that started in 1994.
+TITLES_BY_START_YEAR_SQL = (
+    "SELECT tconst, titleType, primaryTitle, startYear FROM (" + S.stored(TITLE_BASICS) + ") t "
+    "WHERE startYear = '1994'")
 
 
 def _layouts(spark: SparkSession, folder: str, label: str):

@@ -19,6 +19,78 @@ from ..spec import HASH_COLUMN, TableSpec
 from .list_jobs import synced
 from .prepare import prepare_snapshot
 from .sync import SnapshotSync, snapshot_dates, stored_hex, stored_keys_frame
+from . import sqltext as S
+
+_DATES = "(SELECT DISTINCT snapshot_date FROM {t})"
+_FIRST = "snapshot_date = (SELECT min(snapshot_date) FROM {t})"
+_SECOND = ("snapshot_date = (SELECT min(snapshot_date) FROM {t} "
+           "WHERE snapshot_date > (SELECT min(snapshot_date) FROM {t}))")
+_FIRST_TWO = f"({_FIRST} OR {_SECOND})"
+
+
+def _cols(spec) -> str:
+    return ", ".join(S.q(c) for c in spec.columns)
+
+
+# Reference SQL per table: the stored rows after every snapshot, canonical text in place of row_hash.
+SYNCED_TABLE_CANONICAL_SQL = {
+    s.name: f"SELECT {_cols(s)}, canonical AS row_hash FROM ({S.stored(s)}) t" for s in SNAPSHOT_TABLES}
+
+
+def _keys_sql(where_for) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{s.name}' AS table_name, concat_ws(chr(31), {', '.join(S.q(k) for k in s.key)}) AS row_key, "
+        f"canonical AS row_hash FROM ({S.stored(s, where_for(s.name))}) t" for s in SNAPSHOT_TABLES)
+
+
+# Reference SQL: stored keys after the first load, canonical text in place of row_hash.
+FIRST_LOAD_CANONICAL_SQL = _keys_sql(lambda t: _FIRST.format(t=t))
+
+# Reference SQL: stored keys after every snapshot, canonical text in place of row_hash.
+ALL_SNAPSHOTS_CANONICAL_SQL = _keys_sql(lambda t: "TRUE")
+
+# Reference SQL: second-snapshot titles classed against the titles stored after the first.
+TITLE_CHANGE_DETECTION_SQL = (
+    f"WITH p AS ({S.prepared(TITLE_BASICS)}) "
+    "SELECT i.tconst, CASE WHEN s.tconst IS NULL THEN 'new' WHEN s.canonical <> i.canonical THEN 'changed' "
+    "ELSE 'unchanged' END AS change_class FROM p i LEFT JOIN p s ON s.tconst = i.tconst AND s."
+    + _FIRST.format(t="title_basics") + " WHERE i." + _SECOND.format(t="title_basics"))
+
+# Reference SQL: ratings after the first two snapshots, canonical text in place of row_hash.
+RATINGS_UPSERT_CANONICAL_SQL = (
+    f"SELECT {_cols(TITLE_RATINGS)}, canonical AS row_hash "
+    f"FROM ({S.stored(TITLE_RATINGS, _FIRST_TWO.format(t='title_ratings'))}) t")
+
+# Reference SQL: the upsert where stored titles ending in 7 keep their first-snapshot row.
+RATINGS_GUARDED_VALUE_CANONICAL_SQL = (
+    f"WITH a AS ({S.prepared(TITLE_RATINGS, _FIRST.format(t='title_ratings'))}), "
+    f"b AS ({S.prepared(TITLE_RATINGS, _SECOND.format(t='title_ratings'))}) "
+    f"SELECT {', '.join('CASE WHEN b.tconst IS NULL OR (a.tconst IS NOT NULL AND a.tconst LIKE ' + chr(39) + '%7' + chr(39) + ') THEN a.' + S.q(c) + ' ELSE b.' + S.q(c) + ' END AS ' + S.q('row_hash' if c == 'canonical' else c) for c in (*TITLE_RATINGS.columns, 'canonical'))} "
+    "FROM a FULL OUTER JOIN b ON a.tconst = b.tconst")
+
+
+def _report_sql(spec) -> str:
+    keys = ", ".join(S.q(k) for k in spec.key)
+    collapsed = ", ".join(f"{S.collapse(c)} AS {S.q(c)}" for c in spec.columns)
+    return (
+        f"SELECT '{spec.name}' AS table_name, r.snapshot_date, r.rows_read, r.rejected, "
+        "coalesce(c.accepted_keys, 0) AS accepted_keys, coalesce(c.new, 0) AS new, "
+        "coalesce(c.changed, 0) AS changed, coalesce(c.unchanged, 0) AS unchanged, "
+        "coalesce(b.before_keys, 0) - coalesce(c.changed, 0) - coalesce(c.unchanged, 0) AS kept_absent "
+        f"FROM (SELECT snapshot_date, count(*) AS rows_read, count(CASE WHEN NOT ({S.valid(spec)}) THEN 1 END) "
+        f"AS rejected FROM (SELECT snapshot_date, {collapsed} FROM {spec.name}) x GROUP BY snapshot_date) r "
+        "LEFT JOIN (SELECT snapshot_date, count(*) AS accepted_keys, count(CASE WHEN prev IS NULL THEN 1 END) AS new, "
+        "count(CASE WHEN prev <> canonical THEN 1 END) AS changed, count(CASE WHEN prev = canonical THEN 1 END) "
+        f"AS unchanged FROM (SELECT snapshot_date, canonical, lag(canonical) OVER (PARTITION BY {keys} "
+        f"ORDER BY snapshot_date) AS prev FROM ({S.prepared(spec)}) p) q GROUP BY snapshot_date) c "
+        "ON c.snapshot_date = r.snapshot_date "
+        f"LEFT JOIN (SELECT d.snapshot_date, count(DISTINCT ({keys})) AS before_keys FROM "
+        f"(SELECT DISTINCT snapshot_date FROM {spec.name}) d JOIN ({S.prepared(spec)}) p "
+        "ON p.snapshot_date < d.snapshot_date GROUP BY d.snapshot_date) b ON b.snapshot_date = r.snapshot_date")
+
+
+# Reference SQL: per table and snapshot, what the merge read, refused and classed.
+SYNC_CHANGE_REPORT_SQL = " UNION ALL ".join(_report_sql(s) for s in SNAPSHOT_TABLES)
 
 
 def _sync_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:

@@ -9,7 +9,10 @@ import pytest
 from snapsync.plans import history_jobs as H
 from snapsync.plans import landing_jobs as J
 from snapsync.plans import quality_jobs as Q
+from snapsync.plans import list_jobs as LJ
+from snapsync.plans import lookup_jobs as LK
 from snapsync.plans import row_jobs as R
+from snapsync.plans import sync_jobs as SJ
 
 from compare import assert_same
 
@@ -66,3 +69,18 @@ LANDING_CASES = [
 def test_landing_job_matches_reference_sql(spark, data_dir, scale, job, sql):
     folder = os.path.join(data_dir, scale)
     assert_same(job(spark, folder), folder, sql)
+
+
+SYNC_CASES = [
+    (SJ.title_change_detection, SJ.TITLE_CHANGE_DETECTION_SQL),
+    (SJ.sync_change_report, SJ.SYNC_CHANGE_REPORT_SQL),
+    (LJ.genre_title_counts, LJ.GENRE_TITLE_COUNTS_SQL),
+    (LK.titles_by_start_year, LK.TITLES_BY_START_YEAR_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", SYNC_CASES, ids=[c[0].__name__ for c in SYNC_CASES])
+def test_sync_job_matches_reference_sql(spark, data_dir, scale, job, sql):
+    folder = os.path.join(data_dir, scale)
+    assert_same(job(spark, folder), folder, sql)
