@@ -26,6 +26,43 @@ from . import sqltext as S
 _FIRST_TWO_TITLES = ("snapshot_date IN (SELECT snapshot_date FROM (SELECT DISTINCT snapshot_date FROM title_basics) d "
                      "ORDER BY snapshot_date LIMIT 2)")
 
+# Reference SQL: (tconst, nconst) director pairs over every stored version.
+TITLE_DIRECTOR_BRIDGE_SQL = S.grown_pairs(TITLE_CREW, "tconst", "directors", "nconst")
+
+# Reference SQL: (tconst, nconst) writer pairs over every stored version.
+TITLE_WRITER_BRIDGE_SQL = S.grown_pairs(TITLE_CREW, "tconst", "writers", "nconst")
+
+# Reference SQL: (nconst, tconst) known-for pairs over every stored version.
+KNOWN_FOR_BRIDGE_SQL = S.grown_pairs(NAME_BASICS, "nconst", "knownForTitles", "tconst")
+
+# Test-only statements: they fold case and accents with lower(strip_accents()), which agrees with the
+# ICU primary-strength collation on accented Latin text and keeps other scripts apart.
+FOLDED_GENRE_DIMENSION_SQL = S.grown_dimension(TITLE_BASICS, "tconst", "genres", 3, "genre_id", "genre_name")
+FOLDED_GENRE_DIMENSION_ALL_TOKENS_SQL = S.grown_dimension(TITLE_BASICS, "tconst", "genres", None, "genre_id",
+                                                          "genre_name")
+FOLDED_GENRE_BRIDGE_SQL = S.grown_bridge(TITLE_BASICS, "tconst", "genres", 3, "genre_id", "genre_name")
+FOLDED_PROFESSION_DIMENSION_SQL = S.grown_dimension(NAME_BASICS, "nconst", "primaryProfession", None,
+                                                    "profession_id", "profession_name")
+FOLDED_PERSON_PROFESSION_BRIDGE_SQL = S.grown_bridge(NAME_BASICS, "nconst", "primaryProfession", None,
+                                                     "profession_id", "profession_name")
+_CURRENT_TOKENS = S.tokens(S.stored(TITLE_BASICS), "tconst", "genres", 3)
+FOLDED_DISTINCT_GENRES_SQL = (
+    f"SELECT min(token) AS genre_name, count(DISTINCT token) AS spellings, count(DISTINCT tconst) AS titles "
+    f"FROM ({_CURRENT_TOKENS}) t GROUP BY {S.fold('token')}")
+FOLDED_GENRE_SPELLING_VARIANTS_SQL = (
+    f"WITH t AS ({_CURRENT_TOKENS}), c AS (SELECT {S.fold('token')} AS k, min(token) AS genre_name FROM t "
+    f"GROUP BY 1 HAVING count(DISTINCT token) > 1) SELECT t.token, c.genre_name, count(DISTINCT t.tconst) AS titles "
+    f"FROM t JOIN c ON {S.fold('t.token')} = c.k GROUP BY t.token, c.genre_name")
+FOLDED_GENRE_ID_LOOKUP_SQL = (
+    f"SELECT DISTINCT t.tconst, t.token, d.genre_id FROM ({_CURRENT_TOKENS}) t "
+    f"JOIN ({FOLDED_GENRE_DIMENSION_SQL}) d ON {S.fold('t.token')} = {S.fold('d.genre_name')}")
+FOLDED_STALE_GENRE_PAIRS_SQL = (
+    f"SELECT * FROM ({FOLDED_GENRE_BRIDGE_SQL}) b EXCEPT "
+    f"SELECT tconst, genre_id FROM ({FOLDED_GENRE_ID_LOOKUP_SQL}) l")
+FOLDED_TITLES_BY_GENRE_SQL = (
+    f"SELECT tconst, primaryTitle, genres FROM ({S.stored(TITLE_BASICS)}) s WHERE tconst IN "
+    f"(SELECT tconst FROM ({_CURRENT_TOKENS}) t WHERE {S.fold('token')} = 'comedy')")
+
 # Reference SQL: titles per genre token (binary) after the first two snapshots.
 GENRE_TITLE_COUNTS_SQL = (
     "SELECT token, count(DISTINCT tconst) AS titles FROM ("

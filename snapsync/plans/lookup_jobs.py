@@ -12,6 +12,11 @@ from ..spec import TableSpec
 from .list_jobs import synced
 from . import sqltext as S
 
+# Test-only statement: persons named 'Mara Velen' with case and accents folded (see list_jobs).
+FOLDED_NAME_LOOKUP_SQL = (
+    "SELECT nconst, primaryName FROM (" + S.stored(NAME_BASICS) + ") n "
+    "WHERE " + S.fold("primaryName") + " = 'mara velen'")
+
 # Reference SQL: stored titles that started in 1994.
 TITLES_BY_START_YEAR_SQL = (
     "SELECT tconst, titleType, primaryTitle, startYear FROM (" + S.stored(TITLE_BASICS) + ") t "
