@@ -44,14 +44,14 @@ def token_classes(tokens: DataFrame, owner: str, collation: str | None) -> DataF
 
 
 def assign_ids(df: DataFrame, order_col: str, id_col: str, start: int,
-               single_window_limit: int = SINGLE_WINDOW_LIMIT) -> DataFrame:
+               single_window_limit: int = SINGLE_WINDOW_LIMIT, n: int | None = None) -> DataFrame:
     """Dense integer ids ``start + 1, start + 2, ...`` in binary order of a unique column.
 
     Small inputs use one ordered window.  Large ones are range-partitioned and
     checkpointed, so every partition's row count fixes its id offset and each
     task numbers its own rows; no task sees more than one range.
     """
-    n = df.count()
+    n = df.count() if n is None else n
     if n == 0:
         return df.withColumn(id_col, F.lit(None).cast("int")).limit(0)
     if n <= single_window_limit:

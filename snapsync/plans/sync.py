@@ -178,7 +178,7 @@ class SnapshotSync:
 
         # Job 2: the change set against the stored version.
         target = self.read(spec)
-        stored_before = target.count()
+        stored_before = self.store.row_count(spec.name)
         rows = prepared.rows
         if stored_before == 0:
             classified = rows.withColumn("change_class", F.lit(NEW))
@@ -224,9 +224,11 @@ class SnapshotSync:
                 classes = token_classes(tokens, owner, ls.collation)
                 stored = dimension.select(collated(ls.name_column, ls.collation).alias("_class"))
                 fresh = classes.join(stored, "_class", "left_anti").select(F.col("name").alias(ls.name_column))
-                start = int(dimension.agg(F.max(ls.id_column)).first()[0] or 0)
-                with_ids = assign_ids(fresh, ls.name_column, ls.id_column, start)
-                if with_ids.take(1):
+                n_fresh = fresh.count()
+                if n_fresh:
+                    # Ids are dense from 1, so the largest stored id is the stored row count.
+                    start = self.store.growing_row_count(ls.dimension)
+                    with_ids = assign_ids(fresh, ls.name_column, ls.id_column, start, n=n_fresh)
                     self.store.append(ls.dimension, with_ids.select(ls.id_column, ls.name_column).coalesce(1))
                     dimension = self.read_dimension(ls)
             pairs = bridge_pairs(tokens, owner, ls, dimension)
@@ -234,9 +236,8 @@ class SnapshotSync:
             self._append_nonempty(ls.bridge, fresh_pairs)
 
     def _append_nonempty(self, table: str, rows: DataFrame) -> None:
-        seen = Observation(f"append_{table}_{uuid.uuid4().hex[:8]}")
-        v = self.store.append(table, rows.observe(seen, F.count(F.lit(1)).alias("n")))
-        if seen.get["n"] == 0:
+        v = self.store.append(table, rows)
+        if self.store.row_count(table, v) == 0:
             fs.delete_own(self.spark, self.store.version_path(table, v))
 
     # -- many snapshots -------------------------------------------------------------------

@@ -148,7 +148,9 @@ def classify_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
                .when((text == F.lit("")) | (text == F.col("_header_line")), F.lit("skipped"))
                .when(F.size(parts) > F.size("header"), F.lit("rejected"))
                .otherwise(F.lit("accepted")))
-    pos = lambda c: F.array_position(F.col("header"), c).cast("int")
+    def pos(c: Column) -> Column:
+        return F.array_position(F.col("header"), c).cast("int")
+
     fields = F.transform("_declared", lambda c: F.when(pos(c) > 0, F.get(parts, pos(c) - 1)))
     reason = (F.when(F.col("table_name").isNull() & (F.col(LINE_NO) == 1), F.lit(UNKNOWN_DATASET))
                .when(F.col("key_missing") & (F.col(LINE_NO) == 1), F.lit(MISSING_KEY))
@@ -176,7 +178,10 @@ def load_counts(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Per file: data lines read, skipped, rejected and accepted (each line counted once)."""
     c = classify_lines(lines, specs)
     data = F.col(LINE_NO) > 1
-    n = lambda cond: F.count(F.when(data & cond, 1))
+
+    def n(cond: Column) -> Column:
+        return F.count(F.when(data & cond, 1))
+
     return (c.groupBy(FILE, "table_name")
              .agg(n(F.lit(True)).alias("data_lines"), n(F.col("status") == "skipped").alias("skipped"),
                   n(F.col("status").isin("rejected", "refused_file")).alias("rejected"),

@@ -11,8 +11,10 @@ One writer per table is assumed.
 from __future__ import annotations
 
 import re
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from . import fs
@@ -67,12 +69,28 @@ class TableStore:
         v = max(self.current_version(table), self._last_attempt(table)) + 1
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
-        writer = df.write.mode("errorifexists")
+        seen = Observation(f"rows_{uuid.uuid4().hex[:12]}")
+        writer = df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(table, v))
+        fs.write_text(self.spark, f"{self.version_path(table, v)}/_ROWS", str(seen.get["n"]))
         return v
 
+    def row_count(self, table: str, version: int | None = None) -> int:
+        """Rows of a version, from the count recorded when it was written (scanned if absent)."""
+        v = self.current_version(table) if version is None else version
+        if v == 0:
+            return 0
+        marker = f"{self.version_path(table, v)}/_ROWS"
+        if fs.exists(self.spark, marker):
+            return int(fs.read_text(self.spark, marker))
+        return self.spark.read.parquet(self.version_path(table, v)).count()
+
+    def growing_row_count(self, table: str) -> int:
+        """Rows of a growing table: the recorded counts of its segments since the last reset."""
+        return sum(self.row_count(table, v) for v in self._growing_versions(table))
+
     def reset(self, table: str, schema: T.StructType) -> int:
         """Drop and recreate: a new, empty committed version with the declared schema.
 
@@ -88,10 +106,7 @@ class TableStore:
 
     def read_growing(self, table: str, schema: T.StructType) -> DataFrame:
         """All committed segments since the last reset of a growing table."""
-        committed = self.versions(table)
-        base = [v for v in committed if fs.exists(self.spark, f"{self.version_path(table, v)}/_BASE")]
-        start = base[-1] if base else (committed[0] if committed else 0)
-        paths = [self.version_path(table, v) for v in committed if v >= start]
+        paths = [self.version_path(table, v) for v in self._growing_versions(table)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -100,6 +115,12 @@ class TableStore:
         """Folder for an append-only side table (rejects, change sets) of one run step."""
         return f"{self.table_path(table)}/{part}"
 
+    def _growing_versions(self, table: str) -> list[int]:
+        committed = self.versions(table)
+        base = [v for v in committed if fs.exists(self.spark, f"{self.version_path(table, v)}/_BASE")]
+        start = base[-1] if base else (committed[0] if committed else 0)
+        return [v for v in committed if v >= start]
+
     def _last_attempt(self, table: str) -> int:
         """Highest version folder present, committed or not, so a failed write is never reused."""
         nums = [int(m.group(1)) for m in (_VERSION.match(n) for n in fs.list_names(self.spark, self.table_path(table))) if m]

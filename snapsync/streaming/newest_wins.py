@@ -66,7 +66,10 @@ class NewestWinsSync:
         newest = last_row_wins(valid, spec.key, self.stamp, spec.columns)
         incoming = newest.withColumn(HASH_COLUMN, row_hash(spec.columns))
         stored = self.read(spec)
-        stamp = lambda p: F.struct(*[F.col(f"{p}{c}") for c in self.stamp])
+
+        def stamp(prefix: str):
+            return F.struct(*[F.col(f"{prefix}{c}") for c in self.stamp])
+
         old = stored.select(*spec.key, *[F.col(c).alias(f"_old_{c}") for c in self.stamp],
                             F.lit(True).alias("_stored"))
         newer = (incoming.join(old, list(spec.key), "left")
