@@ -165,23 +165,28 @@ def landing_constraint_violations(spark: SparkSession, folder: str) -> DataFrame
     return reduce(DataFrame.unionByName, frames)
 
 
+PARSED = "_parsed_lines"
+
+
 def build_from_lines(spark: SparkSession, lines: DataFrame, store: TableStore, strict: bool = False,
                      first_only: bool = False):
     """Route, parse and validate landed lines, then apply their snapshots in date order.
 
-    Refused lines and files go to the quarantine folder; in strict mode a
-    routed file without its key column fails the run before any table is
-    written.
+    Lines are classified once and written partitioned by table and snapshot,
+    so each table's step reads only its own partition.  Refused lines and
+    files go to the quarantine folder; in strict mode a routed file without
+    its key column fails the run before any table is written.
     """
     specs = SNAPSHOT_TABLES
-    classified = L.classify_lines(lines, specs)
+    store.write(PARSED, L.classify_lines(lines, specs).drop(L.LANDED),
+                partition_by=["table_name", "snapshot_date"])
+    classified = spark.read.parquet(store.version_path(PARSED, store.current_version(PARSED)))
     if strict:
         bad = classified.filter(F.col("reason") == L.MISSING_KEY).select(L.FILE).limit(1).collect()
         if bad:
             raise MissingKeyError(f"{bad[0][0]}: header lacks a key column")
     store.write(QUARANTINE, classified.filter(F.col("reason").isNotNull()).select(L.FILE, L.LINE_NO, "reason", L.LINE))
-    parsed = (classified.filter(F.col("status") == "accepted")
-                        .select(L.FILE, L.LINE_NO, "table_name", "fields", "snapshot_date", L.LANDED))
+    parsed = classified.filter(F.col("status") == "accepted")
     sources = {s.name: L.fields_as_columns(parsed, s, keep=[L.FILE, L.LINE_NO, "snapshot_date"]) for s in specs}
     dates = snapshot_dates(parsed.filter(F.col("snapshot_date").isNotNull()))
     sync = SnapshotSync(spark, store, lists=DEFAULT_LISTS, order=ORDER)

@@ -9,7 +9,10 @@ from ..functions.text import CI_AI, collated
 from ..presets import NAME_BASICS, TITLE_BASICS
 from ..sources.layout import NAMES_BY_NAME, TITLES_BY_YEAR, read_name_layout, read_title_layout, write_lookup_layouts
 from ..spec import TableSpec
-from .list_jobs import synced
+from ..session import new_run_root
+from ..sources.catalog import read_table
+from ..sources.store import TableStore
+from .sync import SnapshotSync
 from . import sqltext as S
 
 # Test-only statement: persons named 'Mara Velen' with case and accents folded (see list_jobs).
@@ -24,10 +27,12 @@ TITLES_BY_START_YEAR_SQL = (
 
 
 def _layouts(spark: SparkSession, folder: str, label: str):
-    titles = synced(spark, folder, TITLE_BASICS, label=label)
-    names = synced(spark, folder, NAME_BASICS, label=label)
-    write_lookup_layouts(titles.store, titles.read(TITLE_BASICS), names.read(NAME_BASICS))
-    return titles.store
+    specs = [TITLE_BASICS, NAME_BASICS]
+    sync = SnapshotSync(spark, TableStore(spark, new_run_root(spark, label)), lists=())
+    sync.reset(specs)
+    sync.apply_tables({s.name: read_table(spark, folder, s.name) for s in specs}, specs)
+    write_lookup_layouts(sync.store, sync.read(TITLE_BASICS), sync.read(NAME_BASICS))
+    return sync.store
 
 
 def _schema(spec: TableSpec):
