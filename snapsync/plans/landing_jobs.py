@@ -14,7 +14,7 @@ from ..sources import landing as L
 from ..sources.catalog import read_table
 from ..sources.layout import write_lookup_layouts
 from ..sources.store import TableStore
-from .sync import SnapshotSync, snapshot_dates, stored_keys_frame
+from .sync import LOAD_REPORT, SnapshotSync, snapshot_dates, stored_keys_frame
 
 LANDING_TABLE = "landing_lines"
 ORDER = (L.FILE, L.LINE_NO)
@@ -166,6 +166,7 @@ def landing_constraint_violations(spark: SparkSession, folder: str) -> DataFrame
 
 
 PARSED = "_parsed_lines"
+FILE_COUNTS = "_file_counts"
 
 
 def build_from_lines(spark: SparkSession, lines: DataFrame, store: TableStore, strict: bool = False,
@@ -186,12 +187,14 @@ def build_from_lines(spark: SparkSession, lines: DataFrame, store: TableStore, s
         if bad:
             raise MissingKeyError(f"{bad[0][0]}: header lacks a key column")
     store.write(QUARANTINE, classified.filter(F.col("reason").isNotNull()).select(L.FILE, L.LINE_NO, "reason", L.LINE))
+    store.write(FILE_COUNTS, L.counts_of_classified(classified))
     parsed = classified.filter(F.col("status") == "accepted")
     sources = {s.name: L.fields_as_columns(parsed, s, keep=[L.FILE, L.LINE_NO, "snapshot_date"]) for s in specs}
     dates = snapshot_dates(parsed.filter(F.col("snapshot_date").isNotNull()))
     sync = SnapshotSync(spark, store, lists=DEFAULT_LISTS, order=ORDER)
     sync.reset(specs)
     counts = sync.apply_tables(sources, specs, dates[:1] if first_only else dates)
+    store.write(LOAD_REPORT, sync.counts_frame(counts).coalesce(1))
     write_lookup_layouts(store, sync.read(TITLE_BASICS), sync.read(NAME_BASICS))
     return sync, counts
 

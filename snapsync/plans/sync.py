@@ -72,7 +72,8 @@ STEP_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
 ])
 
-REJECT_SCHEMA_EXTRA = ("column_name", "violation")
+# Per table and snapshot: rows read, rejected and stored, new, changed and unchanged keys.
+LOAD_REPORT = "_load_report"
 
 
 def snapshot_dates(df: DataFrame, col: str = "snapshot_date") -> list:

@@ -18,7 +18,7 @@ from ..sources.store import TableStore
 from ..spec import HASH_COLUMN, TableSpec
 from .list_jobs import synced
 from .prepare import prepare_snapshot
-from .sync import SnapshotSync, snapshot_dates, stored_hex, stored_keys_frame
+from .sync import LOAD_REPORT, SnapshotSync, snapshot_dates, stored_hex, stored_keys_frame
 from . import sqltext as S
 
 _DATES = "(SELECT DISTINCT snapshot_date FROM {t})"
@@ -151,6 +151,7 @@ def run_build(spark: SparkSession, folder: str, label: str, later_dates: bool):
     counts = sync.apply_tables(sources, SNAPSHOT_TABLES, dates[:1])
     if later_dates:
         counts += sync.apply_tables(sources, SNAPSHOT_TABLES, dates[1:])
+    store.write(LOAD_REPORT, sync.counts_frame(counts).coalesce(1))
     write_lookup_layouts(store, sync.read(TITLE_BASICS), sync.read(NAME_BASICS))
     return sync, counts
 

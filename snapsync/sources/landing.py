@@ -176,7 +176,11 @@ def refused_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
 
 def load_counts(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Per file: data lines read, skipped, rejected and accepted (each line counted once)."""
-    c = classify_lines(lines, specs)
+    return counts_of_classified(classify_lines(lines, specs))
+
+
+def counts_of_classified(c: DataFrame) -> DataFrame:
+    """``load_counts`` over lines already classified by ``classify_lines``."""
     data = F.col(LINE_NO) > 1
 
     def n(cond: Column) -> Column:
