@@ -1,15 +1,18 @@
 """Keeping keyed tables in step with full snapshots (first load and weekly syncs).
 
-One snapshot of one table is applied in three Spark jobs:
-
-1. **rejects**: clean every row, write rows breaking a key or width
-   constraint to the table's rejects folder and count rows read and refused;
-2. **delta**: keep the last row per key, fingerprint it, join key and hash of
-   the stored version and write only new and changed rows (the change set);
-3. **version**: when the change set is not empty, write the next version as
-   stored rows not in the change set plus the change set.  The change set is
-   small, so its keys are broadcast by size and the stored table is scanned,
-   not shuffled.
+One snapshot of one table is applied in at most three Spark jobs:
+
+1. **change set**: clean every row, drop rows breaking a key or width
+   constraint (counting rows read and refused on the way), keep the last row
+   per key, fingerprint it, join key and hash of the stored version and write
+   only new and changed rows;
+2. **rejects**, only when rows were refused: write them with their reasons to
+   the table's rejects folder (strict mode then fails before the table is
+   written);
+3. **version**, only when the change set is not empty: write the next version
+   as stored rows not in the change set plus the change set.  The change set
+   is usually small, so its keys are broadcast by size and the stored table is
+   scanned, not shuffled.
 
 List columns (genres, professions, people) are then extended from the change
 set only: an unchanged row already contributed its tokens and pairs when it
@@ -37,7 +40,7 @@ from ..presets import DEFAULT_LISTS, SNAPSHOT_TABLES
 from ..sources import fs
 from ..sources.store import TableStore
 from ..spec import HASH_COLUMN, ListSpec, TableSpec
-from .prepare import VIOLATIONS, prepare_snapshot
+from .prepare import VIOLATIONS, dedupe_and_hash, prepare_snapshot
 
 
 class ConstraintError(ValueError):
@@ -140,7 +143,7 @@ class SnapshotSync:
         """The rejected rows written by ``counts``' steps, with their snapshot_date."""
         frames = [self.spark.read.parquet(c.rejects_path)
                       .withColumn("snapshot_date", F.lit(c.snapshot_date).cast("date"))
-                  for c in counts if c.table_name == spec.name]
+                  for c in counts if c.table_name == spec.name and c.rejected]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -162,25 +165,16 @@ class SnapshotSync:
         step = uuid.uuid4().hex[:10]
         prepared = prepare_snapshot(snapshot, spec, self.order)
 
-        # Job 1: rejects, with rows read and refused counted on the way.
+        # Job 1: the change set against the stored version; rows read and refused are counted
+        # on the way, so a clean snapshot is scanned once.
         seen = Observation(f"read_{spec.name}_{step}")
         flagged = prepared.flagged.observe(
             seen, F.count(F.lit(1)).alias("rows_read"),
             F.count(F.when(F.size(VIOLATIONS) > 0, 1)).alias("rejected"))
-        rejects = (flagged.filter(F.size(VIOLATIONS) > 0)
-                          .select(*spec.columns, *self.order, F.explode(VIOLATIONS).alias("_v"))
-                          .select(*spec.columns, *self.order, "_v.column_name", "_v.violation"))
-        rejects_path = self.store.append_path(spec.name, f"_rejects/snapshot_date={snapshot_date}/step={step}")
-        rejects.write.mode("errorifexists").parquet(rejects_path)
-        read_counts = seen.get
-        if self.strict and read_counts["rejected"] > 0:
-            raise ConstraintError(f"{spec.name} {snapshot_date}: {read_counts['rejected']} rows break "
-                                  f"a key or width constraint; see {rejects_path}")
-
-        # Job 2: the change set against the stored version.
+        valid = flagged.filter(F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
+        rows = dedupe_and_hash(valid, spec, self.order)
         target = self.read(spec)
         stored_before = self.store.row_count(spec.name)
-        rows = prepared.rows
         if stored_before == 0:
             classified = rows.withColumn("change_class", F.lit(NEW))
         else:
@@ -196,6 +190,18 @@ class SnapshotSync:
                    .select(*spec.columns, HASH_COLUMN, "change_class")
                    .write.mode("errorifexists").parquet(delta_path))
         d = seen_delta.get
+        read_counts = seen.get
+
+        # Job 2, only when rows were refused: write them with their reasons.
+        rejects_path = self.store.append_path(spec.name, f"_rejects/snapshot_date={snapshot_date}/step={step}")
+        if read_counts["rejected"] > 0:
+            rejects = (prepared.rejects
+                       .select(*spec.columns, *self.order, F.explode(VIOLATIONS).alias("_v"))
+                       .select(*spec.columns, *self.order, "_v.column_name", "_v.violation"))
+            rejects.write.mode("errorifexists").parquet(rejects_path)
+            if self.strict:
+                raise ConstraintError(f"{spec.name} {snapshot_date}: {read_counts['rejected']} rows break "
+                                      f"a key or width constraint; see {rejects_path}")
 
         # Job 3: the next version, only when something changed.
         version = self.store.current_version(spec.name)
