@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,9 +60,9 @@ class NewestWinsSync:
         """Merge rows of ``spec`` (declared columns plus the stamp columns); returns rows replaced."""
         step = uuid.uuid4().hex[:10]
         flagged = flag_violations(clean_snapshot(rows, spec, self.stamp), spec)
-        (flagged.filter(F.size(VIOLATIONS) > 0).drop(VIOLATIONS)
-                .write.mode("errorifexists").parquet(self.store.append_path(spec.name, f"_rejects/step={step}")))
-        valid = flagged.filter(F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
+        seen = Observation(f"stream_{spec.name}_{step}")
+        counted = flagged.observe(seen, F.count(F.when(F.size(VIOLATIONS) > 0, 1)).alias("rejected"))
+        valid = counted.filter(F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
         newest = last_row_wins(valid, spec.key, self.stamp, spec.columns)
         incoming = newest.withColumn(HASH_COLUMN, row_hash(spec.columns))
         stored = self.read(spec)
@@ -75,10 +75,14 @@ class NewestWinsSync:
         newer = (incoming.join(old, list(spec.key), "left")
                          .filter(F.col("_stored").isNull() | (stamp("") > stamp("_old_")))
                          .select(*spec.columns, HASH_COLUMN, *self.stamp))
+        seen_delta = Observation(f"stream_delta_{spec.name}_{step}")
         delta_path = self.store.append_path(spec.name, f"_changes/step={step}")
-        newer.write.mode("errorifexists").parquet(delta_path)
+        newer.observe(seen_delta, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(delta_path)
+        if seen.get["rejected"] > 0:
+            (flagged.filter(F.size(VIOLATIONS) > 0).drop(VIOLATIONS)
+                    .write.mode("errorifexists").parquet(self.store.append_path(spec.name, f"_rejects/step={step}")))
+        n = seen_delta.get["n"]
         delta = self.spark.read.parquet(delta_path)
-        n = delta.count()
         if n:
             cols = [*spec.columns, HASH_COLUMN, *self.stamp]
             kept = stored.join(delta.select(*spec.key), list(spec.key), "left_anti").select(*cols)
