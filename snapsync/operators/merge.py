@@ -1,6 +1,6 @@
 """Keyed merges of snapshot rows into stored tables, expressed as joins.
 
-Stored tables are plain Parquet, so the reference's upsert (insert new keys,
+Stored tables are plain Parquet, so the keyed upsert (insert new keys,
 replace a row whose hash differs, keep the rest, never delete) is a join:
 either one full outer join with guarded values, or a small delta applied to
 the target with an anti join.

@@ -20,14 +20,14 @@ from .prepare import prepare_snapshots
 from .sync import SnapshotSync, snapshot_dates
 from . import sqltext as S
 
-# Reference SQL: per snapshot, titles inserted or replaced, canonical text in place of row_hash.
+# Check SQL: per snapshot, titles inserted or replaced, canonical text in place of row_hash.
 TITLE_CHANGE_FEED_CANONICAL_SQL = (
     "SELECT snapshot_date, tconst, CASE WHEN prev IS NULL THEN 'new' ELSE 'changed' END AS change_class, "
     "canonical AS row_hash FROM (SELECT snapshot_date, tconst, canonical, lag(canonical) OVER "
     "(PARTITION BY tconst ORDER BY snapshot_date) AS prev FROM (" + S.prepared(TITLE_BASICS) + ") p) q "
     "WHERE prev IS NULL OR prev <> canonical")
 
-# Reference SQL: rating versions with their validity, canonical text in place of row_hash.
+# Check SQL: rating versions with their validity, canonical text in place of row_hash.
 RATINGS_HISTORY_CANONICAL_SQL = (
     "SELECT tconst, snapshot_date AS valid_from, lead(snapshot_date) OVER (PARTITION BY tconst "
     "ORDER BY snapshot_date) AS valid_to, lead(snapshot_date) OVER (PARTITION BY tconst ORDER BY snapshot_date) "
@@ -35,7 +35,7 @@ RATINGS_HISTORY_CANONICAL_SQL = (
     "SELECT *, lag(canonical) OVER (PARTITION BY tconst ORDER BY snapshot_date) AS prev FROM ("
     + S.prepared(TITLE_RATINGS) + ") p) q WHERE prev IS NULL OR prev <> canonical")
 
-# Reference SQL: titles added, removed and changed between consecutive snapshots.
+# Check SQL: titles added, removed and changed between consecutive snapshots.
 TITLE_SNAPSHOT_DIFF_SQL = (
     "WITH p AS (" + S.prepared(TITLE_BASICS) + "), "
     "d AS (SELECT snapshot_date AS f, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS t "
@@ -48,7 +48,7 @@ TITLE_SNAPSHOT_DIFF_SQL = (
     "FROM a FULL OUTER JOIN b ON a.t = b.t AND a.tconst = b.tconst "
     "WHERE a.tconst IS NULL OR b.tconst IS NULL OR a.canonical <> b.canonical")
 
-# Reference SQL: the columns whose values changed, for titles changed between consecutive snapshots.
+# Check SQL: the columns whose values changed, for titles changed between consecutive snapshots.
 TITLE_CHANGED_COLUMNS_SQL = (
     "WITH p AS (" + S.prepared(TITLE_BASICS) + "), "
     "d AS (SELECT snapshot_date AS f, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS t "
@@ -59,7 +59,7 @@ TITLE_CHANGED_COLUMNS_SQL = (
     "FROM d JOIN p a ON a.snapshot_date = d.f JOIN p b ON b.snapshot_date = d.t AND a.tconst = b.tconst "
     "WHERE a.canonical <> b.canonical")
 
-# Reference SQL: stored keys absent from the latest snapshot, with the last snapshot holding them.
+# Check SQL: stored keys absent from the latest snapshot, with the last snapshot holding them.
 STALE_ROWS_SQL = " UNION ALL ".join(
     f"SELECT '{s.name}' AS table_name, concat_ws(chr(31), {', '.join(S.q(k) for k in s.key)}) AS row_key, "
     f"max(snapshot_date) AS last_seen FROM ({S.prepared(s)}) p GROUP BY {', '.join(S.q(k) for k in s.key)} "

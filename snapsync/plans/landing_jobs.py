@@ -26,7 +26,7 @@ def _list(values) -> str:
 
 _STRIP = "CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END"
 
-# Reference SQL: each landed file with its dataset, table, snapshot and arrival time.
+# Check SQL: each landed file with its dataset, table, snapshot and arrival time.
 DATASET_ROUTING_SQL = (
     "SELECT file_path, dataset, CASE dataset "
     + " ".join(f"WHEN '{s.dataset}' THEN '{s.name}'" for s in SNAPSHOT_TABLES)
@@ -47,7 +47,7 @@ _FILES = (
     "lines AS (SELECT l.file_path, l.line_no, l.line, " + _STRIP.replace("line", "l.line") + " AS t "
     "FROM landing_lines l WHERE l.line_no > 1) ")
 
-# Reference SQL: per routed file, missing, extra and reordered columns and a missing key.
+# Check SQL: per routed file, missing, extra and reordered columns and a missing key.
 HEADER_ALIGNMENT_SQL = (
     _FILES + "SELECT file_path, table_name, "
     "list_filter(cols, lambda c: NOT list_contains(header, c)) AS missing_columns, "
@@ -60,13 +60,13 @@ _ACCEPTED = (
     _FILES + ", parsed AS (SELECT lines.file_path, lines.line_no, keyed.table_name, keyed.cols, keyed.header, "
     "string_split(lines.t, chr(9)) AS parts, lines.t, keyed.hl FROM lines JOIN keyed ON keyed.file_path = lines.file_path) ")
 
-# Reference SQL: accepted lines with the declared fields bound by header name.
+# Check SQL: accepted lines with the declared fields bound by header name.
 TSV_PARSE_SQL = (
     _ACCEPTED + "SELECT file_path, line_no, table_name, "
     "list_transform(cols, lambda c: CASE WHEN list_position(header, c) > 0 THEN parts[list_position(header, c)] END) "
     "AS fields FROM parsed WHERE t <> '' AND t <> hl AND len(parts) <= len(header)")
 
-# Reference SQL: refused lines (too many fields) and refused files (unknown dataset, missing key).
+# Check SQL: refused lines (too many fields) and refused files (unknown dataset, missing key).
 BAD_LINE_REJECTS_SQL = (
     _ACCEPTED + "SELECT file_path, line_no, 'too_many_fields' AS reason, l.line FROM parsed "
     "JOIN landing_lines l USING (file_path, line_no) WHERE t <> '' AND t <> hl AND len(parts) > len(header) "
@@ -76,7 +76,7 @@ BAD_LINE_REJECTS_SQL = (
     "ON l.file_path = f.file_path AND l.line_no = 1 "
     "WHERE len(list_filter(keys, lambda k: NOT list_contains(header, k))) > 0")
 
-# Reference SQL: per file, data lines read, skipped, rejected and accepted.
+# Check SQL: per file, data lines read, skipped, rejected and accepted.
 LANDING_LOAD_COUNTS_SQL = (
     _ACCEPTED + ", st AS (SELECT file_path, line_no, CASE WHEN t = '' OR t = hl THEN 'skipped' "
     "WHEN len(parts) > len(header) THEN 'rejected' ELSE 'accepted' END AS status FROM parsed) "
@@ -87,14 +87,14 @@ LANDING_LOAD_COUNTS_SQL = (
     "FROM r LEFT JOIN lines l ON l.file_path = r.file_path "
     "LEFT JOIN st ON st.file_path = l.file_path AND st.line_no = l.line_no GROUP BY r.file_path, r.table_name")
 
-# Reference SQL: rows 101 to 150 of the parsed title_principals rows of 2026-11-08, in file order.
+# Check SQL: rows 101 to 150 of the parsed title_principals rows of 2026-11-08, in file order.
 PRINCIPALS_ROW_SLICE_SQL = (
     "SELECT * FROM (SELECT row_number() OVER (ORDER BY file_path, line_no) AS rank, file_path, line_no, fields "
     "FROM (" + TSV_PARSE_SQL + ") p WHERE file_path LIKE '%snapshot=2026-11-08%' "
     "AND regexp_extract(file_path, '([^/]*)$', 1) IN ('title.principals.tsv', 'title.principals.tsv.gz')) s "
     "WHERE rank BETWEEN 101 AND 150")
 
-# Reference SQL: parsed landing rows breaking a key or width constraint.
+# Check SQL: parsed landing rows breaking a key or width constraint.
 LANDING_CONSTRAINT_VIOLATIONS_SQL = (
     "WITH p AS (" + TSV_PARSE_SQL + ") " + " UNION ALL ".join(
         [f"SELECT file_path, line_no, table_name, '{k}' AS column_name, 'null_key' AS violation FROM p "

@@ -26,13 +26,13 @@ from . import sqltext as S
 _FIRST_TWO_TITLES = ("snapshot_date IN (SELECT snapshot_date FROM (SELECT DISTINCT snapshot_date FROM title_basics) d "
                      "ORDER BY snapshot_date LIMIT 2)")
 
-# Reference SQL: (tconst, nconst) director pairs over every stored version.
+# Check SQL: (tconst, nconst) director pairs over every stored version.
 TITLE_DIRECTOR_BRIDGE_SQL = S.grown_pairs(TITLE_CREW, "tconst", "directors", "nconst")
 
-# Reference SQL: (tconst, nconst) writer pairs over every stored version.
+# Check SQL: (tconst, nconst) writer pairs over every stored version.
 TITLE_WRITER_BRIDGE_SQL = S.grown_pairs(TITLE_CREW, "tconst", "writers", "nconst")
 
-# Reference SQL: (nconst, tconst) known-for pairs over every stored version.
+# Check SQL: (nconst, tconst) known-for pairs over every stored version.
 KNOWN_FOR_BRIDGE_SQL = S.grown_pairs(NAME_BASICS, "nconst", "knownForTitles", "tconst")
 
 # Test-only statements: they fold case and accents with lower(strip_accents()), which agrees with the
@@ -63,7 +63,7 @@ FOLDED_TITLES_BY_GENRE_SQL = (
     f"SELECT tconst, primaryTitle, genres FROM ({S.stored(TITLE_BASICS)}) s WHERE tconst IN "
     f"(SELECT tconst FROM ({_CURRENT_TOKENS}) t WHERE {S.fold('token')} = 'comedy')")
 
-# Reference SQL: titles per genre token (binary) after the first two snapshots.
+# Check SQL: titles per genre token (binary) after the first two snapshots.
 GENRE_TITLE_COUNTS_SQL = (
     "SELECT token, count(DISTINCT tconst) AS titles FROM ("
     + S.tokens(S.stored(TITLE_BASICS, _FIRST_TWO_TITLES), "tconst", "genres", 3) + ") t GROUP BY token")

@@ -20,7 +20,7 @@ FOLDED_NAME_LOOKUP_SQL = (
     "SELECT nconst, primaryName FROM (" + S.stored(NAME_BASICS) + ") n "
     "WHERE " + S.fold("primaryName") + " = 'mara velen'")
 
-# Reference SQL: stored titles that started in 1994.
+# Check SQL: stored titles that started in 1994.
 TITLES_BY_START_YEAR_SQL = (
     "SELECT tconst, titleType, primaryTitle, startYear FROM (" + S.stored(TITLE_BASICS) + ") t "
     "WHERE startYear = '1994'")

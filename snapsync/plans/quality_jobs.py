@@ -22,7 +22,7 @@ def _distinct(spec) -> str:
     return f"(SELECT DISTINCT * FROM {spec.name})"
 
 
-# Reference SQL: keys on two or more distinct lines of one snapshot.
+# Check SQL: keys on two or more distinct lines of one snapshot.
 REPEATED_KEYS_SQL = " UNION ALL ".join(
     f"SELECT '{s.name}' AS table_name, snapshot_date, {_key_sql(s)} AS row_key, count(*) AS lines, "
     f"count(DISTINCT concat_ws(chr(31), {', '.join(f'coalesce({S.collapse(c)}, {chr(39)}{chr(39)})' for c in s.columns)})) AS versions, "
@@ -31,14 +31,14 @@ REPEATED_KEYS_SQL = " UNION ALL ".join(
     f"GROUP BY snapshot_date, {', '.join(S.q(k) for k in s.key)} HAVING count(*) >= 2"
     for s in SNAPSHOT_TABLES)
 
-# Reference SQL: groups of rows equal in every data column within one snapshot.
+# Check SQL: groups of rows equal in every data column within one snapshot.
 EXACT_DUPLICATE_ROWS_SQL = " UNION ALL ".join(
     f"SELECT '{s.name}' AS table_name, snapshot_date, {_key_sql(s)} AS row_key, min(line_no) AS first_line_no, "
     f"count(*) AS copies, count(DISTINCT line_no) AS distinct_lines FROM {s.name} "
     f"GROUP BY snapshot_date, {', '.join(S.q(c) for c in s.columns)} HAVING count(*) > 1"
     for s in SNAPSHOT_TABLES)
 
-# Reference SQL: every cell breaking a key or width constraint.
+# Check SQL: every cell breaking a key or width constraint.
 CONSTRAINT_VIOLATIONS_SQL = " UNION ALL ".join(
     [f"SELECT DISTINCT '{s.name}' AS table_name, snapshot_date, line_no, '{k}' AS column_name, 'null_key' AS violation "
      f"FROM {s.name} WHERE {S.is_missing(k)}" for s in SNAPSHOT_TABLES for k in s.key]
@@ -47,7 +47,7 @@ CONSTRAINT_VIOLATIONS_SQL = " UNION ALL ".join(
     + [f"SELECT DISTINCT '{s.name}', snapshot_date, line_no, '{c}', 'too_long' FROM {s.name} WHERE strlen({S.q(c)}) > {n}"
        for s in SNAPSHOT_TABLES for c, n in s.byte_widths.items()])
 
-# Reference SQL: per snapshot, rows landed after a later snapshot began to arrive.
+# Check SQL: per snapshot, rows landed after a later snapshot began to arrive.
 LATE_FILE_REPORT_SQL = " UNION ALL ".join(
     f"SELECT '{s.name}' AS table_name, r.snapshot_date, count(*) AS late_rows, max(r.landed_at) AS last_landed_at "
     f"FROM {_distinct(s)} r WHERE r.landed_at > (SELECT min(l.landed_at) FROM {s.name} l "

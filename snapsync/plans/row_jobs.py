@@ -21,30 +21,30 @@ from . import sqltext as S
 
 _EP = ", ".join(S.q(c) for c in TITLE_EPISODE.columns)
 
-# Reference SQL: canonical text of every distinct title_episode line.
+# Check SQL: canonical text of every distinct title_episode line.
 EPISODE_CANONICAL_ROWS_SQL = (
     "SELECT DISTINCT snapshot_date, line_no, tconst, concat_ws(chr(31), "
     + ", ".join(f"CASE WHEN {S.q(c)} IS NULL OR {S.q(c)} = '\\N' THEN '' ELSE {S.q(c)} END"
                 for c in TITLE_EPISODE.columns)
     + ") AS canonical FROM title_episode")
 
-# Reference SQL: title_episode with the null marker turned into null.
+# Check SQL: title_episode with the null marker turned into null.
 EPISODE_NULL_SENTINEL_SQL = (
     "SELECT DISTINCT "
     + ", ".join(f"CASE WHEN {S.q(c)} = '\\N' THEN NULL ELSE {S.q(c)} END AS {S.q(c)}" for c in TITLE_EPISODE.columns)
     + ", snapshot_date, line_no FROM title_episode")
 
-# Reference SQL: name_basics with null, '' and the marker collapsed to null.
+# Check SQL: name_basics with null, '' and the marker collapsed to null.
 PERSON_COLLAPSE_MISSING_SQL = (
     "SELECT DISTINCT " + ", ".join(f"{S.collapse(c)} AS {S.q(c)}" for c in NAME_BASICS.columns)
     + ", snapshot_date, line_no FROM name_basics")
 
-# Reference SQL: name_basics with null, '' and the marker collapsed to ''.
+# Check SQL: name_basics with null, '' and the marker collapsed to ''.
 PERSON_COLLAPSE_MISSING_EMPTY_SQL = (
     "SELECT DISTINCT " + ", ".join(f"coalesce({S.collapse(c)}, '') AS {S.q(c)}" for c in NAME_BASICS.columns)
     + ", snapshot_date, line_no FROM name_basics")
 
-# Reference SQL: last accepted line per key of the first title_principals snapshot.
+# Check SQL: last accepted line per key of the first title_principals snapshot.
 PRINCIPALS_LAST_ROW_WINS_SQL = (
     "SELECT tconst, ordering, nconst, category, job, characters, line_no FROM ("
     "SELECT *, row_number() OVER (PARTITION BY tconst, ordering ORDER BY line_no DESC) AS rn FROM ("
@@ -54,17 +54,17 @@ PRINCIPALS_LAST_ROW_WINS_SQL = (
 
 _LATEST = "snapshot_date = (SELECT max(snapshot_date) FROM {t})"
 
-# Reference SQL: the second piece of each person's profession list (last piece when shorter).
+# Check SQL: the second piece of each person's profession list (last piece when shorter).
 PROFESSION_NTH_TOKEN_SQL = (
     "SELECT nconst, CASE WHEN primaryProfession IS NULL THEN NULL "
     "WHEN len(string_split(primaryProfession, ',')) >= 2 THEN trim(string_split(primaryProfession, ',')[2], ' ') "
     "ELSE trim(string_split(primaryProfession, ',')[-1], ' ') END AS token FROM ("
     + S.prepared(NAME_BASICS, _LATEST.format(t="name_basics")) + ") p")
 
-# Reference SQL: genre tokens of the latest title snapshot, first three places.
+# Check SQL: genre tokens of the latest title snapshot, first three places.
 GENRE_TOKENS_SQL = S.tokens(S.prepared(TITLE_BASICS, _LATEST.format(t="title_basics")), "tconst", "genres", 3)
 
-# Reference SQL: genre tokens of the latest title snapshot, every place.
+# Check SQL: genre tokens of the latest title snapshot, every place.
 ALL_GENRE_TOKENS_SQL = S.tokens(S.prepared(TITLE_BASICS, _LATEST.format(t="title_basics")), "tconst", "genres", None)
 
 

@@ -1,8 +1,8 @@
-"""SQL text fragments (standard SQL, runnable in Spark SQL and DuckDB) for reference queries.
+"""SQL text fragments (runnable in DuckDB) for the check statements of the jobs.
 
-The reference statements state the contract of a job in plain SQL over the
-catalogue tables, independently of the DataFrame code, and the tests compare
-the two.  They compare canonical text where a job compares row hashes.
+A check statement says what a job returns in plain SQL over the catalogue
+tables, independently of the DataFrame code, and the tests compare the two.
+Check statements compare canonical text where a job compares row hashes.
 """
 
 from __future__ import annotations

@@ -32,7 +32,7 @@ def _cols(spec) -> str:
     return ", ".join(S.q(c) for c in spec.columns)
 
 
-# Reference SQL per table: the stored rows after every snapshot, canonical text in place of row_hash.
+# Check SQL per table: the stored rows after every snapshot, canonical text in place of row_hash.
 SYNCED_TABLE_CANONICAL_SQL = {
     s.name: f"SELECT {_cols(s)}, canonical AS row_hash FROM ({S.stored(s)}) t" for s in SNAPSHOT_TABLES}
 
@@ -43,25 +43,25 @@ def _keys_sql(where_for) -> str:
         f"canonical AS row_hash FROM ({S.stored(s, where_for(s.name))}) t" for s in SNAPSHOT_TABLES)
 
 
-# Reference SQL: stored keys after the first load, canonical text in place of row_hash.
+# Check SQL: stored keys after the first load, canonical text in place of row_hash.
 FIRST_LOAD_CANONICAL_SQL = _keys_sql(lambda t: _FIRST.format(t=t))
 
-# Reference SQL: stored keys after every snapshot, canonical text in place of row_hash.
+# Check SQL: stored keys after every snapshot, canonical text in place of row_hash.
 ALL_SNAPSHOTS_CANONICAL_SQL = _keys_sql(lambda t: "TRUE")
 
-# Reference SQL: second-snapshot titles classed against the titles stored after the first.
+# Check SQL: second-snapshot titles classed against the titles stored after the first.
 TITLE_CHANGE_DETECTION_SQL = (
     f"WITH p AS ({S.prepared(TITLE_BASICS)}) "
     "SELECT i.tconst, CASE WHEN s.tconst IS NULL THEN 'new' WHEN s.canonical <> i.canonical THEN 'changed' "
     "ELSE 'unchanged' END AS change_class FROM p i LEFT JOIN p s ON s.tconst = i.tconst AND s."
     + _FIRST.format(t="title_basics") + " WHERE i." + _SECOND.format(t="title_basics"))
 
-# Reference SQL: ratings after the first two snapshots, canonical text in place of row_hash.
+# Check SQL: ratings after the first two snapshots, canonical text in place of row_hash.
 RATINGS_UPSERT_CANONICAL_SQL = (
     f"SELECT {_cols(TITLE_RATINGS)}, canonical AS row_hash "
     f"FROM ({S.stored(TITLE_RATINGS, _FIRST_TWO.format(t='title_ratings'))}) t")
 
-# Reference SQL: the upsert where stored titles ending in 7 keep their first-snapshot row.
+# Check SQL: the upsert where stored titles ending in 7 keep their first-snapshot row.
 RATINGS_GUARDED_VALUE_CANONICAL_SQL = (
     f"WITH a AS ({S.prepared(TITLE_RATINGS, _FIRST.format(t='title_ratings'))}), "
     f"b AS ({S.prepared(TITLE_RATINGS, _SECOND.format(t='title_ratings'))}) "
@@ -89,7 +89,7 @@ def _report_sql(spec) -> str:
         "ON p.snapshot_date < d.snapshot_date GROUP BY d.snapshot_date) b ON b.snapshot_date = r.snapshot_date")
 
 
-# Reference SQL: per table and snapshot, what the merge read, refused and classed.
+# Check SQL: per table and snapshot, what the merge read, refused and classed.
 SYNC_CHANGE_REPORT_SQL = " UNION ALL ".join(_report_sql(s) for s in SNAPSHOT_TABLES)
 
 

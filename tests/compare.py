@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a reference SQL statement run in DuckDB."""
+"""Comparing a Spark result with a check SQL statement run in DuckDB."""
 
 from __future__ import annotations
 

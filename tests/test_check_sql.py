@@ -1,4 +1,4 @@
-"""Each job against its reference SQL statement, on sf0.01 and on the odd-rows tables."""
+"""Each job against its check SQL statement, on sf0.01 and on the odd-rows tables."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, scale, job, sql):
+def test_job_matches_check_sql(spark, data_dir, scale, job, sql):
     folder = os.path.join(data_dir, scale)
     assert_same(job(spark, folder), folder, sql)
 
@@ -48,7 +48,7 @@ MORE_CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
-def test_report_matches_reference_sql(spark, data_dir, scale, job, sql):
+def test_report_matches_check_sql(spark, data_dir, scale, job, sql):
     folder = os.path.join(data_dir, scale)
     assert_same(job(spark, folder), folder, sql)
 
@@ -66,7 +66,7 @@ LANDING_CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", LANDING_CASES, ids=[c[0].__name__ for c in LANDING_CASES])
-def test_landing_job_matches_reference_sql(spark, data_dir, scale, job, sql):
+def test_landing_job_matches_check_sql(spark, data_dir, scale, job, sql):
     folder = os.path.join(data_dir, scale)
     assert_same(job(spark, folder), folder, sql)
 
@@ -81,6 +81,6 @@ SYNC_CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", SYNC_CASES, ids=[c[0].__name__ for c in SYNC_CASES])
-def test_sync_job_matches_reference_sql(spark, data_dir, scale, job, sql):
+def test_sync_job_matches_check_sql(spark, data_dir, scale, job, sql):
     folder = os.path.join(data_dir, scale)
     assert_same(job(spark, folder), folder, sql)

@@ -1,6 +1,6 @@
-"""Jobs whose output carries the XXH64 row hash, against reference SQL plus the xxhash package.
+"""Jobs whose output carries the XXH64 row hash, against check SQL plus the xxhash package.
 
-The reference statements return the canonical text where the job returns the
+The check statements return the canonical text where the job returns the
 hash; the test hashes that text with the independent ``xxhash`` package.
 """
 

@@ -1,4 +1,4 @@
-"""Dimension and bridge jobs against step-wise reference SQL.
+"""Dimension and bridge jobs against step-wise check SQL.
 
 Statements named FOLDED_* compare names with lower(strip_accents()), which agrees with the
 case- and accent-insensitive collation on the catalogue's text (accented Latin letters;
@@ -35,6 +35,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_list_job_matches_reference_sql(spark, data_dir, job, sql):
+def test_list_job_matches_check_sql(spark, data_dir, job, sql):
     folder = os.path.join(data_dir, "sf0.01")
     assert_same(job(spark, folder), folder, sql)
