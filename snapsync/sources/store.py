@@ -115,6 +115,19 @@ class TableStore:
         """Folder for an append-only side table (rejects, change sets) of one run step."""
         return f"{self.table_path(table)}/{part}"
 
+    def compact(self, table: str, schema: T.StructType, files: int | None = None) -> int:
+        """Rewrite a growing table's segments as one new base version; old segments stay on disk.
+
+        Readers switch to the new base once it is committed, so a failure leaves the
+        segments readable.  ``files`` sets the number of output files (planner's choice if None).
+        """
+        rows = self.read_growing(table, schema)
+        if files:
+            rows = rows.repartition(files)
+        v = self.write(table, rows)
+        fs.write_text(self.spark, f"{self.version_path(table, v)}/_BASE", "")
+        return v
+
     def _growing_versions(self, table: str) -> list[int]:
         committed = self.versions(table)
         base = [v for v in committed if fs.exists(self.spark, f"{self.version_path(table, v)}/_BASE")]

@@ -274,3 +274,17 @@ def test_export_round_trip_and_refusal(spark):
     with_tab = _stored(spark, [("tt1", "5\t7", "1")])
     with pytest.raises(Exception):
         write_hashed_tsv(with_tab, TITLE_RATINGS, os.path.join(fresh_dir(spark), "bad"))
+
+
+def test_compacting_a_growing_table_keeps_its_rows(spark):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType())])
+    store = TableStore(spark, fresh_dir(spark))
+    store.reset("g", schema)
+    for i in range(4):
+        store.append("g", spark.createDataFrame([(f"k{i}", i)], schema))
+    before = sorted(store.read_growing("g", schema).collect())
+    v = store.compact("g", schema, files=1)
+    assert sorted(store.read_growing("g", schema).collect()) == before
+    assert store._growing_versions("g") == [v]
+    assert store.growing_row_count("g") == 4
