@@ -204,3 +204,30 @@ def ratings_guarded_value(spark: SparkSession, folder: str) -> DataFrame:
                                                      F.col("_stored")).otherwise(F.col(HASH_COLUMN)))
                       .drop("_stored"))
     return stored_hex(guarded_upsert(stored, forged, TITLE_RATINGS), TITLE_RATINGS)
+
+
+def rejects_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table, snapshot, column and violation, the rows every sync refused (copies included),
+    read back from the rejects the syncs wrote."""
+    sync, counts = run_build(spark, folder, "rejects_summary", later_dates=True)
+    refused = [s for s in SNAPSHOT_TABLES if any(c.table_name == s.name and c.rejected for c in counts)]
+    rows = reduce(DataFrame.unionByName, [
+        sync.rejects(s, counts).select(F.lit(s.name).alias("table_name"), "snapshot_date", "column_name",
+                                       "violation") for s in refused])
+    return rows.groupBy("table_name", "snapshot_date", "column_name", "violation").agg(
+        F.count(F.lit(1)).alias("rows"))
+
+
+def _rejects_sql(spec) -> str:
+    collapsed = ", ".join(f"{S.collapse(c)} AS {S.q(c)}" for c in spec.columns)
+    checks = ([(k, "null_key", f"{S.q(k)} IS NULL") for k in spec.key]
+              + [(c, "too_long", f"length({S.q(c)}) > {n}") for c, n in spec.widths.items()]
+              + [(c, "too_long", f"strlen({S.q(c)}) > {n}") for c, n in spec.byte_widths.items()])
+    return " UNION ALL ".join(
+        f"SELECT '{spec.name}' AS table_name, snapshot_date, '{c}' AS column_name, '{v}' AS violation, "
+        f"count(*) AS rows FROM (SELECT snapshot_date, {collapsed} FROM {spec.name}) x WHERE {cond} "
+        f"GROUP BY snapshot_date" for c, v, cond in checks)
+
+
+# Check SQL: refused rows per table, snapshot, column and violation (copies included).
+REJECTS_SUMMARY_SQL = " UNION ALL ".join(_rejects_sql(s) for s in SNAPSHOT_TABLES)

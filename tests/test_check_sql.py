@@ -74,6 +74,7 @@ def test_landing_job_matches_check_sql(spark, data_dir, scale, job, sql):
 SYNC_CASES = [
     (SJ.title_change_detection, SJ.TITLE_CHANGE_DETECTION_SQL),
     (SJ.sync_change_report, SJ.SYNC_CHANGE_REPORT_SQL),
+    (SJ.rejects_summary, SJ.REJECTS_SUMMARY_SQL),
     (LJ.genre_title_counts, LJ.GENRE_TITLE_COUNTS_SQL),
     (LK.titles_by_start_year, LK.TITLES_BY_START_YEAR_SQL),
 ]
