@@ -14,6 +14,7 @@ from ..sources import landing as L
 from ..sources.catalog import read_table
 from ..sources.layout import write_lookup_layouts
 from ..sources.store import TableStore
+from . import sqltext as S
 from .sync import LOAD_REPORT, SnapshotSync, snapshot_dates, stored_keys_frame
 
 LANDING_TABLE = "landing_lines"
@@ -216,3 +217,29 @@ def landing_incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark, new_run_root(spark, "landing_incremental_sync"))
     sync, _ = build_from_lines(spark, landed_lines(spark, folder), store)
     return _stored_keys(sync)
+
+
+def _landed_rows(spec) -> str:
+    cols = ", ".join(f"fields[{i + 1}] AS {S.q(c)}" for i, c in enumerate(spec.columns))
+    return (f"SELECT TRY_CAST(nullif(regexp_extract(file_path, 'snapshot=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '') "
+            f"AS DATE) AS snapshot_date, file_path, line_no, {cols} FROM ({TSV_PARSE_SQL}) t "
+            f"WHERE table_name = '{spec.name}'")
+
+
+def _landed_keys_sql(where: str) -> str:
+    parts = []
+    for spec in SNAPSHOT_TABLES:
+        keys = ", ".join(S.q(k) for k in spec.key)
+        prep = S.prepared(spec, f"snapshot_date IS NOT NULL AND {where}", "file_path DESC, line_no DESC",
+                          source=_landed_rows(spec), order_columns="file_path, line_no")
+        parts.append(f"SELECT '{spec.name}' AS table_name, concat_ws(chr(31), {keys}) AS row_key, canonical AS row_hash "
+                     f"FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY snapshot_date DESC) AS rn2 "
+                     f"FROM ({prep}) p) s WHERE rn2 = 1")
+    return " UNION ALL ".join(parts)
+
+
+# Check SQL: stored keys after the first landed snapshot, canonical text in place of row_hash.
+LANDED_FIRST_LOAD_CANONICAL_SQL = _landed_keys_sql("file_path LIKE '%snapshot=2026-11-01%'")
+
+# Check SQL: stored keys after every landed snapshot, canonical text in place of row_hash.
+LANDED_ALL_SNAPSHOTS_CANONICAL_SQL = _landed_keys_sql("TRUE")

@@ -28,6 +28,12 @@ EPISODE_CANONICAL_ROWS_SQL = (
                 for c in TITLE_EPISODE.columns)
     + ") AS canonical FROM title_episode")
 
+# Check SQL: canonical text of every distinct name_basics line (the hash is taken of it).
+PERSON_CANONICAL_ROWS_SQL = (
+    "SELECT DISTINCT snapshot_date, line_no, nconst, concat_ws(chr(31), "
+    + ", ".join(f"coalesce({S.collapse(c)}, '')" for c in NAME_BASICS.columns)
+    + ") AS row_hash FROM name_basics")
+
 # Check SQL: title_episode with the null marker turned into null.
 EPISODE_NULL_SENTINEL_SQL = (
     "SELECT DISTINCT "

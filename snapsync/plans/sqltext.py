@@ -38,13 +38,15 @@ def valid(spec: TableSpec) -> str:
     return " AND ".join(parts)
 
 
-def prepared(spec: TableSpec, where: str = "TRUE", order: str = "line_no DESC") -> str:
+def prepared(spec: TableSpec, where: str = "TRUE", order: str = "line_no DESC", source: str | None = None,
+             order_columns: str = "line_no") -> str:
     """One valid row per (snapshot_date, key): the last line; with its canonical text."""
     cols = ", ".join(f"{collapse(c)} AS {q(c)}" for c in spec.columns)
     keys = ", ".join(q(k) for k in spec.key)
+    src = spec.name if source is None else f"({source}) src"
     return (f"SELECT snapshot_date, {', '.join(q(c) for c in spec.columns)}, {canonical(spec.columns)} AS canonical "
             f"FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_date, {keys} ORDER BY {order}) AS rn "
-            f"FROM (SELECT snapshot_date, line_no, {cols} FROM {spec.name} WHERE {where}) c "
+            f"FROM (SELECT snapshot_date, {order_columns}, {cols} FROM {src} WHERE {where}) c "
             f"WHERE {valid(spec)}) r WHERE rn = 1")
 
 

@@ -14,6 +14,8 @@ import xxhash
 
 from snapsync.plans import delivery_jobs as D
 from snapsync.plans import history_jobs as H
+from snapsync.plans import landing_jobs as LJ
+from snapsync.plans import row_jobs as RJ
 from snapsync.plans import sync_jobs as SJ
 from snapsync.presets import SNAPSHOT_TABLES
 
@@ -57,3 +59,25 @@ def test_table_sync(spark, data_dir, table):
 def test_hashed_job(spark, data_dir, job, sql):
     folder = os.path.join(data_dir, "sf0.01")
     assert_same_hashed(job(spark, folder), folder, sql)
+
+
+
+@pytest.mark.parametrize("job,sql", [
+    (LJ.landing_full_build, LJ.LANDED_FIRST_LOAD_CANONICAL_SQL),
+    (LJ.landing_incremental_sync, LJ.LANDED_ALL_SNAPSHOTS_CANONICAL_SQL),
+    (RJ.person_row_hashes, RJ.PERSON_CANONICAL_ROWS_SQL),
+], ids=["landing_full_build", "landing_incremental_sync", "row_hashes"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hashed_landing_and_rows(spark, data_dir, scale, job, sql):
+    folder = os.path.join(data_dir, scale)
+    assert_same_hashed(job(spark, folder), folder, sql)
+
+
+def test_export_lines(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    _, rows = duckdb_rows(folder, D.SECOND_RATINGS_CANONICAL_SQL)
+    expected = Counter()
+    for (tconst, rating, votes, canonical), n in rows.items():
+        expected["\t".join([xxh(canonical), tconst, rating or "", votes or ""])] += n
+    got = Counter(r.line for r in D.hashed_tsv_export(spark, folder).collect())
+    assert got == expected
