@@ -209,7 +209,7 @@ class SnapshotSync:
         if d["new"] + d["changed"] > 0:
             delta = self.spark.read.parquet(delta_path)
             merged = apply_delta(target, delta, spec) if stored_before else delta.select(*spec.columns, HASH_COLUMN)
-            version = self.store.write(spec.name, merged)
+            version = self.store.write(spec.name, merged, key=spec.key)
             stored_after = stored_before + d["new"]
             self._extend_lists(spec, delta)
 

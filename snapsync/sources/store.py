@@ -64,8 +64,8 @@ class TableStore:
         return reader.parquet(self.version_path(table, v))
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
-              sort_within: list[str] | None = None) -> int:
-        """Write ``df`` as the next version and return its number."""
+              sort_within: list[str] | None = None, key: tuple[str, ...] | None = None) -> int:
+        """Write ``df`` as the next version and return its number (``key`` is used by subclasses)."""
         v = max(self.current_version(table), self._last_attempt(table)) + 1
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
@@ -73,10 +73,13 @@ class TableStore:
         writer = df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(table, v))
+        self._save(writer, table, v, key)
         fs.write_text(self.spark, f"{self.version_path(table, v)}/_ROWS", str(seen.get["n"]))
         return v
 
+    def _save(self, writer, table: str, version: int, key: tuple[str, ...] | None) -> None:
+        writer.parquet(self.version_path(table, version))
+
     def row_count(self, table: str, version: int | None = None) -> int:
         """Rows of a version, from the count recorded when it was written (scanned if absent)."""
         v = self.current_version(table) if version is None else version
@@ -138,3 +141,38 @@ class TableStore:
         """Highest version folder present, committed or not, so a failed write is never reused."""
         nums = [int(m.group(1)) for m in (_VERSION.match(n) for n in fs.list_names(self.spark, self.table_path(table))) if m]
         return max(nums) if nums else 0
+
+
+class BucketedTableStore(TableStore):
+    """A ``TableStore`` whose keyed versions are also catalog tables bucketed by key.
+
+    Each keyed version is written with ``bucketBy(buckets, *key)`` and
+    ``sortBy(*key)`` at its usual path and registered as an external table
+    ``<prefix><table>_v<n>``.  A join on the key with a side hash-partitioned
+    into as many partitions then reads the stored version without a shuffle:
+    the change-set join and the delta's anti join move only incoming rows.
+    The catalog entry lasts as long as the session's catalog; without it the
+    version is still read by path, correctly but without bucketing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int, prefix: str = "snapsync_"):
+        super().__init__(spark, root)
+        self.buckets = buckets
+        self.prefix = prefix
+
+    def catalog_name(self, table: str, version: int) -> str:
+        return f"{self.prefix}{table}_v{version:06d}"
+
+    def _save(self, writer, table: str, version: int, key: tuple[str, ...] | None) -> None:
+        if not key:
+            return super()._save(writer, table, version, key)
+        (writer.option("path", self.version_path(table, version))
+               .bucketBy(self.buckets, *key).sortBy(*key)
+               .saveAsTable(self.catalog_name(table, version)))
+
+    def read(self, table: str, schema: T.StructType | None = None, version: int | None = None) -> DataFrame:
+        v = self.current_version(table) if version is None else version
+        name = self.catalog_name(table, v)
+        if v and self.spark.catalog.tableExists(name):
+            return self.spark.table(name)
+        return super().read(table, schema, version)

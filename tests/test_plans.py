@@ -62,3 +62,37 @@ def test_small_dimension_is_broadcast(spark, data_dir):
     joined = dimension_lookup(tokens, sync.read_dimension(GENRES), GENRES)
     joined.collect()
     assert "BroadcastHashJoin" in plan(joined)
+
+
+def test_bucketed_store_joins_without_shuffling_the_stored_side(spark, data_dir):
+    from snapsync.sources.store import BucketedTableStore
+
+    folder = os.path.join(data_dir, "sf0.001")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = BucketedTableStore(spark, tempfile.mkdtemp(prefix="bucketed-"), buckets=partitions)
+    sync = SnapshotSync(spark, store, lists=())
+    sync.reset([TITLE_BASICS])
+    source = read_table(spark, folder, TITLE_BASICS.name)
+    dates = [r[0] for r in source.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    for d in dates[:2]:
+        sync.apply(TITLE_BASICS, source.filter(F.col("snapshot_date") == F.lit(d)), d)
+    stored = sync.read(TITLE_BASICS)
+    incoming = prepare_snapshot(source.filter(F.col("snapshot_date") == F.lit(dates[2])), TITLE_BASICS).rows
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = change_detection(incoming, stored, TITLE_BASICS.key)
+        text = plan(joined)
+        assert text.count("Exchange hashpartitioning") == 1, text
+        assert "SortMergeJoin" in text
+        ours = {(r.tconst, r.change_class) for r in joined.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    plain = SnapshotSync(spark, TableStore(spark, tempfile.mkdtemp(prefix="plain-")), lists=())
+    plain.reset([TITLE_BASICS])
+    for d in dates[:2]:
+        plain.apply(TITLE_BASICS, source.filter(F.col("snapshot_date") == F.lit(d)), d)
+    expected = {(r.tconst, r.change_class)
+                for r in change_detection(incoming, plain.read(TITLE_BASICS), TITLE_BASICS.key).collect()}
+    assert ours == expected
