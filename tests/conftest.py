@@ -30,7 +30,7 @@ def spark():
                .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="snapsync-warehouse-")))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="snapsync-test-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="snapsync-test-"))
     yield session
     session.stop()
