@@ -76,12 +76,22 @@ def max_id(dimension: DataFrame, id_col: str) -> int:
     return int(row["m"] or 0)
 
 
-def new_dimension_rows(dimension: DataFrame, tokens: DataFrame, spec: ListSpec, owner: str) -> DataFrame:
-    """Ids and names for token classes not stored yet; stored ids and names never change."""
+def fresh_classes(dimension: DataFrame, tokens: DataFrame, spec: ListSpec, owner: str) -> DataFrame:
+    """Names (binary smallest spelling) of token classes the dimension does not hold yet."""
     classes = token_classes(tokens, owner, spec.collation)
     stored = dimension.select(collated(spec.name_column, spec.collation).alias(_CLASS))
-    fresh = classes.join(stored, _CLASS, "left_anti").select(F.col("name").alias(spec.name_column))
-    with_ids = assign_ids(fresh, spec.name_column, spec.id_column, max_id(dimension, spec.id_column))
+    return classes.join(stored, _CLASS, "left_anti").select(F.col("name").alias(spec.name_column))
+
+
+def new_dimension_rows(dimension: DataFrame, tokens: DataFrame, spec: ListSpec, owner: str,
+                       start: int | None = None, n: int | None = None) -> DataFrame:
+    """Ids and names for token classes not stored yet; stored ids and names never change.
+
+    ``start`` is the largest stored id (read from the dimension when not given).
+    """
+    fresh = fresh_classes(dimension, tokens, spec, owner)
+    start = max_id(dimension, spec.id_column) if start is None else start
+    with_ids = assign_ids(fresh, spec.name_column, spec.id_column, start, n=n)
     return with_ids.select(spec.id_column, spec.name_column)
 
 

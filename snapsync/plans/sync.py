@@ -33,9 +33,8 @@ from pyspark.sql import types as T
 
 from ..functions.hashing import hash_hex
 from ..operators.merge import CHANGED, NEW, UNCHANGED, apply_delta, change_detection
-from ..operators.normalize import (assign_ids, bridge_pairs, new_bridge_rows, split_explode,
-                                   token_classes)
-from ..functions.text import collated
+from ..operators.normalize import (bridge_pairs, fresh_classes, new_bridge_rows, new_dimension_rows,
+                                   split_explode)
 from ..presets import DEFAULT_LISTS, SNAPSHOT_TABLES
 from ..sources import fs
 from ..sources.store import TableStore
@@ -228,15 +227,13 @@ class SnapshotSync:
             dimension = None
             if ls.dimension:
                 dimension = self.read_dimension(ls)
-                classes = token_classes(tokens, owner, ls.collation)
-                stored = dimension.select(collated(ls.name_column, ls.collation).alias("_class"))
-                fresh = classes.join(stored, "_class", "left_anti").select(F.col("name").alias(ls.name_column))
+                fresh = fresh_classes(dimension, tokens, ls, owner)
                 n_fresh = fresh.count()
                 if n_fresh:
                     # Ids are dense from 1, so the largest stored id is the stored row count.
                     start = self.store.growing_row_count(ls.dimension)
-                    with_ids = assign_ids(fresh, ls.name_column, ls.id_column, start, n=n_fresh)
-                    self.store.append(ls.dimension, with_ids.select(ls.id_column, ls.name_column).coalesce(1))
+                    rows = new_dimension_rows(dimension, tokens, ls, owner, start=start, n=n_fresh)
+                    self.store.append(ls.dimension, rows.coalesce(1))
                     dimension = self.read_dimension(ls)
             pairs = bridge_pairs(tokens, owner, ls, dimension)
             fresh_pairs = new_bridge_rows(self.read_bridge(ls), pairs)

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.hashing import hash_hex, hex_to_digest
 from ..operators.merge import change_detection, guarded_upsert
 from ..presets import (DEFAULT_LISTS, NAME_BASICS, SNAPSHOT_TABLES, TITLE_BASICS, TITLE_CREW, TITLE_EPISODE,
                        TITLE_PRINCIPALS, TITLE_RATINGS)
