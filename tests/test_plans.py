@@ -96,3 +96,17 @@ def test_bucketed_store_joins_without_shuffling_the_stored_side(spark, data_dir)
     expected = {(r.tconst, r.change_class)
                 for r in change_detection(incoming, plain.read(TITLE_BASICS), TITLE_BASICS.key).collect()}
     assert ours == expected
+
+
+def test_hot_key_collapses_before_the_shuffle(spark):
+    from snapsync.operators.merge import last_row_wins
+
+    # Made-up rows: key "hot" holds a third of all rows.
+    rows = [("hot" if i % 3 == 0 else f"k{i}", str(i), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, v string, line_no long").repartition(8)
+    latest = last_row_wins(df, ["k"], ["line_no"], ["k", "v"])
+    text = plan(latest)
+    # The plan prints top-down, so the map-side partial aggregate appears after the exchange.
+    assert text.index("partial_max") > text.index("Exchange hashpartitioning")
+    got = {r.k: (r.v, r.line_no) for r in latest.collect()}
+    assert got["hot"] == ("2997", 2997) and len(got) == 2001
