@@ -119,7 +119,9 @@ def file_headers(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
         F.filter("_declared", lambda c: ~F.array_contains(F.col("header"), c)).alias("missing_columns"),
         F.filter("header", lambda x: ~F.array_contains(F.col("_declared"), x)).alias("extra_columns"),
         (F.array_distinct(declared_in_header_order) != present_in_header).alias("reordered"),
-        F.exists(keys, lambda k: ~F.array_contains(F.col("header"), k)).alias("key_missing"))
+        # A file without a header line counts as missing its key.
+        F.coalesce(F.exists(keys, lambda k: ~F.array_contains(F.col("header"), k)),
+                   F.col("table_name").isNotNull()).alias("key_missing"))
 
 
 def header_alignment(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:

@@ -288,3 +288,12 @@ def test_compacting_a_growing_table_keeps_its_rows(spark):
     assert sorted(store.read_growing("g", schema).collect()) == before
     assert store._growing_versions("g") == [v]
     assert store.growing_row_count("g") == 4
+
+
+def test_file_without_header_line_is_refused(spark):
+    # Made-up landed lines of a routed file whose first line is missing.
+    rows = [("landing/snapshot=2026-11-01/b/title.ratings.tsv", 2, "tt1\t5.0\t3", datetime.datetime(2026, 11, 1))]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, line string, landed_at timestamp")
+    assert L.parse_lines(lines, SNAPSHOT_TABLES).count() == 0
+    counts = L.load_counts(lines, SNAPSHOT_TABLES).first()
+    assert (counts.data_lines, counts.rejected, counts.accepted) == (1, 1, 0)
