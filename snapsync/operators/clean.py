@@ -32,7 +32,7 @@ def apply_collapse_missing(df: DataFrame, columns: Sequence[str], missing: str =
     return df.withColumns({c: collapse_missing(c, missing, sentinel) for c in columns})
 
 
-def _checks(spec: TableSpec, sentinel: str | None) -> list[tuple[str, str, Column]]:
+def _constraint_checks(spec: TableSpec, sentinel: str | None) -> list[tuple[str, str, Column]]:
     """(column, violation, condition) for every constraint of the spec."""
     out = []
     for k in spec.key:
@@ -50,7 +50,7 @@ def _checks(spec: TableSpec, sentinel: str | None) -> list[tuple[str, str, Colum
 def violation_flag(spec: TableSpec, sentinel: str | None = NULL_MARKER) -> Column:
     """True when a row breaks any key or width constraint."""
     flag = F.lit(False)
-    for _, _, cond in _checks(spec, sentinel):
+    for _, _, cond in _constraint_checks(spec, sentinel):
         flag = flag | cond
     return flag
 
@@ -59,7 +59,7 @@ def violation_list(spec: TableSpec, sentinel: str | None = NULL_MARKER) -> Colum
     """Array of (column_name, violation) structs for the row's broken constraints; empty if none."""
     items = F.array(*[
         F.when(cond, F.struct(F.lit(c).alias("column_name"), F.lit(v).alias("violation")))
-        for c, v, cond in _checks(spec, sentinel)
+        for c, v, cond in _constraint_checks(spec, sentinel)
     ])
     return F.filter(items, lambda x: x.isNotNull())
 
