@@ -16,11 +16,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_run_root
-from .textarrays import mix
+from .rows import free_name
+from .textarrays import mix, text_slices, words
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], max_passes: float = 3.0) -> np.ndarray:
@@ -101,11 +103,11 @@ def _slots(spark: SparkSession, shards: np.ndarray, n_blocks: np.ndarray, seed:
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_passes: int = 3, block_words: int = 128,
                 shard_blocks: int = 65_536, seed: int = 0, text_col: str = "text", source_col: str = "source",
-                order_col: str = "doc_id", bucket_rows: int = 20_000) -> DataFrame:
+                order_col: str = "doc_id", bucket_rows: int = 20_000, carry: tuple[str, ...] = ()) -> DataFrame:
     """Which words of which document stand where in the mix.
 
     Sources in code point order, null last, take ``weights`` in turn.  Every row of ``docs`` comes back
-    with ``row`` (its number), ``order_col``, ``source_no``, ``size`` (words), ``source_size``, ``target``,
+    with ``row`` (its number), ``order_col``, the columns ``carry``, ``source_no``, ``size`` (words), ``source_size``, ``target``,
     ``begin`` (its place in the source's line of words) and ``spans``: per pass, block and shard taken, the
     first and last + 1 word of the document (null for a document that is not taken).  Null and empty texts
     have no words and are never taken; repeated rows are documents of their own; an empty table gives no
@@ -115,7 +117,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_passe
     root = new_run_root(spark, "mixing")
     # Number of words: places where a word begins.
     size = F.coalesce(F.regexp_count(text_col, F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long")
-    (docs.select(F.col(order_col), F.col(source_col).cast("string").alias("source"), size.alias("size"),
+    (docs.select(F.col(order_col), *carry, F.col(source_col).cast("string").alias("source"), size.alias("size"),
                  F.xxhash64(text_col).alias("text_hash")).write.parquet(f"{root}/sizes"))
     sizes = spark.read.parquet(f"{root}/sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
@@ -143,7 +145,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_passe
     placed = (placed.join(starts, ["source_no", "bucket"])
                     .withColumn("begin", F.col("start") + F.col("upto") - F.col("size"))
                     .withColumn("row", F.concat_ws("-", "source_no", "bucket", "place"))
-                    .select("row", order_col, "text_hash", "source_no", "size", "source_size", "target", "begin"))
+                    .select("row", order_col, *carry, "text_hash", "source_no", "size", "source_size", "target", "begin"))
     placed.write.parquet(f"{root}/placed")
     placed = spark.read.parquet(f"{root}/placed")
 
@@ -167,6 +169,54 @@ def words_taken() -> F.Column:
                                   lambda n, s: n + (s["last"] - s["first"]) * F.size(s["uses"])), F.lit(0).cast("long"))
 
 
+def mixed_texts(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars", **options) -> DataFrame:
+    """The mix itself: the columns of ``docs``, with one row per run of words that a pass takes from a document.
+
+    A run keeps the white space between its words; ``length_col``, where ``docs`` has it, is counted anew.
+    Documents that are not taken have no row.
+    """
+    number = free_name(docs, "row_number")
+    path = f"{new_run_root(docs.sparkSession, 'mixed-texts')}/numbered"
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    taken = mix_sources(numbered, text_col=text_col, carry=(number,), **options).filter("spans is not null")
+    spans = free_name(docs, "spans")
+    with_spans = numbered.join(taken.select(number, F.col("spans").alias(spans)), number).drop(number)
+    at = docs.columns.index(text_col)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column(at)):
+                found, rows, parts = words(texts), [], []
+                data = texts.data.tobytes()
+                for i, blocks in enumerate(batch.column(spans).slice(texts.first, len(texts)).to_pylist()):
+                    starts, ends = found.starts[found.bounds[i]:], found.ends[found.bounds[i]:]
+                    for first, last in runs_by_pass(blocks):
+                        rows.append(texts.first + i)
+                        parts.append(data[starts[first]:ends[last - 1]].decode("utf-8"))
+                out = batch.take(pa.array(rows, pa.int64())).drop_columns([spans])
+                yield out.set_column(at, text_col, pa.array(parts, pa.string()))
+
+    out = with_spans.select(*docs.columns, spans).mapInArrow(cut, docs.schema)
+    if length_col in docs.columns:
+        out = out.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType))
+    return out
+
+
+def runs_by_pass(spans: list[dict]) -> list[tuple[int, int]]:
+    """First and last + 1 word of each run that a pass takes; neighbouring blocks of one pass are one run."""
+    out, open_runs = [], {}
+    for span in spans:  # in the order of the text
+        for turn in [use["turn"] for use in span["uses"]]:
+            run = open_runs.get(turn)
+            if run and run[1] == span["first"]:
+                run[1] = span["last"]
+            else:
+                open_runs[turn] = [span["first"], span["last"]]
+                out.append(open_runs[turn])
+    return [tuple(run) for run in out]
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its size, its source's size and target, and the words that the mix takes."""
     mixed = mix_sources(spark.read.parquet(f"{folder}/documents.parquet"))

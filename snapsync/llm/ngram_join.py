@@ -300,6 +300,27 @@ def link_documents(docs: DataFrame, rule: Rule = Rule(), text_col: str = "text",
                 .select(F.col("doc").alias(id_col), "n_shingles", F.coalesce("root", "doc").alias("component_id")))
 
 
+def one_of_each(docs: DataFrame, rule: Rule = Rule(), text_col: str = "text", id_col: str = "doc_id",
+                broadcast_ids: int = 500_000) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each component the document with the smallest id stays.
+
+    Of several rows with one id, one stays.  Rows without an id all stay, as do texts without words.
+    """
+    key = F.col(id_col).cast("long")
+    path = f"{new_run_root(docs.sparkSession, 'near-duplicate-ids')}/surplus"
+    found = link_documents(docs.select(id_col, text_col), rule, text_col, id_col)
+    (found.filter(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("surplus_id"))
+          .agg(F.first(F.col("component_id") == F.col(id_col)).alias("stays"), F.count(F.lit(1)).alias("n_rows"))
+          .filter("not stays or n_rows > 1").write.parquet(path))
+    surplus = docs.sparkSession.read.parquet(path)
+    few = surplus.count() <= broadcast_ids
+    rest = docs.join(F.broadcast(surplus) if few else surplus, key == F.col("surplus_id"), "left_anti")
+    repeated = surplus.filter("stays")
+    repeated = docs.join(F.broadcast(repeated) if few else repeated, key == F.col("surplus_id"), "left_semi")
+    one = repeated.groupBy(id_col).agg(F.min_by(F.struct(*docs.columns), F.xxhash64(text_col)).alias("one"))
+    return rest.unionByName(one.select("one.*"))
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document: four-word shingles, similarity of 0.85 or more."""
     return link_documents(spark.read.parquet(f"{folder}/documents.parquet"), Rule(4, 85))

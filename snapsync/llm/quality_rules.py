@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .rows import rows_where
 from .textarrays import Texts, Words, is_space, mix, runs, span_hashes, sum_by_text, text_slices, window_hashes, words
 
 SYMBOLS = b"#*$%&|<>"
@@ -230,6 +231,17 @@ def judge(docs: DataFrame, limits: Limits = Limits(), common_words: int = 100, t
     return out.withColumnsRenamed({f"k{i}": c for i, c in enumerate(keep)})
 
 
+def without_poor(docs: DataFrame, limits: Limits = Limits(), common_words: int = 100, text_col: str = "text",
+                 lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with their own columns only."""
+    references = learn_references(docs, common_words, text_col, lang_col)
+
+    def good(column: pa.Array) -> np.ndarray:
+        return np.concatenate([np.zeros(0, bool), *(measure(t, references, limits)["kept"] for t in text_slices(column))])
+
+    return rows_where(docs, good, text_col)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The counts and the verdict of every document."""
     return judge(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -14,8 +14,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .labelled import fit_in_one_task, held_out_fold, labelled_sample, score_rows
+from .rows import rows_where
 from .textarrays import Texts, Words, lower_ascii, runs, span_hashes, text_slices
 
 BITS = 18
@@ -202,6 +204,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     return score_rows(docs, scorer(model), fold, threshold, text_col, keep, id_col)
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_label: int = 2000,
+                  threshold: float = 0.5, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with their own columns only.
+
+    All labels may be learned from.  Without both labels nothing is known to be toxic, and all rows stay.
+    """
+    sample = labelled_sample(docs, labels, label_col, F.lit(True), per_label, text_col, id_col)
+    model = fit_in_one_task(sample, learn)
+    score = scorer(model)
+    return rows_where(docs, lambda texts: score(texts) < threshold, text_col) if model["slope"] else docs
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document."""
     return score_toxicity(spark.read.parquet(f"{folder}/documents.parquet"),
