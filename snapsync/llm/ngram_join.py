@@ -287,11 +287,11 @@ def link_documents(docs: DataFrame, rule: Rule = Rule(), text_col: str = "text",
         # Who does not link to the pivot asks in every cell; many askers take turns.
         turn = F.pmod(F.xxhash64("doc", F.lit("turn")), F.col("turns")).cast("int")
         asking = (left.join(askers, "pivot").withColumn("turn", turn)
-                      .select("pivot", (F.explode(F.sequence(F.lit(0), F.col("cells") - 1)) * F.col("turns") + F.col("turn")).alias("cell"),
-                              F.lit(3).alias("asks"), "doc"))
+                      .withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
+                      .select("pivot", (F.col("cell") * F.col("turns") + F.col("turn")).alias("cell"), F.lit(3).alias("asks"), "doc"))
         asked = (members.join(askers, "pivot")
-                        .select("pivot", (F.col("cell") * F.col("turns") + F.explode(F.sequence(F.lit(0), F.col("turns") - 1))).alias("cell"),
-                                F.lit(0).alias("asks"), "doc"))
+                        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
+                        .select("pivot", (F.col("cell") * F.col("turns") + F.col("turn")).alias("cell"), F.lit(0).alias("asks"), "doc"))
         more = _linked(asking.unionByName(asked), texts, rule, f"{root}/more-links")
         links = links.unionByName(more.filter("b is not null").select("a", "b"))
 
