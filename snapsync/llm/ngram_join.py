@@ -35,6 +35,7 @@ from .textarrays import lower_ascii, mix, powers, span_hashes, text_slices, wind
 U64 = np.uint64
 BAND = 1.5  # sizes within one band share a grouping
 POINT = 64  # coordinates of a point
+SALTS = 16  # parts that the copies of one text are dealt to
 
 
 @dataclass(frozen=True)
@@ -250,10 +251,13 @@ def link_documents(docs: DataFrame, rule: Rule = Rule(), text_col: str = "text",
     rows.mapInArrow(sketch, "doc long, n_shingles long, set_a long, set_b long, keys array<long>").write.parquet(f"{root}/sets")
     sets = spark.read.parquet(f"{root}/sets")
 
-    # Equal sets need no search: they are linked to their smallest document.
+    # Equal sets need no search: they are linked to their smallest document.  The join is salted, as one
+    # set may belong to a large part of all documents.
     same = (sets.filter("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
-                .agg(F.min("doc").alias("least"), F.max("doc").alias("most")).filter("least < most").drop("most"))
-    copies = (sets.drop("keys").join(same, ["set_a", "set_b", "n_shingles"])
+                .agg(F.min("doc").alias("least"), F.max("doc").alias("most")).filter("least < most").drop("most")
+                .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    copies = (sets.drop("keys").withColumn("salt", F.pmod(F.xxhash64("doc"), F.lit(SALTS)).cast("int"))
+                  .join(same, ["set_a", "set_b", "n_shingles", "salt"])
                   .filter("doc <> least").select(F.col("doc").alias("a"), F.col("least").alias("b")).distinct())
     copies.write.parquet(f"{root}/copies")
     copies = spark.read.parquet(f"{root}/copies")
