@@ -59,7 +59,7 @@ def draw_shards(quotas: np.ndarray, shard_blocks: int, seed: int) -> np.ndarray:
             left -= draw
             want -= int(draw.sum())
         out.append(taken)
-    return np.array(out).reshape(-1, len(quotas))
+    return np.array(out, np.int64).reshape(len(out), len(quotas))
 
 
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
