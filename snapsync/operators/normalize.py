@@ -24,7 +24,7 @@ SINGLE_WINDOW_LIMIT = 2_000_000
 _CLASS = "_class"
 
 
-def split_explode(df: DataFrame, key: Sequence[str], column: str, max_tokens: int | None = 3,
+def split_explode(df: DataFrame, key: Sequence[str], column: str, max_tokens: int | None = None,
                   sentinel: str = NULL_MARKER) -> DataFrame:
     """One row per kept piece: ``key``, position (1-based, before empties are dropped), token."""
     exploded = (df.filter(F.col(column).isNotNull())

@@ -208,9 +208,11 @@ class SnapshotSync:
         if d["new"] + d["changed"] > 0:
             delta = self.spark.read.parquet(delta_path)
             merged = apply_delta(target, delta, spec) if stored_before else delta.select(*spec.columns, HASH_COLUMN)
+            # Lists first: a run that stops before the version is published finds the same changes again,
+            # and what the lists hold already is not added twice.
+            self._extend_lists(spec, delta)
             version = self.store.write(spec.name, merged, key=spec.key)
             stored_after = stored_before + d["new"]
-            self._extend_lists(spec, delta)
 
         return StepCounts(
             table_name=spec.name, snapshot_date=snapshot_date,
@@ -233,7 +235,7 @@ class SnapshotSync:
                     # Ids are dense from 1, so the largest stored id is the stored row count.
                     start = self.store.growing_row_count(ls.dimension)
                     rows = new_dimension_rows(dimension, tokens, ls, owner, start=start, n=n_fresh)
-                    self.store.append(ls.dimension, rows.coalesce(1))
+                    self.store.append(ls.dimension, rows)
                     dimension = self.read_dimension(ls)
             pairs = bridge_pairs(tokens, owner, ls, dimension)
             fresh_pairs = new_bridge_rows(self.read_bridge(ls), pairs)

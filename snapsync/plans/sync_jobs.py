@@ -210,6 +210,8 @@ def rejects_summary(spark: SparkSession, folder: str) -> DataFrame:
     read back from the rejects the syncs wrote."""
     sync, counts = run_build(spark, folder, "rejects_summary", later_dates=True)
     refused = [s for s in SNAPSHOT_TABLES if any(c.table_name == s.name and c.rejected for c in counts)]
+    if not refused:
+        return spark.createDataFrame([], "table_name string, snapshot_date date, column_name string, violation string, rows long")
     rows = reduce(DataFrame.unionByName, [
         sync.rejects(s, counts).select(F.lit(s.name).alias("table_name"), "snapshot_date", "column_name",
                                        "violation") for s in refused])

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from . import fs
 
 _VERSION = re.compile(r"^v(\d{6})$")
+_ATTEMPT = re.compile(r"^(?:_BASE-)?v(\d{6})$")
 
 
 class TableStore:
@@ -64,9 +65,10 @@ class TableStore:
         return reader.parquet(self.version_path(table, v))
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
-              sort_within: list[str] | None = None, key: tuple[str, ...] | None = None) -> int:
+              sort_within: list[str] | None = None, key: tuple[str, ...] | None = None,
+              version: int | None = None) -> int:
         """Write ``df`` as the next version and return its number (``key`` is used by subclasses)."""
-        v = max(self.current_version(table), self._last_attempt(table)) + 1
+        v = version or max(self.current_version(table), self._last_attempt(table)) + 1
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
         seen = Observation(f"rows_{uuid.uuid4().hex[:12]}")
@@ -97,11 +99,12 @@ class TableStore:
     def reset(self, table: str, schema: T.StructType) -> int:
         """Drop and recreate: a new, empty committed version with the declared schema.
 
-        The version is marked as a base, so growing tables read from it onward.
+        Growing tables read from it onward.  The mark that says so names the version and is written first;
+        it counts once that version is committed, so a stop leaves either the old rows or none.
         """
-        v = self.write(table, self.spark.createDataFrame([], schema).coalesce(1))
-        fs.write_text(self.spark, f"{self.version_path(table, v)}/_BASE", "")
-        return v
+        v = max(self.current_version(table), self._last_attempt(table)) + 1
+        fs.write_text(self.spark, f"{self.table_path(table)}/_BASE-v{v:06d}", "")
+        return self.write(table, self.spark.createDataFrame([], schema).coalesce(1), version=v)
 
     def append(self, table: str, df: DataFrame) -> int:
         """Add rows to a growing table as a new segment version; earlier segments stay."""
@@ -118,28 +121,15 @@ class TableStore:
         """Folder for an append-only side table (rejects, change sets) of one run step."""
         return f"{self.table_path(table)}/{part}"
 
-    def compact(self, table: str, schema: T.StructType, files: int | None = None) -> int:
-        """Rewrite a growing table's segments as one new base version; old segments stay on disk.
-
-        Readers switch to the new base once it is committed, so a failure leaves the
-        segments readable.  ``files`` sets the number of output files (planner's choice if None).
-        """
-        rows = self.read_growing(table, schema)
-        if files:
-            rows = rows.repartition(files)
-        v = self.write(table, rows)
-        fs.write_text(self.spark, f"{self.version_path(table, v)}/_BASE", "")
-        return v
-
     def _growing_versions(self, table: str) -> list[int]:
         committed = self.versions(table)
-        base = [v for v in committed if fs.exists(self.spark, f"{self.version_path(table, v)}/_BASE")]
+        base = [v for v in committed if fs.exists(self.spark, f"{self.table_path(table)}/_BASE-v{v:06d}")]
         start = base[-1] if base else (committed[0] if committed else 0)
         return [v for v in committed if v >= start]
 
     def _last_attempt(self, table: str) -> int:
-        """Highest version folder present, committed or not, so a failed write is never reused."""
-        nums = [int(m.group(1)) for m in (_VERSION.match(n) for n in fs.list_names(self.spark, self.table_path(table))) if m]
+        """Highest version begun, committed or not, so a failed write is never reused."""
+        nums = [int(m.group(1)) for m in (_ATTEMPT.match(n) for n in fs.list_names(self.spark, self.table_path(table))) if m]
         return max(nums) if nums else 0
 
 

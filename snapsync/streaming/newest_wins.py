@@ -86,6 +86,7 @@ class NewestWinsSync:
         if n:
             cols = [*spec.columns, HASH_COLUMN, *self.stamp]
             kept = stored.join(delta.select(*spec.key), list(spec.key), "left_anti").select(*cols)
-            self.store.write(spec.name, kept.unionByName(delta.select(*cols)))
+            # Lists first, so that a replay after a stop still finds these rows newer.
             self._lists_sync._extend_lists(spec, delta)
+            self.store.write(spec.name, kept.unionByName(delta.select(*cols)))
         return n

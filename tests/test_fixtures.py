@@ -19,8 +19,9 @@ from snapsync.operators.merge import apply_delta, change_detection, guarded_upse
 from snapsync.operators.normalize import assign_ids, split_explode
 from snapsync.plans.prepare import prepare_snapshot
 from snapsync.plans.sync import ConstraintError, SnapshotSync
-from snapsync.presets import GENRES, SNAPSHOT_TABLES, TITLE_BASICS, TITLE_RATINGS
+from snapsync.presets import DEFAULT_LISTS, GENRES, SNAPSHOT_TABLES, TITLE_BASICS, TITLE_RATINGS
 from snapsync.sources import landing as L
+from snapsync.sources.jdbc import upsert_statement
 from snapsync.sources.store import TableStore
 from snapsync.sources.tsv_export import read_hashed_tsv, write_hashed_tsv
 
@@ -276,18 +277,53 @@ def test_export_round_trip_and_refusal(spark):
         write_hashed_tsv(with_tab, TITLE_RATINGS, os.path.join(fresh_dir(spark), "bad"))
 
 
-def test_compacting_a_growing_table_keeps_its_rows(spark):
-    from pyspark.sql import types as T
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType())])
+def test_stopped_reset_keeps_the_old_rows(spark, monkeypatch):
     store = TableStore(spark, fresh_dir(spark))
-    store.reset("g", schema)
-    for i in range(4):
+    schema = "k string, v int"
+    for i in range(3):
         store.append("g", spark.createDataFrame([(f"k{i}", i)], schema))
-    before = sorted(store.read_growing("g", schema).collect())
-    v = store.compact("g", schema, files=1)
-    assert sorted(store.read_growing("g", schema).collect()) == before
-    assert store._growing_versions("g") == [v]
-    assert store.growing_row_count("g") == 4
+    rows = spark.createDataFrame([], schema).schema
+    with monkeypatch.context() as m:
+        m.setattr(store, "_save", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            store.reset("g", rows)
+    store.append("g", spark.createDataFrame([("k3", 3)], schema))
+    assert store.read_growing("g", rows).count() == 4
+    store.reset("g", rows)
+    assert store.read_growing("g", rows).count() == 0
+    assert store.growing_row_count("g") == 0
+
+
+def test_stopped_sync_can_be_repeated(spark, monkeypatch):
+    # Two made-up titles; the run stops when it publishes the table, and the next run must find all genres.
+    rows = [(f"tt{i}", "movie", "A", "A", "0", "2000", "\\N", "9", g, datetime.date(2026, 11, 1), i,
+             datetime.datetime(2026, 11, 1)) for i, g in ((1, "Drama,News"), (2, "Comedy"))]
+    snapshot = spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in TITLE_BASICS.columns)
+                                     + ", snapshot_date date, line_no long, landed_at timestamp")
+    sync = SnapshotSync(spark, TableStore(spark, fresh_dir(spark)), lists=DEFAULT_LISTS, strict=False)
+    sync.ensure([TITLE_BASICS])
+    publish = sync.store.write
+
+    def stop(table, *a, **k):
+        if table == TITLE_BASICS.name:
+            raise RuntimeError("stopped")
+        return publish(table, *a, **k)
+
+    with monkeypatch.context() as m:
+        m.setattr(sync.store, "write", stop)
+        with pytest.raises(RuntimeError):
+            sync.apply(TITLE_BASICS, snapshot, datetime.date(2026, 11, 1))
+    sync.apply(TITLE_BASICS, snapshot, datetime.date(2026, 11, 1))
+    genres = next(x for x in DEFAULT_LISTS if x.column == "genres")
+    assert sync.read_bridge(genres).count() == 3
+    assert sync.read_dimension(genres).count() == 3
+
+
+def test_mysql_upsert_leaves_out_equal_rows():
+    text = upsert_statement(TITLE_RATINGS, "t", "s", "mysql")
+    assert text.endswith("ON DUPLICATE KEY UPDATE `averageRating` = VALUES(`averageRating`), "
+                         "`numVotes` = VALUES(`numVotes`), `row_hash` = VALUES(`row_hash`)")
+    assert "LEFT JOIN `t` old ON old.`tconst` = s.`tconst`" in text
 
 
 def test_file_without_header_line_is_refused(spark):
