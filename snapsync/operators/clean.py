@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import NULL_MARKER, collapse_missing, is_missing, null_sentinel
+from ..functions.text import NULL_MARKER, collapse_missing, is_missing
 from ..spec import TableSpec
 
 NULL_KEY = "null_key"
@@ -21,11 +21,6 @@ def align_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     return df.select(*cols, *keep)
 
 
-def apply_null_sentinel(df: DataFrame, columns: Sequence[str], sentinel: str = NULL_MARKER) -> DataFrame:
-    """Turn cells that are exactly the null marker into nulls."""
-    return df.withColumns({c: null_sentinel(c, sentinel) for c in columns})
-
-
 def apply_collapse_missing(df: DataFrame, columns: Sequence[str], missing: str = "null",
                            sentinel: str = NULL_MARKER) -> DataFrame:
     """Store one missing value: null, empty and the marker become null (or '')."""
@@ -47,14 +42,6 @@ def _constraint_checks(spec: TableSpec, sentinel: str | None) -> list[tuple[str,
     return out
 
 
-def violation_flag(spec: TableSpec, sentinel: str | None = NULL_MARKER) -> Column:
-    """True when a row breaks any key or width constraint."""
-    flag = F.lit(False)
-    for _, _, cond in _constraint_checks(spec, sentinel):
-        flag = flag | cond
-    return flag
-
-
 def violation_list(spec: TableSpec, sentinel: str | None = NULL_MARKER) -> Column:
     """Array of (column_name, violation) structs for the row's broken constraints; empty if none."""
     items = F.array(*[
@@ -73,14 +60,3 @@ def constraint_violations(df: DataFrame, spec: TableSpec, id_columns: Sequence[s
     """
     return (df.select(*id_columns, F.explode(violation_list(spec, sentinel)).alias("v"))
               .select(*id_columns, "v.column_name", "v.violation"))
-
-
-def enforce(df: DataFrame, spec: TableSpec, sentinel: str | None = NULL_MARKER) -> DataFrame:
-    """Fail the query at run time on the first row that breaks a constraint (strict mode)."""
-    bad = violation_flag(spec, sentinel)
-    return df.filter(F.when(bad, F.raise_error(F.lit(f"{spec.name}: constraint violation"))).isNull())
-
-
-def skip_bad_lines(fields: Column, width: int) -> Column:
-    """Condition keeping split lines with at most ``width`` fields."""
-    return F.size(fields) <= F.lit(width)

@@ -55,23 +55,12 @@ def changed_columns(paired: DataFrame, spec: TableSpec) -> DataFrame:
                           F.filter(names, lambda x: x.isNotNull()).alias("changed_columns")))
 
 
-def scd2_step(history: DataFrame, delta: DataFrame, spec: TableSpec, snapshot_date,
-              date_col: str = "valid_from") -> DataFrame:
-    """History after one merge: open versions of keys in ``delta`` get ``valid_to``; the
-    delta's rows are appended as current versions.  Closed versions are never touched."""
-    keys = delta.select(*spec.key).withColumn("_hit", F.lit(True))
-    closing = history.join(keys, list(spec.key), "left")
-    closed = closing.withColumn(
-        "valid_to", F.when(F.col("_hit") & F.col("valid_to").isNull(), F.lit(snapshot_date).cast("date"))
-                     .otherwise(F.col("valid_to"))).drop("_hit")
-    opened = delta.select(*spec.key, F.lit(snapshot_date).cast("date").alias(date_col),
-                          F.lit(None).cast("date").alias("valid_to"), *spec.values, HASH_COLUMN)
-    cols = [*spec.key, date_col, "valid_to", *spec.values, HASH_COLUMN]
-    return closed.select(*cols).unionByName(opened.select(*cols))
-
-
-def history_from_changes(changes: DataFrame, spec: TableSpec, date_col: str = "snapshot_date") -> DataFrame:
-    """The same history computed at once from all change sets: valid_to is the key's next change."""
-    w = Window.partitionBy(*spec.key).orderBy(date_col)
-    return changes.select(*spec.key, F.col(date_col).alias("valid_from"),
-                          F.lead(date_col).over(w).alias("valid_to"), *spec.values, HASH_COLUMN)
+def opened_versions(changes: DataFrame, spec: TableSpec, snapshot_date) -> DataFrame:
+    """The versions that one merge starts: its new and changed rows, valid from its snapshot."""
+    return changes.select(*spec.key, F.lit(snapshot_date).cast("date").alias("valid_from"), *spec.values, HASH_COLUMN)
+
+
+def with_validity(versions: DataFrame, spec: TableSpec) -> DataFrame:
+    """Versions with ``valid_to``, the start of the key's next version (null for the current one)."""
+    w = Window.partitionBy(*spec.key).orderBy("valid_from")
+    return versions.withColumn("valid_to", F.lead("valid_from").over(w))

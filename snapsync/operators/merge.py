@@ -81,8 +81,3 @@ def apply_delta(target: DataFrame, delta: DataFrame, spec: TableSpec,
     cols = [*spec.columns, hash_col]
     kept = target.join(delta.select(*spec.key), list(spec.key), "left_anti")
     return kept.select(*cols).unionByName(delta.select(*cols))
-
-
-def insert_ignore(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows whose key is not stored yet (one per key); existing rows never change."""
-    return rows.dropDuplicates(list(key)).join(target.select(*key), list(key), "left_anti")

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from ..functions.text import NULL_MARKER, collated, list_pieces
 from ..spec import ListSpec
 
-# Above this many new names, ids are assigned per range partition instead of in one window.
-SINGLE_WINDOW_LIMIT = 2_000_000
+# New names that one task numbers.
+ROWS_PER_RANGE = 2_000_000
 
 _CLASS = "_class"
 
@@ -43,21 +43,16 @@ def token_classes(tokens: DataFrame, owner: str, collation: str | None) -> DataF
                        F.count_distinct(owner).alias("owners")))
 
 
-def assign_ids(df: DataFrame, order_col: str, id_col: str, start: int,
-               single_window_limit: int = SINGLE_WINDOW_LIMIT, n: int | None = None) -> DataFrame:
+def assign_ids(df: DataFrame, order_col: str, id_col: str, start: int, n: int | None = None,
+               rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Dense integer ids ``start + 1, start + 2, ...`` in binary order of a unique column.
 
-    Small inputs use one ordered window.  Large ones are range-partitioned and
-    checkpointed, so every partition's row count fixes its id offset and each
-    task numbers its own rows; no task sees more than one range.
+    Rows are range-partitioned and checkpointed, so every partition's row count
+    fixes its id offset and each task numbers its own rows; no task sees more
+    than one range.
     """
     n = df.count() if n is None else n
-    if n == 0:
-        return df.withColumn(id_col, F.lit(None).cast("int")).limit(0)
-    if n <= single_window_limit:
-        w = Window.orderBy(F.col(order_col))
-        return df.withColumn(id_col, (F.lit(start) + F.row_number().over(w)).cast("int"))
-    parts = math.ceil(n / single_window_limit)
+    parts = max(1, math.ceil(n / rows_per_range))
     ranged = (df.repartitionByRange(parts, F.col(order_col)).sortWithinPartitions(order_col)
                 .checkpoint(eager=True)
                 .withColumn("_pid", F.spark_partition_id())

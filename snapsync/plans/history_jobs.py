@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.hashing import hash_hex
-from ..operators.history import changed_columns, consecutive_pairs, pair_snapshots, scd2_step, snapshot_diff
+from ..operators.history import (changed_columns, consecutive_pairs, opened_versions, pair_snapshots, snapshot_diff,
+                                 with_validity)
 from ..operators.quality import row_key
 from ..presets import SNAPSHOT_TABLES, TITLE_BASICS, TITLE_RATINGS
 from ..session import new_run_root
@@ -100,8 +101,8 @@ HISTORY = "title_ratings_history"
 def ratings_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored version of each rating with the snapshots it was valid for.
 
-    After each merge the history table gets a new version: the change set is
-    appended as current versions and the open versions of its keys are closed.
+    Each merge appends the versions it starts; stored versions are never written again.  A version ends
+    where its key's next one starts, which is worked out on reading.
     """
     spec = TITLE_RATINGS
     source = read_table(spark, folder, spec.name)
@@ -109,17 +110,15 @@ def ratings_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     sync = SnapshotSync(spark, store, lists=())
     sync.reset([spec])
     schema = T.StructType([T.StructField(k, T.StringType(), False) for k in spec.key]
-                          + [T.StructField("valid_from", T.DateType(), False),
-                             T.StructField("valid_to", T.DateType(), True)]
+                          + [T.StructField("valid_from", T.DateType(), False)]
                           + [T.StructField(c, T.StringType(), True) for c in spec.values]
                           + [T.StructField(HASH_COLUMN, T.BinaryType(), False)])
     store.reset(HISTORY, schema)
     for d in snapshot_dates(source):
         step = sync.apply(spec, source.filter(F.col("snapshot_date") == F.lit(d)), d)
         if step.new + step.changed:
-            delta = spark.read.parquet(step.changes_path)
-            store.write(HISTORY, scd2_step(store.read(HISTORY, schema), delta, spec, d))
-    hist = store.read(HISTORY, schema)
+            store.append(HISTORY, opened_versions(spark.read.parquet(step.changes_path), spec, d))
+    hist = with_validity(store.read_growing(HISTORY, schema), spec)
     return hist.select(*spec.key, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
                        *spec.values, hash_hex(F.col(HASH_COLUMN)).alias(HASH_COLUMN))
 

@@ -176,11 +176,11 @@ def build_from_lines(spark: SparkSession, lines: DataFrame, store: TableStore, s
 
     Lines are classified once and written partitioned by table and snapshot,
     so each table's step reads only its own partition.  Refused lines and
-    files go to the quarantine folder; in strict mode a routed file without
+    files, those without a snapshot date included, go to the quarantine folder; in strict mode a routed file without
     its key column fails the run before any table is written.
     """
     specs = SNAPSHOT_TABLES
-    store.write(PARSED, L.classify_lines(lines, specs).drop(L.LANDED),
+    store.write(PARSED, L.classify_lines(lines, specs, dated=True).drop(L.LANDED),
                 partition_by=["table_name", "snapshot_date"])
     classified = spark.read.parquet(store.version_path(PARSED, store.current_version(PARSED)))
     if strict:
@@ -191,7 +191,7 @@ def build_from_lines(spark: SparkSession, lines: DataFrame, store: TableStore, s
     store.write(FILE_COUNTS, L.counts_of_classified(classified))
     parsed = classified.filter(F.col("status") == "accepted")
     sources = {s.name: L.fields_as_columns(parsed, s, keep=[L.FILE, L.LINE_NO, "snapshot_date"]) for s in specs}
-    dates = snapshot_dates(parsed.filter(F.col("snapshot_date").isNotNull()))
+    dates = snapshot_dates(parsed)
     sync = SnapshotSync(spark, store, lists=DEFAULT_LISTS, order=ORDER)
     sync.reset(specs)
     counts = sync.apply_tables(sources, specs, dates[:1] if first_only else dates)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import collated
+from ..functions.text import collated, list_pieces
 from ..operators.normalize import dimension_lookup, split_explode, token_classes
 from ..presets import (DIRECTORS, GENRES, GENRES_ALL_TOKENS, KNOWN_FOR, NAME_BASICS, PROFESSIONS,
                        TITLE_BASICS, TITLE_CREW, WRITERS)
@@ -179,8 +179,7 @@ def stale_genre_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def titles_by_genre(spark: SparkSession, folder: str, genre: str = "comedy") -> DataFrame:
     """Stored titles one of whose current tokens equals ``genre`` ignoring case and accents."""
     sync = synced(spark, folder, TITLE_BASICS, label="titles_by_genre")
-    stored = sync.read(TITLE_BASICS)
-    tokens = split_explode(stored, ["tconst"], "genres", GENRES.max_tokens)
-    hits = (tokens.filter(collated("token", GENRES.collation) == collated(F.lit(genre), GENRES.collation))
-                  .select("tconst").distinct())
-    return stored.join(hits, "tconst", "left_semi").select("tconst", "primaryTitle", "genres")
+    wanted = collated(F.lit(genre), GENRES.collation)
+    carries = F.exists(list_pieces("genres", GENRES.max_tokens),
+                       lambda piece: collated(F.trim(piece), GENRES.collation) == wanted)
+    return sync.read(TITLE_BASICS).filter(carries).select("tconst", "primaryTitle", "genres")

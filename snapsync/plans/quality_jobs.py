@@ -73,8 +73,8 @@ def snapshot_constraint_violations(spark: SparkSession, folder: str) -> DataFram
     """Every cell breaking a key or width constraint, per table, snapshot and line."""
     frames = []
     for s in SNAPSHOT_TABLES:
-        df = distinct_rows(read_table(spark, folder, s.name))
-        v = constraint_violations(df, s, [SNAPSHOT_DATE, LINE_NO])
+        # Copies are removed among the few violations, not among all rows.
+        v = constraint_violations(read_table(spark, folder, s.name), s, [SNAPSHOT_DATE, LINE_NO]).distinct()
         frames.append(v.select(F.lit(s.name).alias("table_name"), SNAPSHOT_DATE, LINE_NO, "column_name",
                                "violation"))
     return _union(frames)

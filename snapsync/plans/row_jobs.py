@@ -74,10 +74,6 @@ GENRE_TOKENS_SQL = S.tokens(S.prepared(TITLE_BASICS, _LATEST.format(t="title_bas
 ALL_GENRE_TOKENS_SQL = S.tokens(S.prepared(TITLE_BASICS, _LATEST.format(t="title_basics")), "tconst", "genres", None)
 
 
-def _missing_as_empty(c: str):
-    return F.when(F.col(c) == F.lit(NULL_MARKER), F.lit("")).otherwise(F.col(c))
-
-
 def episode_canonical_rows(spark: SparkSession, folder: str) -> DataFrame:
     """title_episode rows with their canonical text (null, '' and the marker as '')."""
     df = distinct_rows(read_table(spark, folder, TITLE_EPISODE.name))

@@ -210,7 +210,7 @@ class SnapshotSync:
             merged = apply_delta(target, delta, spec) if stored_before else delta.select(*spec.columns, HASH_COLUMN)
             # Lists first: a run that stops before the version is published finds the same changes again,
             # and what the lists hold already is not added twice.
-            self._extend_lists(spec, delta)
+            self.extend_lists(spec, delta)
             version = self.store.write(spec.name, merged, key=spec.key)
             stored_after = stored_before + d["new"]
 
@@ -221,7 +221,7 @@ class SnapshotSync:
             kept_absent=stored_before - d["changed"] - d["unchanged"], stored_rows=stored_after,
             version=version, changes_path=delta_path, rejects_path=rejects_path)
 
-    def _extend_lists(self, spec: TableSpec, changed_rows: DataFrame) -> None:
+    def extend_lists(self, spec: TableSpec, changed_rows: DataFrame) -> None:
         """Grow dimensions first, then bridges, from the rows this step inserted or replaced."""
         for ls in self._lists_of(spec):
             owner = ls.owner

@@ -139,9 +139,9 @@ def _stored_keys(sync: SnapshotSync) -> DataFrame:
     return reduce(DataFrame.unionByName, [stored_keys_frame(s, sync.read(s)) for s in SNAPSHOT_TABLES])
 
 
-def run_build(spark: SparkSession, folder: str, label: str, later_dates: bool):
+def run_build(spark: SparkSession, folder: str, label: str, later_dates: bool, layouts: bool = True):
     """First load of the first snapshot (tables reset, lookups laid out, genres built),
-    then, with ``later_dates``, every later snapshot in date order."""
+    then, with ``later_dates``, every later snapshot in date order.  Reports go without ``layouts``."""
     sources = _sources(spark, folder)
     dates = _all_dates(sources)
     store = TableStore(spark, new_run_root(spark, label))
@@ -151,7 +151,8 @@ def run_build(spark: SparkSession, folder: str, label: str, later_dates: bool):
     if later_dates:
         counts += sync.apply_tables(sources, SNAPSHOT_TABLES, dates[1:])
     store.write(LOAD_REPORT, sync.counts_frame(counts).coalesce(1))
-    write_lookup_layouts(store, sync.read(TITLE_BASICS), sync.read(NAME_BASICS))
+    if layouts:
+        write_lookup_layouts(store, sync.read(TITLE_BASICS), sync.read(NAME_BASICS))
     return sync, counts
 
 
@@ -169,7 +170,7 @@ def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per table and snapshot: rows read, rejected, accepted keys, new, changed, unchanged, kept."""
-    sync, counts = run_build(spark, folder, "sync_change_report", later_dates=True)
+    sync, counts = run_build(spark, folder, "sync_change_report", later_dates=True, layouts=False)
     return sync.counts_frame(counts).drop("stored_rows", "version")
 
 
@@ -208,7 +209,7 @@ def ratings_guarded_value(spark: SparkSession, folder: str) -> DataFrame:
 def rejects_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per table, snapshot, column and violation, the rows every sync refused (copies included),
     read back from the rejects the syncs wrote."""
-    sync, counts = run_build(spark, folder, "rejects_summary", later_dates=True)
+    sync, counts = run_build(spark, folder, "rejects_summary", later_dates=True, layouts=False)
     refused = [s for s in SNAPSHOT_TABLES if any(c.table_name == s.name and c.rejected for c in counts)]
     if not refused:
         return spark.createDataFrame([], "table_name string, snapshot_date date, column_name string, violation string, rows long")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -27,3 +27,10 @@ def new_run_root(spark: SparkSession, label: str) -> str:
     """A fresh folder for one job run under the shared folder."""
     ensure_checkpoint_dir(spark)
     return f"{shared_dir(spark)}/snapsync/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back: computed once, and its size is known to the planner."""
+    path = new_run_root(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,9 +10,9 @@ escapes (quotes and backslashes are data), a header naming the columns,
 fields bound by header name, and a trailing carriage return removed.  A line
 is skipped when blank or equal to the header, refused when it has more
 fields than the header, and otherwise accepted with missing trailing fields
-as null.  Each data line joins its file's header (one small row per file);
-the planner broadcasts the headers by size, and skewed files are split by
-adaptive skew-join handling.
+as null.  Each data line joins its file's header.  The headers (one row per
+file) are written first, so the planner knows their size and broadcasts them:
+lines stay in the task that read them.
 """
 
 from __future__ import annotations
@@ -22,11 +22,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import written
 from ..spec import TableSpec
 
 FILE, LINE_NO, LINE, LANDED = "file_path", "line_no", "line", "landed_at"
 
 UNKNOWN_DATASET, MISSING_KEY, TOO_MANY_FIELDS = "unknown_dataset", "missing_key", "too_many_fields"
+MISSING_DATE = "missing_snapshot_date"
 
 
 # -- reading files ----------------------------------------------------------------------------
@@ -132,19 +134,20 @@ def header_alignment(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
 
 # -- parsing ----------------------------------------------------------------------------------
 
-def classify_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+def classify_lines(lines: DataFrame, specs: Sequence[TableSpec], dated: bool = False) -> DataFrame:
     """Every line with its file's routing and a status.
 
-    status: header, refused_file (unknown dataset or missing key; reason set
-    on line 1 only), skipped (blank or repeated header), rejected (too many
+    status: header, refused_file (unknown dataset or missing key; with
+    ``dated``, also no snapshot date in the path; reason set on line 1 only), skipped (blank or repeated header), rejected (too many
     fields) or accepted; accepted lines carry ``fields`` bound to the
     declared columns in declared order.
     """
-    files = file_headers(lines, specs).select(FILE, "table_name", "snapshot_date", "header", "_header_line",
-                                              "_declared", "key_missing")
+    files = written(file_headers(lines, specs).select(
+        FILE, "table_name", "snapshot_date", "header", "_header_line", "_declared", "key_missing"), "file-headers")
     text = strip_cr(F.col(LINE))
     parts = F.split(text, "\t", -1)
-    refused = F.col("table_name").isNull() | F.col("key_missing")
+    undated = F.lit(dated) & F.col("snapshot_date").isNull()
+    refused = F.col("table_name").isNull() | F.col("key_missing") | undated
     status = (F.when(F.col(LINE_NO) == 1, F.lit("header"))
                .when(refused, F.lit("refused_file"))
                .when((text == F.lit("")) | (text == F.col("_header_line")), F.lit("skipped"))
@@ -156,6 +159,7 @@ def classify_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     fields = F.transform("_declared", lambda c: F.when(pos(c) > 0, F.get(parts, pos(c) - 1)))
     reason = (F.when(F.col("table_name").isNull() & (F.col(LINE_NO) == 1), F.lit(UNKNOWN_DATASET))
                .when(F.col("key_missing") & (F.col(LINE_NO) == 1), F.lit(MISSING_KEY))
+               .when(undated & (F.col(LINE_NO) == 1), F.lit(MISSING_DATE))
                .when(F.col("status") == "rejected", F.lit(TOO_MANY_FIELDS)))
     out = (lines.join(files, FILE, "left")
                 .withColumn("status", status)

@@ -121,6 +121,23 @@ class TableStore:
         """Folder for an append-only side table (rejects, change sets) of one run step."""
         return f"{self.table_path(table)}/{part}"
 
+    def append_once(self, table: str, part: str, df: DataFrame) -> None:
+        """Write ``df`` to a side folder unless that is done; a stopped attempt is neither counted nor read."""
+        if not self._attempts(table, part):
+            df.write.parquet(f"{self.append_path(table, part)}/attempt-{uuid.uuid4().hex[:12]}")
+
+    def read_parts(self, table: str, folder: str, schema: T.StructType | str) -> DataFrame:
+        """All rows that ``append_once`` wrote to the parts ``<folder>/<name>``."""
+        names = fs.list_names(self.spark, self.append_path(table, folder))
+        paths = [p for n in names for p in self._attempts(table, f"{folder}/{n}")]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _attempts(self, table: str, part: str) -> list[str]:
+        """Finished attempts to write a side folder: one at most."""
+        folder = self.append_path(table, part)
+        paths = [f"{folder}/{n}" for n in fs.list_names(self.spark, folder)]
+        return [p for p in paths if fs.exists(self.spark, f"{p}/_SUCCESS")]
+
     def _growing_versions(self, table: str) -> list[int]:
         committed = self.versions(table)
         base = [v for v in committed if fs.exists(self.spark, f"{self.table_path(table)}/_BASE-v{v:06d}")]

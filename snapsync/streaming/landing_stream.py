@@ -9,14 +9,13 @@ a late file of an older snapshot never replaces rows of a newer one.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..presets import DEFAULT_LISTS, SNAPSHOT_TABLES
+from ..session import written
 from ..sources import landing as L
 from ..sources.store import TableStore
 from .newest_wins import NewestWinsSync
@@ -32,20 +31,23 @@ def landing_sync(spark: SparkSession, store: TableStore, lists=DEFAULT_LISTS) ->
     return sync
 
 
-def apply_landed_batch(sync: NewestWinsSync, raw_batch) -> None:
+def apply_landed_batch(sync: NewestWinsSync, raw_batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of raw text rows (with file metadata) to the stored tables."""
-    lines = L.number_lines(raw_batch)
-    classified = L.classify_lines(lines, SNAPSHOT_TABLES)
-    (classified.filter(F.col("reason").isNotNull()).select(L.FILE, L.LINE_NO, "reason", L.LINE)
-               .write.mode("errorifexists")
-               .parquet(sync.store.append_path(QUARANTINE, f"step={uuid.uuid4().hex[:10]}")))
-    parsed = (classified.filter((F.col("status") == "accepted") & F.col("snapshot_date").isNotNull())
-                        .select(L.FILE, L.LINE_NO, "table_name", "fields", "snapshot_date")
-                        .checkpoint(eager=True))
+    # Written once: numbering reads the files twice, and gzipped ones are unpacked each time.
+    lines = written(L.number_lines(raw_batch), "landed-lines")
+    classified = written(L.classify_lines(lines, SNAPSHOT_TABLES, dated=True), "classified-lines")
+    sync.store.append_once(QUARANTINE, f"lines/batch={batch_id}", classified.filter(F.col("reason").isNotNull())
+                           .select(L.FILE, L.LINE_NO, "reason", L.LINE))
+    parsed = classified.filter(F.col("status") == "accepted")
     present = {r[0] for r in parsed.select("table_name").distinct().collect()}
     for spec in SNAPSHOT_TABLES:
         if spec.name in present:
-            sync.apply(spec, L.fields_as_columns(parsed, spec, keep=list(STAMP)))
+            sync.apply(spec, L.fields_as_columns(parsed, spec, keep=list(STAMP)), batch_id)
+
+
+def quarantined_lines(sync: NewestWinsSync) -> DataFrame:
+    """Lines and files refused so far, each with its reason."""
+    return sync.store.read_parts(QUARANTINE, "lines", "file_path string, line_no long, reason string, line string")
 
 
 def start_landing_stream(spark: SparkSession, sync: NewestWinsSync, folder: str, checkpoint: str,
@@ -56,7 +58,7 @@ def start_landing_stream(spark: SparkSession, sync: NewestWinsSync, folder: str,
     meta = L.with_file_metadata(raw)
 
     def merge(batch, batch_id):
-        apply_landed_batch(sync, batch)
+        apply_landed_batch(sync, batch, batch_id)
 
     writer = meta.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -2,12 +2,16 @@
 
 The batch sync applies whole snapshots in date order.  A stream cannot wait
 for a snapshot to be complete: rows of an older snapshot may land after
-rows of a newer one, and re-delivered files arrive twice.  Here every stored
-row carries a *stamp*: its snapshot date and its place in file order.  An
-incoming row replaces the stored one only when its stamp is greater, so once
-every row has arrived each key holds the row with the largest (snapshot,
-line) among its accepted rows -- the same row the batch sync ends with --
-whatever the arrival order.  Applying a batch twice changes nothing.
+rows of a newer one, and re-delivered files arrive twice.  Here every row
+carries a *stamp*: its snapshot date and its place in file order.  A batch
+only appends its valid rows as a segment of the table; reading the table
+takes the row with the largest stamp of each key.  That is the row the batch
+sync ends with, whatever the arrival order, and rows applied twice change
+nothing.
+
+Dimensions and bridges only grow, so they must not see a row that a later
+line of the same snapshot replaces.  ``complete`` extends them from the final
+rows of each snapshot, in date order, once its files have all arrived.
 """
 
 from __future__ import annotations
@@ -22,17 +26,15 @@ from pyspark.sql import types as T
 from ..functions.hashing import row_hash
 from ..operators.merge import last_row_wins
 from ..plans.prepare import VIOLATIONS, clean_snapshot, flag_violations
-from ..plans.sync import SnapshotSync
+from ..plans.sync import SnapshotSync, snapshot_dates
 from ..sources.store import TableStore
 from ..spec import HASH_COLUMN, ListSpec, TableSpec
 
-
-def stamped_schema(spec: TableSpec, stamp: Sequence[T.StructField]) -> T.StructType:
-    return T.StructType(spec.stored_schema().fields + list(stamp))
+REJECTS = "_rejects"
 
 
 class NewestWinsSync:
-    """Applies batches of snapshot rows (any dates, any order) to stamped stored tables."""
+    """Applies batches of snapshot rows (any dates, any order); ``stamp`` starts with the snapshot date."""
 
     def __init__(self, spark: SparkSession, store: TableStore, stamp: Sequence[str],
                  stamp_types: Sequence[T.DataType], lists: Sequence[ListSpec] = ()):
@@ -40,53 +42,55 @@ class NewestWinsSync:
         self.store = store
         self.stamp = tuple(stamp)
         self.stamp_fields = [T.StructField(c, t, True) for c, t in zip(stamp, stamp_types)]
-        self.lists = tuple(lists)
         # List normalization is shared with the batch sync: it reads and grows the same tables.
-        self._lists_sync = SnapshotSync(spark, store, lists=lists)
+        self.lists = SnapshotSync(spark, store, lists=lists)
 
     def schema(self, spec: TableSpec) -> T.StructType:
-        return stamped_schema(spec, self.stamp_fields)
+        return T.StructType(spec.stored_schema().fields + self.stamp_fields)
 
     def ensure(self, specs: Sequence[TableSpec]) -> None:
         for spec in specs:
             if not self.store.exists(spec.name):
                 self.store.reset(spec.name, self.schema(spec))
-        self._lists_sync.ensure([s for s in specs if any(ls.table == s.name for ls in self.lists)])
+        self.lists.ensure(specs)
+
+    def segments(self, spec: TableSpec) -> DataFrame:
+        """Every row kept so far, with its stamp."""
+        return self.store.read_growing(spec.name, self.schema(spec))
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.store.read(spec.name, self.schema(spec))
+        """The table as it stands: the newest row of each key."""
+        columns = [*spec.columns, HASH_COLUMN]
+        return last_row_wins(self.segments(spec), spec.key, self.stamp, columns).select(*columns, *self.stamp)
+
+    def rejects(self, spec: TableSpec) -> DataFrame:
+        """Rows that broke a key or width constraint, with their stamp."""
+        return self.store.read_parts(spec.name, REJECTS, T.StructType(spec.source_schema().fields + self.stamp_fields))
 
-    def apply(self, spec: TableSpec, rows: DataFrame) -> int:
-        """Merge rows of ``spec`` (declared columns plus the stamp columns); returns rows replaced."""
-        step = uuid.uuid4().hex[:10]
+    def apply(self, spec: TableSpec, rows: DataFrame, batch_id: int) -> int:
+        """Append the valid rows of one batch (declared columns plus the stamp); returns how many it kept."""
+        seen = Observation(f"stream_{spec.name}_{uuid.uuid4().hex[:10]}")
         flagged = flag_violations(clean_snapshot(rows, spec, self.stamp), spec)
-        seen = Observation(f"stream_{spec.name}_{step}")
         counted = flagged.observe(seen, F.count(F.when(F.size(VIOLATIONS) > 0, 1)).alias("rejected"))
         valid = counted.filter(F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
-        newest = last_row_wins(valid, spec.key, self.stamp, spec.columns)
-        incoming = newest.withColumn(HASH_COLUMN, row_hash(spec.columns))
-        stored = self.read(spec)
-
-        def stamp(prefix: str):
-            return F.struct(*[F.col(f"{prefix}{c}") for c in self.stamp])
-
-        old = stored.select(*spec.key, *[F.col(c).alias(f"_old_{c}") for c in self.stamp],
-                            F.lit(True).alias("_stored"))
-        newer = (incoming.join(old, list(spec.key), "left")
-                         .filter(F.col("_stored").isNull() | (stamp("") > stamp("_old_")))
-                         .select(*spec.columns, HASH_COLUMN, *self.stamp))
-        seen_delta = Observation(f"stream_delta_{spec.name}_{step}")
-        delta_path = self.store.append_path(spec.name, f"_changes/step={step}")
-        newer.observe(seen_delta, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(delta_path)
-        if seen.get["rejected"] > 0:
-            (flagged.filter(F.size(VIOLATIONS) > 0).drop(VIOLATIONS)
-                    .write.mode("errorifexists").parquet(self.store.append_path(spec.name, f"_rejects/step={step}")))
-        n = seen_delta.get["n"]
-        delta = self.spark.read.parquet(delta_path)
-        if n:
-            cols = [*spec.columns, HASH_COLUMN, *self.stamp]
-            kept = stored.join(delta.select(*spec.key), list(spec.key), "left_anti").select(*cols)
-            # Lists first, so that a replay after a stop still finds these rows newer.
-            self._lists_sync._extend_lists(spec, delta)
-            self.store.write(spec.name, kept.unionByName(delta.select(*cols)))
-        return n
+        # One row per key and snapshot: lists need the final rows of every snapshot.
+        date, *place = self.stamp
+        latest = last_row_wins(valid, (date, *spec.key), place, (date, *spec.columns))
+        kept = latest.withColumn(HASH_COLUMN, row_hash(spec.columns)).select(*self.schema(spec).fieldNames())
+        version = self.store.append(spec.name, kept)
+        if seen.get["rejected"]:
+            self.store.append_once(spec.name, f"{REJECTS}/batch={batch_id}",
+                                   flagged.filter(F.size(VIOLATIONS) > 0).drop(VIOLATIONS))
+        return self.store.row_count(spec.name, version)
+
+    def complete(self, spec: TableSpec, dates: Sequence | None = None) -> None:
+        """Extend the dimensions and bridges of ``spec`` from snapshots whose files have all arrived.
+
+        ``dates`` names them (all by default).  What is stored already is not added again.
+        """
+        if not any(ls.table == spec.name for ls in self.lists.lists):
+            return
+        rows = self.segments(spec)
+        for day in snapshot_dates(rows, self.stamp[0]) if dates is None else sorted(dates):
+            final = last_row_wins(rows.filter(F.col(self.stamp[0]) == F.lit(day)), spec.key, self.stamp, spec.columns)
+            self.lists.extend_lists(spec, final)

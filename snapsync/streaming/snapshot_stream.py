@@ -1,10 +1,10 @@
 """Streaming sync of snapshot rows that land as files (Parquet batches of one table).
 
 Each table's landing folder is read with Structured Streaming's file source,
-a bounded number of files per micro-batch; ``foreachBatch`` merges the batch
-into the stamped stored table (``NewestWinsSync``).  Progress is kept in the
+a bounded number of files per micro-batch; ``foreachBatch`` appends the batch
+to the stamped stored table (``NewestWinsSync``).  Progress is kept in the
 checkpoint folder, so a restarted query picks up only files it has not
-committed, and a replayed batch is harmless because the merge is idempotent.
+committed, and a replayed batch is harmless because rows stored twice count once.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..presets import DEFAULT_LISTS
+from ..sources.catalog import landed_schema
 from ..sources.store import TableStore
 from ..spec import TableSpec
 from .newest_wins import NewestWinsSync
@@ -24,12 +25,6 @@ STAMP = ("snapshot_date", "line_no")
 STAMP_TYPES = (T.DateType(), T.LongType())
 
 
-def source_schema(spec: TableSpec) -> T.StructType:
-    return T.StructType(spec.source_schema().fields + [
-        T.StructField("snapshot_date", T.DateType()), T.StructField("line_no", T.LongType()),
-        T.StructField("landed_at", T.TimestampType())])
-
-
 def snapshot_sync(spark: SparkSession, store: TableStore, lists=DEFAULT_LISTS) -> NewestWinsSync:
     return NewestWinsSync(spark, store, STAMP, STAMP_TYPES, lists)
 
@@ -38,11 +33,11 @@ def start_table_stream(spark: SparkSession, sync: NewestWinsSync, spec: TableSpe
                        checkpoint: str, max_files: int = 16, available_now: bool = True) -> StreamingQuery:
     """Start the stream of one table's landing folder into the store."""
     sync.ensure([spec])
-    stream = (spark.readStream.schema(source_schema(spec)).option("maxFilesPerTrigger", max_files)
+    stream = (spark.readStream.schema(landed_schema(spec)).option("maxFilesPerTrigger", max_files)
                    .option("recursiveFileLookup", "true").parquet(folder))
 
     def merge(batch, batch_id):
-        sync.apply(spec, batch)
+        sync.apply(spec, batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

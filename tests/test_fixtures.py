@@ -15,8 +15,10 @@ import xxhash
 from pyspark.sql import functions as F
 
 from snapsync.functions.hashing import hash_hex, row_hash, row_hash_hex
+from snapsync.operators.history import opened_versions, with_validity
 from snapsync.operators.merge import apply_delta, change_detection, guarded_upsert
 from snapsync.operators.normalize import assign_ids, split_explode
+from snapsync.plans.landing_jobs import MissingKeyError, build_from_lines
 from snapsync.plans.prepare import prepare_snapshot
 from snapsync.plans.sync import ConstraintError, SnapshotSync
 from snapsync.presets import DEFAULT_LISTS, GENRES, SNAPSHOT_TABLES, TITLE_BASICS, TITLE_RATINGS
@@ -24,6 +26,7 @@ from snapsync.sources import landing as L
 from snapsync.sources.jdbc import upsert_statement
 from snapsync.sources.store import TableStore
 from snapsync.sources.tsv_export import read_hashed_tsv, write_hashed_tsv
+from snapsync.streaming.snapshot_stream import snapshot_sync
 
 D1, D2 = datetime.date(2026, 11, 1), datetime.date(2026, 11, 8)
 
@@ -223,9 +226,9 @@ def test_stable_ids_and_growing_bridge(spark):
     assert pairs == {("tt1", 2), ("tt2", 1), ("tt1", 3), ("tt3", 2)}
 
 
-def test_ranged_id_assignment_matches_window(spark):
+def test_ids_are_dense_across_ranges(spark):
     names = spark.createDataFrame([(f"n{i:03d}",) for i in range(50)], "name string")
-    ids = {r.name: r.id for r in assign_ids(names, "name", "id", 10, single_window_limit=7).collect()}
+    ids = {r.name: r.id for r in assign_ids(names, "name", "id", 10, rows_per_range=7).collect()}
     assert ids == {f"n{i:03d}": 11 + i for i in range(50)}
 
 
@@ -333,3 +336,61 @@ def test_file_without_header_line_is_refused(spark):
     assert L.parse_lines(lines, SNAPSHOT_TABLES).count() == 0
     counts = L.load_counts(lines, SNAPSHOT_TABLES).first()
     assert (counts.data_lines, counts.rejected, counts.accepted) == (1, 1, 0)
+
+
+def test_file_without_snapshot_date_is_quarantined(spark):
+    # Made-up files: one lacks the date in its path, and its rows must be counted as refused.
+    root = fresh_dir(spark)
+    rows = ["tconst\taverageRating\tnumVotes", "tt1\t5.0\t3", "tt2\t6.0\t4"]
+    _land(root, "landing/snapshot=2026-11-01/b/title.ratings.tsv", rows)
+    _land(root, "landing/undated/title.ratings.tsv", rows)
+    store = TableStore(spark, fresh_dir(spark))
+    sync, counts = build_from_lines(spark, L.read_landed_files(spark, root), store)
+    assert [r.reason for r in store.read("quarantine").collect()] == ["missing_snapshot_date"]
+    files = store.read("_file_counts").collect()
+    assert sorted((r.rejected, r.accepted) for r in files) == [(0, 2), (2, 0)]
+    assert sum(r.accepted for r in files) == sum(c.rows_read for c in counts) == 2
+
+
+def test_strict_landing_refuses_a_file_without_its_key(spark):
+    root = fresh_dir(spark)
+    _land(root, "landing/snapshot=2026-11-01/b/title.ratings.tsv", ["averageRating\tnumVotes", "5.0\t3"])
+    store = TableStore(spark, fresh_dir(spark))
+    with pytest.raises(MissingKeyError):
+        build_from_lines(spark, L.read_landed_files(spark, root), store, strict=True)
+    assert not store.exists(TITLE_RATINGS.name)
+
+
+def test_streamed_lists_equal_the_batch_run(spark):
+    # Made-up titles in which a later line replaces an earlier one, delivered late, out of order and twice.
+    first = _titles(spark, [("tt1", "Drama"), ("tt2", "News")], D1)
+    fixed = _titles(spark, [("tt2", "Comedy")], D1).withColumn("line_no", F.lit(1 << 50))
+    second = _titles(spark, [("tt1", "Action"), ("tt3", "drama")], D2)
+    batch = SnapshotSync(spark, TableStore(spark, fresh_dir(spark)), lists=[GENRES])
+    batch.reset([TITLE_BASICS])
+    batch.apply_all(TITLE_BASICS, first.unionByName(fixed).unionByName(second))
+    stream = snapshot_sync(spark, TableStore(spark, fresh_dir(spark)), lists=[GENRES])
+    stream.ensure([TITLE_BASICS])
+    bad = _titles(spark, [(None, "Drama")], D2)
+    for number, rows in enumerate((second, first, bad, fixed, first)):
+        stream.apply(TITLE_BASICS, rows, number)
+    stream.apply(TITLE_BASICS, bad, 2)
+    stream.complete(TITLE_BASICS)
+
+    def content(df):
+        return sorted(map(tuple, df.collect()))
+
+    columns = [*TITLE_BASICS.columns, "row_hash"]
+    assert content(stream.read(TITLE_BASICS).select(*columns).fillna("")) == content(batch.read(TITLE_BASICS).select(*columns).fillna(""))
+    assert content(stream.lists.read_dimension(GENRES)) == content(batch.read_dimension(GENRES))
+    assert content(stream.lists.read_bridge(GENRES)) == content(batch.read_bridge(GENRES))
+    assert stream.rejects(TITLE_BASICS).count() == 1
+
+
+def test_closed_versions_stay_as_written(spark):
+    # Made-up changes of one rating.
+    schema = "tconst string, averageRating string, numVotes string, row_hash string"
+    versions = [opened_versions(spark.createDataFrame([("tt1", r, "1", r)], schema), TITLE_RATINGS, d)
+                for r, d in (("5.0", D1), ("6.0", D2))]
+    got = with_validity(versions[0].unionByName(versions[1]), TITLE_RATINGS).orderBy("valid_from").collect()
+    assert [(r.valid_from, r.valid_to, r.averageRating) for r in got] == [(D1, D2, "5.0"), (D2, None, "6.0")]

@@ -110,3 +110,10 @@ def test_hot_key_collapses_before_the_shuffle(spark):
     assert text.index("partial_max") > text.index("Exchange hashpartitioning")
     got = {r.k: (r.v, r.line_no) for r in latest.collect()}
     assert got["hot"] == ("2997", 2997) and len(got) == 2001
+
+
+def test_landed_lines_stay_where_they_were_read(spark, data_dir):
+    text = plan(landing_jobs.tsv_parse(spark, os.path.join(data_dir, "sf0.001")))
+    assert "BroadcastHashJoin" in text
+    assert "Exchange hashpartitioning" not in text
+    assert text.count("line#") and text.count("landing_lines.parquet") == 1
