@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.hashing import row_hash
 from ..operators.clean import constraint_violations
+from ..operators.merge import change_class, last_row_wins
+from ..operators.quality import row_key
 from ..presets import DEFAULT_LISTS, NAME_BASICS, SNAPSHOT_TABLES, TITLE_BASICS, TITLE_PRINCIPALS
 from ..session import new_run_root
 from ..sources import landing as L
 from ..sources.catalog import read_table
 from ..sources.layout import write_lookup_layouts
 from ..sources.store import TableStore
+from ..spec import TableSpec
 from . import sqltext as S
+from .prepare import VIOLATIONS, clean_snapshot, flag_violations
 from .sync import LOAD_REPORT, SnapshotSync, snapshot_dates, stored_keys_frame
 
 LANDING_TABLE = "landing_lines"
@@ -243,3 +248,64 @@ LANDED_FIRST_LOAD_CANONICAL_SQL = _landed_keys_sql("file_path LIKE '%snapshot=20
 
 # Check SQL: stored keys after every landed snapshot, canonical text in place of row_hash.
 LANDED_ALL_SNAPSHOTS_CANONICAL_SQL = _landed_keys_sql("TRUE")
+
+
+# -- what became of every line ----------------------------------------------------------------
+
+def line_outcomes(classified: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per accepted line of one table: file_path, line_no, row_key and outcome.
+
+    The last valid line of each snapshot and key is compared with that key's last one in an earlier
+    snapshot, which is what the table holds by then.  Those lines are found by an aggregation and joined
+    back by file and line, so a key on many lines does not gather them in one task.
+    """
+    rows = L.fields_as_columns(classified, spec, keep=[*ORDER, "snapshot_date"])
+    flagged = (flag_violations(clean_snapshot(rows, spec, ORDER, keep=["snapshot_date"]), spec)
+               .withColumn("_valid", F.size(VIOLATIONS) == 0))
+    last = (last_row_wins(flagged.filter("_valid"), ("snapshot_date", *spec.key), ORDER, ("snapshot_date", *spec.columns))
+            .withColumn("_hash", row_hash(spec.columns)))
+    stored = F.lag("_hash").over(Window.partitionBy(*spec.key).orderBy("snapshot_date"))
+    applied = last.select(*ORDER, change_class(F.col("_hash"), stored).alias("_class"))
+    outcome = F.when(~F.col("_valid"), F.lit("rejected")).otherwise(F.coalesce("_class", F.lit("superseded")))
+    return (flagged.select(*ORDER, "_valid", F.when(F.col("_valid"), row_key(spec)).alias("row_key"))
+                   .join(applied, list(ORDER), "left")
+                   .select(*ORDER, F.lit(spec.name).alias("table_name"), "row_key", outcome.alias("outcome")))
+
+
+def landing_line_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed data line with what the load did with it: refused, skipped, rejected, superseded, new,
+    changed or unchanged."""
+    store = TableStore(spark, new_run_root(spark, "landing_line_audit"))
+    store.write(PARSED, L.classify_lines(landed_lines(spark, folder), SNAPSHOT_TABLES, dated=True).drop(L.LANDED, L.LINE),
+                partition_by=["table_name", "status"])
+    classified = store.read(PARSED)
+    accepted = classified.filter(F.col("status") == "accepted")
+    unread = (classified.filter(F.col("status").isin("refused_file", "rejected", "skipped") & (F.col(L.LINE_NO) > 1))
+                        .select(*ORDER, "table_name", F.lit(None).cast("string").alias("row_key"),
+                                F.when(F.col("status") == "skipped", F.lit("skipped")).otherwise(F.lit("refused")).alias("outcome")))
+    return reduce(DataFrame.unionByName, [unread, *(line_outcomes(accepted, s) for s in SNAPSHOT_TABLES)]).select(
+        *ORDER, "table_name", "row_key", "outcome")
+
+
+def _outcomes_sql(spec: TableSpec) -> str:
+    keys = ", ".join(S.q(k) for k in spec.key)
+    cols = ", ".join(f"{S.collapse(c)} AS {S.q(c)}" for c in spec.columns)
+    return (
+        f"SELECT file_path, line_no, '{spec.name}' AS table_name, CASE WHEN ok THEN concat_ws(chr(31), {keys}) END AS row_key, "
+        "CASE WHEN NOT ok THEN 'rejected' WHEN later > 0 THEN 'superseded' WHEN old IS NULL THEN 'new' "
+        "WHEN old <> canonical THEN 'changed' ELSE 'unchanged' END AS outcome FROM (SELECT *, max(CASE WHEN ok AND later = 0 "
+        f"THEN (snapshot_date, canonical) END) OVER (PARTITION BY ok, {keys} ORDER BY snapshot_date "
+        "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)[2] AS old FROM (SELECT *, count(*) OVER "
+        f"(PARTITION BY snapshot_date, ok, {keys} ORDER BY file_path, line_no ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) "
+        f"AS later FROM (SELECT *, {S.valid(spec)} AS ok, {S.canonical(spec.columns)} AS canonical FROM ("
+        f"SELECT snapshot_date, file_path, line_no, {cols} FROM ({_landed_rows(spec)}) r WHERE snapshot_date IS NOT NULL) c) v) w) x")
+
+
+# Check SQL: what the load did with every landed data line.
+LANDING_LINE_AUDIT_SQL = (
+    "WITH done AS (" + " UNION ALL ".join(_outcomes_sql(s) for s in SNAPSHOT_TABLES) + "), routed AS ("
+    + DATASET_ROUTING_SQL + "), refused AS (" + BAD_LINE_REJECTS_SQL + ") "
+    "SELECT l.file_path, l.line_no, r.table_name, d.row_key, coalesce(d.outcome, CASE WHEN r.snapshot_date IS NULL "
+    "OR EXISTS (SELECT 1 FROM refused b WHERE b.file_path = l.file_path AND b.line_no IN (1, l.line_no)) "
+    "THEN 'refused' ELSE 'skipped' END) AS outcome FROM landing_lines l JOIN routed r ON r.file_path = l.file_path "
+    "LEFT JOIN done d ON d.file_path = l.file_path AND d.line_no = l.line_no WHERE l.line_no > 1")

@@ -23,9 +23,10 @@ row.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -93,15 +94,19 @@ class SnapshotSync:
 
     ``strict`` fails a snapshot (before its table is written) when any row
     breaks a constraint; otherwise such rows go to ``<table>/_rejects``.
+    ``before_pairs`` is called with the list, its dimension and the snapshot date each time a dimension
+    has grown as far as a snapshot needs, before any bridge row uses its new ids.
     """
 
     def __init__(self, spark: SparkSession, store: TableStore, lists: Sequence[ListSpec] = DEFAULT_LISTS,
-                 strict: bool = False, order: Sequence[str] = ("line_no",)):
+                 strict: bool = False, order: Sequence[str] = ("line_no",),
+                 before_pairs: Callable[[ListSpec, DataFrame, Any], None] | None = None):
         self.spark = spark
         self.store = store
         self.lists = tuple(lists)
         self.strict = strict
         self.order = tuple(order)
+        self.before_pairs = before_pairs
 
     # -- tables ---------------------------------------------------------------------------
 
@@ -210,7 +215,7 @@ class SnapshotSync:
             merged = apply_delta(target, delta, spec) if stored_before else delta.select(*spec.columns, HASH_COLUMN)
             # Lists first: a run that stops before the version is published finds the same changes again,
             # and what the lists hold already is not added twice.
-            self.extend_lists(spec, delta)
+            self.extend_lists(spec, delta, snapshot_date)
             version = self.store.write(spec.name, merged, key=spec.key)
             stored_after = stored_before + d["new"]
 
@@ -221,7 +226,11 @@ class SnapshotSync:
             kept_absent=stored_before - d["changed"] - d["unchanged"], stored_rows=stored_after,
             version=version, changes_path=delta_path, rejects_path=rejects_path)
 
-    def extend_lists(self, spec: TableSpec, changed_rows: DataFrame) -> None:
+    def repair_lists(self, spec: TableSpec) -> None:
+        """Extend dimensions and bridges from every stored row, changed or not; a second repair adds nothing."""
+        self.extend_lists(spec, self.read(spec))
+
+    def extend_lists(self, spec: TableSpec, changed_rows: DataFrame, snapshot_date=None) -> None:
         """Grow dimensions first, then bridges, from the rows this step inserted or replaced."""
         for ls in self._lists_of(spec):
             owner = ls.owner
@@ -237,6 +246,8 @@ class SnapshotSync:
                     rows = new_dimension_rows(dimension, tokens, ls, owner, start=start, n=n_fresh)
                     self.store.append(ls.dimension, rows)
                     dimension = self.read_dimension(ls)
+                if self.before_pairs:
+                    self.before_pairs(ls, dimension, snapshot_date)
             pairs = bridge_pairs(tokens, owner, ls, dimension)
             fresh_pairs = new_bridge_rows(self.read_bridge(ls), pairs)
             self._append_nonempty(ls.bridge, fresh_pairs)

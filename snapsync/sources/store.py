@@ -110,9 +110,9 @@ class TableStore:
         """Add rows to a growing table as a new segment version; earlier segments stay."""
         return self.write(table, df)
 
-    def read_growing(self, table: str, schema: T.StructType) -> DataFrame:
-        """All committed segments since the last reset of a growing table."""
-        paths = [self.version_path(table, v) for v in self._growing_versions(table)]
+    def read_growing(self, table: str, schema: T.StructType, after: int = 0) -> DataFrame:
+        """All committed segments since the last reset of a growing table, or those after version ``after``."""
+        paths = [self.version_path(table, v) for v in self._growing_versions(table) if v > after]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("title_basics", "name_basics", "title_crew", "title_episode", "title_principals", "title_ratings",
-          "landing_lines")
+          "landing_lines", "title_additions", "name_additions")
 
 
 def _norm(v):

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from snapsync.plans import catalog_jobs as C
 from snapsync.plans import history_jobs as H
 from snapsync.plans import landing_jobs as J
 from snapsync.plans import quality_jobs as Q
@@ -61,6 +62,7 @@ LANDING_CASES = [
     (J.landing_load_counts, J.LANDING_LOAD_COUNTS_SQL),
     (J.principals_row_slice, J.PRINCIPALS_ROW_SLICE_SQL),
     (J.landing_constraint_violations, J.LANDING_CONSTRAINT_VIOLATIONS_SQL),
+    (J.landing_line_audit, J.LANDING_LINE_AUDIT_SQL),
 ]
 
 
@@ -77,6 +79,9 @@ SYNC_CASES = [
     (SJ.rejects_summary, SJ.REJECTS_SUMMARY_SQL),
     (LJ.genre_title_counts, LJ.GENRE_TITLE_COUNTS_SQL),
     (LK.titles_by_start_year, LK.TITLES_BY_START_YEAR_SQL),
+    (C.season_guide, C.SEASON_GUIDE_SQL),
+    (C.dangling_references, C.DANGLING_REFERENCES_SQL),
+    (C.collaboration_distance, C.COLLABORATION_DISTANCE_SQL),
 ]
 
 

@@ -11,6 +11,8 @@ import os
 
 import pytest
 
+from snapsync.plans import catalog_jobs as C
+from snapsync.plans import growth_jobs as G
 from snapsync.plans import list_jobs as LJ
 from snapsync.plans import lookup_jobs as LK
 
@@ -31,6 +33,10 @@ CASES = [
     (LJ.stale_genre_pairs, LJ.FOLDED_STALE_GENRE_PAIRS_SQL),
     (LJ.titles_by_genre, LJ.FOLDED_TITLES_BY_GENRE_SQL),
     (LK.name_lookup, LK.FOLDED_NAME_LOOKUP_SQL),
+    (C.title_catalog, C.FOLDED_TITLE_CATALOG_SQL),
+    (C.weekly_risers, C.FOLDED_WEEKLY_RISERS_SQL),
+    (G.genre_repair, G.FOLDED_GENRE_REPAIR_SQL),
+    (G.dimension_growth, G.FOLDED_DIMENSION_GROWTH_SQL),
 ]
 
 
