@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import written
 from .rows import rows_where
 from .textarrays import Texts, Words, is_space, mix, runs, span_hashes, sum_by_text, text_slices, window_hashes, words
 
@@ -155,8 +156,9 @@ def learn_references(docs: DataFrame, common_words: int = 100, text_col: str = "
 
     rows = docs.filter(F.col(lang_col).isNotNull()).select(F.col(lang_col).cast("string").alias("lang"),
                                                            F.col(text_col).alias("text"))
-    counts = (rows.mapInArrow(count, "lang string, is_word boolean, item long, n long")
-                  .groupBy("lang", "is_word", "item").agg(F.sum("n").alias("n")))
+    # Written, as the ranking and the totals both read it: the texts are counted once.
+    counts = written(rows.mapInArrow(count, "lang string, is_word boolean, item long, n long")
+                         .groupBy("lang", "is_word", "item").agg(F.sum("n").alias("n")), "reference-counts")
     # The rank within one hash bucket first: no task sorts all words of a language.
     part = Window.partitionBy("lang", "is_word", F.pmod("item", F.lit(64))).orderBy(F.desc("n"), "item")
     whole = Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "item")
