@@ -1,12 +1,16 @@
 """Rule-based quality filter: counts per text and divergence from language references.
 
 Every text gets plain counts (words, symbols, repeated lines, repeated passages).  Its histogram of
-character classes and its histogram of common words are then compared with those of each language of
-the corpus by Jensen-Shannon distance; a text far from every language is rejected.  Histograms of
+character classes and its histogram of common words are then compared with those of its language in
+the corpus by Jensen-Shannon distance; a text far from its language is rejected.  Histograms of
 few characters or words say little, so each comparison needs a minimum length.
 
-The references are counted over all documents: per language, character classes and the most frequent
-words.  They are a few hundred numbers per language, whatever the size of the corpus.
+The references are counted over the documents that pass the plain counts: per language, character
+classes and the most frequent words.  They are a few hundred numbers per language, whatever the size of
+the corpus.  A language of few documents gets none, as its documents would be compared with themselves.
+Their words cannot be judged then, but noise can: their shares of digits, marks and symbols are compared
+with those of the nearest reference, whatever the script.  Texts that name no language are compared with
+the nearest reference in full.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +31,9 @@ from .textarrays import Texts, Words, is_space, mix, runs, span_hashes, sum_by_t
 SYMBOLS = b"#*$%&|<>"
 # Character classes: lower case, upper case, digit, white space, sentence marks, other ASCII, beyond ASCII.
 N_CLASSES = 7
+# The same without regard to script: letters and white space, digits, sentence marks, other ASCII.
+_ANY_SCRIPT = np.eye(4, dtype=np.int64)[[0, 0, 1, 0, 2, 3, 0]]
+NO_LANGUAGE, RARE_LANGUAGE = -1, -2  # in place of a reference's number
 _CLASS = np.full(256, 5, np.int64)
 _CLASS[ord("a"):ord("z") + 1] = 0
 _CLASS[ord("A"):ord("Z") + 1] = 1
@@ -46,6 +54,7 @@ class Limits:
     min_class_chars: int = 200
     max_word_distance: float = 0.53
     min_word_count: int = 60
+    min_language_docs: int = 20  # documents that pass the counts, for a language to get a reference
 
 
 def class_histograms(texts: Texts) -> np.ndarray:
@@ -93,17 +102,27 @@ def duplicate_lines(texts: Texts) -> np.ndarray:
     return sum_by_text(later.astype(np.int64), bounds)
 
 
-def distances(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (base 2) of each row of counts to the nearest reference distribution."""
+def plain_counts(found: Words, hashes: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, its words in repeated passages, and whether it has too many of them or too few words."""
+    n_repeat = repeat_words(hashes, found.bounds)
+    return n_repeat, (found.counts < limits.min_words) | (100 * n_repeat > limits.max_repeat_percent * found.counts)
+
+
+def distances(counts: np.ndarray, references: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distance (base 2) of each row of counts to reference number ``own``.
+
+    Rows with a negative number get the distance to the nearest reference.
+    """
     p = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     nearest = np.ones(len(p))
 
     def entropy(x):
         return -(x * np.log2(np.where(x > 0, x, 1))).sum(axis=-1)
 
-    for q in references:
-        divergence = entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2
-        nearest = np.minimum(nearest, np.sqrt(np.clip(divergence, 0, 1)))
+    for k, q in enumerate(references):
+        rows = np.flatnonzero((own == k) | (own < 0))
+        divergence = entropy((p[rows] + q) / 2) - (entropy(p[rows]) + entropy(q)) / 2
+        nearest[rows] = np.minimum(nearest[rows], np.sqrt(np.clip(divergence, 0, 1)))
     return nearest
 
 
@@ -116,6 +135,12 @@ class References:
     vocabulary: np.ndarray
     words: np.ndarray
 
+    def numbers(self, languages: pa.Array) -> np.ndarray:
+        """The number of each language's reference, or why there is none."""
+        languages = languages.cast(pa.string())
+        found = pc.index_in(languages, pa.array(self.languages, pa.string())).fill_null(RARE_LANGUAGE)
+        return np.where(languages.is_null(), NO_LANGUAGE, found)
+
 
 def _word_counts(found: Words, hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     """Per text, how often each common word occurs; last column: all other words."""
@@ -127,11 +152,12 @@ def _word_counts(found: Words, hashes: np.ndarray, vocabulary: np.ndarray) -> np
     return np.bincount(found.texts() * width + column, minlength=n * width).reshape(n, width)
 
 
-def learn_references(docs: DataFrame, common_words: int = 100, text_col: str = "text",
+def learn_references(docs: DataFrame, limits: Limits = Limits(), common_words: int = 100, text_col: str = "text",
                      lang_col: str = "lang") -> References:
-    """Count character classes and words of all documents per language.
+    """Count character classes and words per language, over the documents that pass the plain counts.
 
-    Documents without a language count for none.  Each task sums its own part first, so the shuffle
+    Languages with fewer than ``limits.min_language_docs`` of them get no reference, and documents
+    without a language count for none.  Each task sums its own part first, so the shuffle
     carries one row per task, language and distinct word, however often the word occurs.
     """
 
@@ -143,13 +169,16 @@ def learn_references(docs: DataFrame, common_words: int = 100, text_col: str = "
                 own = language[texts.first:texts.first + len(texts)]
                 found = words(texts)
                 hashes = span_hashes(texts.data, found.starts, found.ends)
-                of_word = np.repeat(own, found.counts)
+                passed = ~plain_counts(found, hashes, limits)[1]
+                of_word = np.repeat(np.where(passed, own, -1), found.counts)
                 classes = class_histograms(texts)
-                for k in np.unique(own):
+                for k in np.unique(own[passed]):
+                    mine = passed & (own == k)
                     keys, n = np.unique(hashes[of_word == k], return_counts=True)
-                    keys = np.concatenate([np.arange(N_CLASSES), keys.view(np.int64)])
-                    n = np.concatenate([classes[own == k].sum(axis=0), n])
-                    is_word = np.arange(len(keys)) >= N_CLASSES
+                    # After the classes, the number of documents.
+                    keys = np.concatenate([np.arange(N_CLASSES + 1), keys.view(np.int64)])
+                    n = np.concatenate([classes[mine].sum(axis=0), [mine.sum()], n])
+                    is_word = np.arange(len(keys)) > N_CLASSES
                     yield pa.record_batch([pa.array([names[int(k)].as_py()] * len(keys), pa.string()),
                                            pa.array(is_word), pa.array(keys), pa.array(n)],
                                           names=["lang", "is_word", "item", "n"])
@@ -159,6 +188,9 @@ def learn_references(docs: DataFrame, common_words: int = 100, text_col: str = "
     # Written, as the ranking and the totals both read it: the texts are counted once.
     counts = written(rows.mapInArrow(count, "lang string, is_word boolean, item long, n long")
                          .groupBy("lang", "is_word", "item").agg(F.sum("n").alias("n")), "reference-counts")
+    n_docs = ~F.col("is_word") & (F.col("item") == N_CLASSES)
+    common = counts.filter(n_docs & (F.col("n") >= limits.min_language_docs)).select("lang")
+    counts = counts.filter(~n_docs).join(F.broadcast(common), "lang", "left_semi")
     # The rank within one hash bucket first: no task sorts all words of a language.
     part = Window.partitionBy("lang", "is_word", F.pmod("item", F.lit(64))).orderBy(F.desc("n"), "item")
     whole = Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "item")
@@ -185,21 +217,22 @@ def learn_references(docs: DataFrame, common_words: int = 100, text_col: str = "
                       shares / np.maximum(shares.sum(axis=1, keepdims=True), 1))
 
 
-def measure(texts: Texts, references: References, limits: Limits) -> dict[str, np.ndarray]:
-    """All counts, distances and verdicts of some texts."""
+def measure(texts: Texts, own: np.ndarray, references: References, limits: Limits) -> dict[str, np.ndarray]:
+    """All counts, distances and verdicts of some texts; ``own`` are the numbers of their references."""
     found = words(texts)
     hashes = span_hashes(texts.data, found.starts, found.ends)
     n = found.counts
     classes = class_histograms(texts)
     space = classes[:, 3]
     symbol = np.isin(texts.data, np.frombuffer(SYMBOLS, np.uint8))
-    n_repeat = repeat_words(hashes, found.bounds)
-    class_distance = distances(classes, references.classes)
-    word_distance = distances(_word_counts(found, hashes, references.vocabulary), references.words)
-    failed = (n < limits.min_words) | (100 * n_repeat > limits.max_repeat_percent * n)
+    n_repeat, failed = plain_counts(found, hashes, limits)
+    rare = own == RARE_LANGUAGE
+    class_distance = distances(classes, references.classes, own)
+    class_distance[rare] = distances(classes[rare] @ _ANY_SCRIPT, references.classes @ _ANY_SCRIPT, own[rare])
+    word_distance = distances(_word_counts(found, hashes, references.vocabulary), references.words, own)
     known = len(references.languages) > 0
     far = known & (((class_distance > limits.max_class_distance) & (classes.sum(axis=1) >= limits.min_class_chars))
-                   | ((word_distance > limits.max_word_distance) & (n >= limits.min_word_count)))
+                   | ((word_distance > limits.max_word_distance) & (n >= limits.min_word_count) & ~rare))
     return {"n_words": n, "word_chars": classes.sum(axis=1) - space,
             "n_symbols": sum_by_text(symbol.astype(np.int64), texts.offsets),
             "n_dup_lines": duplicate_lines(texts), "n_repeat_words": n_repeat, "base_failed": failed,
@@ -214,21 +247,23 @@ def judge(docs: DataFrame, limits: Limits = Limits(), common_words: int = 100, t
           keep: tuple[str, ...] = ("doc_id",), lang_col: str = "lang") -> DataFrame:
     """Judge every row of ``docs``: the columns ``keep``, then counts, distances and ``kept``.
 
-    Null and empty texts have no words and fail.  Repeated rows are judged alike.  Where no document
-    names a language there is no reference, and only the counts decide.  An empty table gives no rows.
+    Null and empty texts have no words and fail.  Repeated rows are judged alike.  Where no language has
+    documents enough there is no reference, and only the counts decide.  An empty table gives no rows.
     """
-    references = learn_references(docs, common_words, text_col, lang_col)
+    references = learn_references(docs, limits, common_words, text_col, lang_col)
     kept_schema = ", ".join(f"k{i} {docs.select(c).schema[0].dataType.simpleString()}" for i, c in enumerate(keep))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            numbers = references.numbers(batch.column(1))
             for texts in text_slices(batch.column(0)):
-                found = measure(texts, references, limits)
-                own = batch.slice(texts.first, len(texts)).columns[1:]
-                yield pa.record_batch([*own, *map(pa.array, found.values())],
+                found = measure(texts, numbers[texts.first:texts.first + len(texts)], references, limits)
+                kept = batch.slice(texts.first, len(texts)).columns[2:]
+                yield pa.record_batch([*kept, *map(pa.array, found.values())],
                                       names=[*(f"k{i}" for i in range(len(keep))), *found])
 
-    rows = docs.select(F.col(text_col).alias("text"), *[F.col(c).alias(f"k{i}") for i, c in enumerate(keep)])
+    rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"),
+                       *[F.col(c).alias(f"k{i}") for i, c in enumerate(keep)])
     out = rows.mapInArrow(run, f"{kept_schema}, {MEASURES}")
     return out.withColumnsRenamed({f"k{i}": c for i, c in enumerate(keep)})
 
@@ -236,12 +271,14 @@ def judge(docs: DataFrame, limits: Limits = Limits(), common_words: int = 100, t
 def without_poor(docs: DataFrame, limits: Limits = Limits(), common_words: int = 100, text_col: str = "text",
                  lang_col: str = "lang") -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, with their own columns only."""
-    references = learn_references(docs, common_words, text_col, lang_col)
+    references = learn_references(docs, limits, common_words, text_col, lang_col)
 
-    def good(column: pa.Array) -> np.ndarray:
-        return np.concatenate([np.zeros(0, bool), *(measure(t, references, limits)["kept"] for t in text_slices(column))])
+    def good(column: pa.Array, languages: pa.Array) -> np.ndarray:
+        own = references.numbers(languages)
+        return np.concatenate([np.zeros(0, bool), *(measure(t, own[t.first:t.first + len(t)], references, limits)["kept"]
+                                                    for t in text_slices(column))])
 
-    return rows_where(docs, good, text_col)
+    return rows_where(docs, good, text_col, lang_col)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Dropping rows of a table by a verdict on their texts."""
+"""Dropping rows of a table by a verdict on their values."""
 
 from __future__ import annotations
 
@@ -9,13 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def rows_where(docs: DataFrame, verdict: Callable[[pa.Array], np.ndarray], text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text gets a true verdict, with all their columns as they are."""
-    at = docs.columns.index(text_col)
+def rows_where(docs: DataFrame, verdict: Callable[..., np.ndarray], *columns: str) -> DataFrame:
+    """The rows of ``docs`` whose values in ``columns`` get a true verdict, with all their columns as they are."""
+    at = [docs.columns.index(c) for c in columns]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(verdict(batch.column(at)), pa.bool_()))
+            yield batch.filter(pa.array(verdict(*map(batch.column, at)), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

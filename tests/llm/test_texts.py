@@ -102,6 +102,28 @@ def test_quality_counts(docs, rows):
     assert quality_rules.without_poor(docs).columns == docs.columns
 
 
+def test_rare_languages_are_no_reference_for_themselves(spark):
+    # Made-up texts: plain ones in two invented languages, and noise full of symbols or without common words.
+    random = np.random.default_rng(3)
+
+    def text(letters, n=150, end=""):
+        own = np.random.default_rng(len(letters))
+        common = ["".join(own.choice(list(letters), 4)) for _ in range(30)]
+        return " ".join(random.choice(common) + end for _ in range(n)) + "."
+
+    def salad(n=150):
+        return " ".join("".join(random.choice(list("abcdefgh"), 6)) for _ in range(n))
+
+    plain = [(i, text("abcdefgh"), "aa") for i in range(40)]
+    odd = [(100, text("abcdefgh", end="$$%%"), "q1"), (101, text("abcdefgh", end="$$%%"), "aa"),
+           (102, text("abcdefgh", end="$$%%"), None), (103, salad(), "aa"), (104, salad(), None)]
+    good = [(200, text("жзийклмнопр"), "q2"), (201, text("abcdefgh"), None)]
+    docs = spark.createDataFrame(plain + odd + good, "doc_id long, text string, lang string")
+    want = {r[0] for r in plain + good}
+    assert {r.doc_id for r in quality_rules.judge(docs).filter("kept").collect()} == want
+    assert {r.doc_id for r in quality_rules.without_poor(docs).collect()} == want
+
+
 def test_fingerprints(docs, rows):
     found = {r.doc_id: r for r in fingerprints.fingerprint_edits(docs, rows_per_task=10).collect()}
     assert found[103].fingerprint == found[104].fingerprint
