@@ -24,6 +24,7 @@ BITS = 18
 DIMENSIONS = 8
 WINDOW = 6
 NGRAMS = (3, 4, 5)
+TOXIC_FROM = 0.3  # the score from which a text counts as toxic
 _LETTER = np.zeros(256, np.uint8)
 for _a, _b in ((48, 58), (97, 123), (128, 256)):
     _LETTER[_a:_b] = 1
@@ -192,7 +193,7 @@ def scorer(model: dict):
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", fold: tuple[int, int] = (4, 2),
-                   per_label: int = 2000, threshold: float = 0.3, text_col: str = "text",
+                   per_label: int = 2000, threshold: float = TOXIC_FROM, text_col: str = "text",
                    keep: tuple[str, ...] = ("doc_id",), id_col: str = "doc_id") -> DataFrame:
     """Score every row of ``docs``; labels are learned outside the held-out fold only.
 
@@ -205,7 +206,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_label: int = 2000,
-                  threshold: float = 0.5, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+                  threshold: float = TOXIC_FROM, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with their own columns only.
 
     All labels may be learned from.  Without both labels nothing is known to be toxic, and all rows stay.

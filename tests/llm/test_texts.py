@@ -237,6 +237,15 @@ def test_classifiers_learn_held_out_rows(spark, score):
     assert sum(r.predicted == r.doc_id % 2 for r in tested) >= 0.95 * len(tested)
 
 
+def test_what_is_called_toxic_is_dropped(spark):
+    # Made-up texts: two in five with the invented word are labelled toxic, so it scores about 0.4.
+    rows = [(i, "zorgle zorgle zorgle" if i % 2 else "plain plain plain") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 2 and i // 2 % 5 < 2)) for i, _ in rows], "doc_id long, toxic int")
+    assert {r.doc_id % 2 for r in toxicity.score_toxicity(docs, labels).filter("predicted = 1").collect()} == {1}
+    assert {r.doc_id % 2 for r in toxicity.without_toxic(docs, labels).collect()} == {0}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
