@@ -239,7 +239,8 @@ def link_documents(docs: DataFrame, rule: Rule = Rule(), text_col: str = "text",
                 second.append(int(mix(s ^ U64(0xA5A5A5A5)).sum().view(np.int64)) if len(s) else 0)
                 # A copy within the batch is found by its set; its keys would only repeat.
                 new = ids[i].is_valid and (first[-1], second[-1]) not in seen
-                seen.add((first[-1], second[-1]))
+                if new:
+                    seen.add((first[-1], second[-1]))
                 keys.append(group_keys(s, rule.percent).view(np.int64) if new else np.zeros(0, np.int64))
             ends = np.append(0, np.cumsum([len(k) for k in keys])).astype(np.int32)
             yield pa.record_batch([ids, pa.array(n, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),

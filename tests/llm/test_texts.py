@@ -87,6 +87,13 @@ def test_one_document_of_each_group_stays(docs, rows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, _, c in components(rows, 5, 80)})
 
 
+def test_copy_without_id_hides_no_links(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(None, text), (1, text), (2, text + " end")], "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.component_id for r in ngram_join.link_documents(docs).collect()}
+    assert found == {None: None, 1: 1, 2: 1}
+
+
 def test_quality_counts(docs, rows):
     def plain(text):
         text = text or ""
