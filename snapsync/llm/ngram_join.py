@@ -28,8 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import new_run_root
+from ..session import new_run_root, written
 from .components import connected_components
+from .rows import free_name
 from .textarrays import lower_ascii, mix, powers, span_hashes, text_slices, window_hashes, words
 
 U64 = np.uint64
@@ -309,21 +310,22 @@ def one_of_each(docs: DataFrame, rule: Rule = Rule(), text_col: str = "text", id
                 broadcast_ids: int = 500_000) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each component the document with the smallest id stays.
 
-    Of several rows with one id, one stays.  Rows without an id all stay, as do texts without words.
+    Every row is a document of its own, also where several share an id or have none.  Texts without words
+    all stay.
     """
-    key = F.col(id_col).cast("long")
-    path = f"{new_run_root(docs.sparkSession, 'near-duplicate-ids')}/surplus"
-    found = link_documents(docs.select(id_col, text_col), rule, text_col, id_col)
-    (found.filter(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("surplus_id"))
-          .agg(F.first(F.col("component_id") == F.col(id_col)).alias("stays"), F.count(F.lit(1)).alias("n_rows"))
-          .filter("not stays or n_rows > 1").write.parquet(path))
-    surplus = docs.sparkSession.read.parquet(path)
+    key, rows = id_col, docs
+    by_id = docs.groupBy(F.col(id_col).cast("long").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    if not by_id.filter("id is null or n > 1").isEmpty():
+        # Numbers in the order of the ids, written as they must not change between two readings.
+        key = free_name(docs, "row_number")
+        ordered = docs.orderBy(F.asc_nulls_last(F.col(id_col).cast("long")), F.xxhash64(text_col))
+        rows = written(ordered.withColumn(key, F.monotonically_increasing_id()), "numbered-documents")
+    found = link_documents(rows.select(key, text_col), rule, text_col, key)
+    surplus = written(found.filter(F.col("component_id") != F.col(key)).select(F.col(key).alias("surplus_id")),
+                      "near-duplicate-ids")
     few = surplus.count() <= broadcast_ids
-    rest = docs.join(F.broadcast(surplus) if few else surplus, key == F.col("surplus_id"), "left_anti")
-    repeated = surplus.filter("stays")
-    repeated = docs.join(F.broadcast(repeated) if few else repeated, key == F.col("surplus_id"), "left_semi")
-    one = repeated.groupBy(id_col).agg(F.min_by(F.struct(*docs.columns), F.xxhash64(text_col)).alias("one"))
-    return rest.unionByName(one.select("one.*"))
+    return rows.join(F.broadcast(surplus) if few else surplus, F.col(key).cast("long") == F.col("surplus_id"),
+                     "left_anti").select(*docs.columns)
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

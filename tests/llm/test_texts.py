@@ -94,6 +94,13 @@ def test_copy_without_id_hides_no_links(spark):
     assert found == {None: None, 1: 1, 2: 1}
 
 
+def test_different_texts_under_one_id_stay(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(50)) for c in "abc"]
+    rows = [(7, texts[0]), (7, texts[1]), (8, texts[1] + " end"), (None, texts[2]), (None, texts[2])]
+    kept = ngram_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {(7, texts[0]), (7, texts[1]), (None, texts[2])} and kept.count() == 3
+
+
 def test_quality_counts(docs, rows):
     def plain(text):
         text = text or ""
