@@ -88,11 +88,8 @@ def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     n, out = len(shingles), []
     if not n:
         return np.zeros(0, U64)
-    own = _band(n)
-    for band in (own, own - 1):
-        # The band below matters if a smaller set there can still link to this one.
-        if band < 0 or band < own and percent * n > 100 * (BAND ** (band + 1) + 1):
-            continue
+    # Down to the band of the smallest set that can still link to this one.
+    for band in range(_band(n), _band(max(1, -(-percent * n // 100))) - 1, -1):
         groups, differ = _grouping(band, percent)
         group = (shingles >> U64(7)) % U64(groups)
         sums = np.zeros(groups, U64)

@@ -101,6 +101,12 @@ def test_different_texts_under_one_id_stay(spark):
     assert {tuple(r) for r in kept.collect()} == {(7, texts[0]), (7, texts[1]), (None, texts[2])} and kept.count() == 3
 
 
+def test_linked_sets_of_distant_sizes_share_a_key():
+    shingles = np.random.default_rng(1).integers(0, 1 << 63, 18).astype(np.uint64)
+    for percent, size in ((60, 11), (30, 6), (80, 15)):
+        assert np.intersect1d(ngram_join.group_keys(shingles, percent), ngram_join.group_keys(shingles[:size], percent)).size
+
+
 def test_quality_counts(docs, rows):
     def plain(text):
         text = text or ""
