@@ -142,14 +142,35 @@ class References:
         return np.where(languages.is_null(), NO_LANGUAGE, found)
 
 
-def _word_counts(found: Words, hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Per text, how often each common word occurs; last column: all other words."""
-    n, width = len(found.bounds) - 1, len(vocabulary) + 1
+def word_distances(found: Words, hashes: np.ndarray, references: References, own: np.ndarray) -> np.ndarray:
+    """Like ``distances`` for the words of some texts, all words that are not common taken as one.
+
+    A word that a text lacks adds half its share in the reference.  So only the words that a text has are
+    looked at, however many languages there are.
+    """
+    vocabulary, width = references.vocabulary, len(references.vocabulary) + 1
     column = np.full(len(hashes), width - 1)
     if len(vocabulary):
         at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
         column = np.where(vocabulary[at] == hashes, at, width - 1)
-    return np.bincount(found.texts() * width + column, minlength=n * width).reshape(n, width)
+    pairs, n = np.unique(found.texts() * width + column, return_counts=True)
+    text, column = np.divmod(pairs, width)
+    p = n / found.counts[text]
+
+    def to(texts: np.ndarray, reference: np.ndarray | int) -> np.ndarray:
+        """Distances of the texts for which ``texts`` is true to the reference of that number (each its own)."""
+        here = texts[text]
+        t, q = text[here], references.words[reference[text[here]] if isinstance(reference, np.ndarray) else reference, column[here]]
+        both = (p[here] + q) / 2
+        excess = p[here] * np.log2(p[here] / both) + q * np.log2(np.where(q > 0, q, 1) / np.where(q > 0, both, 1)) - q
+        return np.sqrt(np.clip((np.bincount(t, excess, len(texts)) + 1) / 2, 0, 1))[texts]
+
+    nearest = np.ones(len(own))
+    if references.languages:
+        nearest[own >= 0] = to(own >= 0, own)
+    for k in range(len(references.languages) if (own < 0).any() else 0):
+        nearest[own < 0] = np.minimum(nearest[own < 0], to(own < 0, k))
+    return nearest
 
 
 def learn_references(docs: DataFrame, limits: Limits = Limits(), common_words: int = 100, text_col: str = "text",
@@ -164,8 +185,8 @@ def learn_references(docs: DataFrame, limits: Limits = Limits(), common_words: i
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = batch.column(0).dictionary_encode()
-            language, names = codes.indices.to_numpy(), codes.dictionary
-            for texts in text_slices(batch.column(1), 1 << 24):
+            language, parts = codes.indices.to_numpy(), {}
+            for texts in text_slices(batch.column(1)):
                 own = language[texts.first:texts.first + len(texts)]
                 found = words(texts)
                 hashes = span_hashes(texts.data, found.starts, found.ends)
@@ -174,14 +195,19 @@ def learn_references(docs: DataFrame, limits: Limits = Limits(), common_words: i
                 classes = class_histograms(texts)
                 for k in np.unique(own[passed]):
                     mine = passed & (own == k)
-                    keys, n = np.unique(hashes[of_word == k], return_counts=True)
                     # After the classes, the number of documents.
-                    keys = np.concatenate([np.arange(N_CLASSES + 1), keys.view(np.int64)])
-                    n = np.concatenate([classes[mine].sum(axis=0), [mine.sum()], n])
-                    is_word = np.arange(len(keys)) > N_CLASSES
-                    yield pa.record_batch([pa.array([names[int(k)].as_py()] * len(keys), pa.string()),
-                                           pa.array(is_word), pa.array(keys), pa.array(n)],
-                                          names=["lang", "is_word", "item", "n"])
+                    fixed = np.append(classes[mine].sum(axis=0), mine.sum())
+                    parts.setdefault(int(k), []).append((fixed, *np.unique(hashes[of_word == k], return_counts=True)))
+            # The slices of a batch are added up before they leave the task.
+            for k, found in parts.items():
+                fixed, keys, n = zip(*found)
+                keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+                n = np.bincount(place, np.concatenate(n), len(keys)).astype(np.int64)
+                keys = np.concatenate([np.arange(N_CLASSES + 1), keys.view(np.int64)])
+                yield pa.record_batch([pa.array([codes.dictionary[k].as_py()] * len(keys), pa.string()),
+                                       pa.array(np.arange(len(keys)) > N_CLASSES), pa.array(keys),
+                                       pa.array(np.concatenate([sum(fixed), n]))],
+                                      names=["lang", "is_word", "item", "n"])
 
     rows = docs.filter(F.col(lang_col).isNotNull()).select(F.col(lang_col).cast("string").alias("lang"),
                                                            F.col(text_col).alias("text"))
@@ -229,7 +255,7 @@ def measure(texts: Texts, own: np.ndarray, references: References, limits: Limit
     rare = own == RARE_LANGUAGE
     class_distance = distances(classes, references.classes, own)
     class_distance[rare] = distances(classes[rare] @ _ANY_SCRIPT, references.classes @ _ANY_SCRIPT, own[rare])
-    word_distance = distances(_word_counts(found, hashes, references.vocabulary), references.words, own)
+    word_distance = word_distances(found, hashes, references, own)
     known = len(references.languages) > 0
     far = known & (((class_distance > limits.max_class_distance) & (classes.sum(axis=1) >= limits.min_class_chars))
                    | ((word_distance > limits.max_word_distance) & (n >= limits.min_word_count) & ~rare))
