@@ -26,7 +26,7 @@ from .textarrays import Texts, lower_ascii, mix, runs, text_slices
 
 NO_LANGUAGE = "und"
 BITMAP_BITS = 27  # 16 MB
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 _U64 = np.uint64
 _MARKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _IS_WORD = (~_MARKS & ~np.isin(np.arange(256), list(b" \t"))).astype(np.uint8)
