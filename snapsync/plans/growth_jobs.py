@@ -20,22 +20,30 @@ GROWTH_SCHEMA = T.StructType([T.StructField("id", T.IntegerType()), T.StructFiel
                               T.StructField("name", T.StringType())])
 
 
-_FIRST_TITLES = S.stored(TITLE_BASICS, "snapshot_date = (SELECT min(snapshot_date) FROM title_basics)")
-_FIRST_TOKENS, _LAST_TOKENS = (S.tokens(t, "tconst", "genres", 3) for t in (_FIRST_TITLES, S.stored(TITLE_BASICS)))
+def _repair_sql(spec: TableSpec, ls: ListSpec) -> str:
+    first = S.stored(spec, f"snapshot_date = (SELECT min(snapshot_date) FROM {spec.name})")
+    early, late = (S.tokens(t, ls.owner, ls.column, ls.max_tokens) for t in (first, S.stored(spec)))
+    return (
+        f"WITH a AS (SELECT DISTINCT {ls.owner}, {S.fold('token')} AS k, token FROM ({early}) x), "
+        f"z AS (SELECT DISTINCT {ls.owner}, {S.fold('token')} AS k, token FROM ({late}) x), "
+        "names AS (SELECT k, min(token) AS name, 0 AS step FROM a GROUP BY k UNION ALL "
+        "SELECT k, min(token), 1 FROM z WHERE k NOT IN (SELECT k FROM a) GROUP BY k), "
+        "d AS (SELECT k, name, CAST(row_number() OVER (ORDER BY step, name) AS INTEGER) AS id FROM names) "
+        f"SELECT {ls.owner}, d.id AS {ls.id_column}, d.name AS {ls.name_column}, min(p.late) = 1 AS repaired FROM ("
+        f"SELECT {ls.owner}, k, 0 AS late FROM a UNION ALL SELECT {ls.owner}, k, 1 FROM z) p JOIN d ON d.k = p.k GROUP BY ALL")
 
-# Test-only statement (case and accents folded, see list_jobs): pairs of the first and of the last stored titles.
-FOLDED_GENRE_REPAIR_SQL = (
-    f"WITH a AS (SELECT DISTINCT tconst, {S.fold('token')} AS k, token FROM ({_FIRST_TOKENS}) x), "
-    f"z AS (SELECT DISTINCT tconst, {S.fold('token')} AS k, token FROM ({_LAST_TOKENS}) x), "
-    "names AS (SELECT k, min(token) AS name, 0 AS step FROM a GROUP BY k UNION ALL "
-    "SELECT k, min(token), 1 FROM z WHERE k NOT IN (SELECT k FROM a) GROUP BY k), "
-    "d AS (SELECT k, name, CAST(row_number() OVER (ORDER BY step, name) AS INTEGER) AS id FROM names) "
-    "SELECT tconst, d.id AS genre_id, d.name AS genre_name, min(p.late) = 1 AS repaired FROM ("
-    "SELECT tconst, k, 0 AS late FROM a UNION ALL SELECT tconst, k, 1 FROM z) p JOIN d ON d.k = p.k GROUP BY ALL")
+
+def _both_sql(spec: TableSpec, additions: str) -> TableSpec:
+    return replace(spec, name=f"(SELECT * FROM {spec.name} UNION ALL BY NAME SELECT * FROM {additions})")
+
+
+# Test-only statements (case and accents folded, see list_jobs): pairs of the first and of the last stored rows.
+FOLDED_GENRE_REPAIR_SQL = _repair_sql(TITLE_BASICS, GENRES)
+FOLDED_PROFESSION_REPAIR_SQL = _repair_sql(_both_sql(NAME_BASICS, "name_additions"), PROFESSIONS)
 
 
 def _growth_sql(kind: str, spec: TableSpec, additions: str, ls: ListSpec) -> str:
-    both = replace(spec, name=f"(SELECT * FROM {spec.name} UNION ALL BY NAME SELECT * FROM {additions})")
+    both = _both_sql(spec, additions)
     tokens = S.tokens(S.stored_per_step(both), ls.owner, ls.column, ls.max_tokens, extra="step")
     return (f"SELECT '{kind}' AS dimension, CAST(row_number() OVER (ORDER BY step, name) AS INTEGER) AS id, "
             f"step AS snapshot_date, name FROM (SELECT min(step) AS step, min((step, token))[2] AS name "
@@ -92,17 +100,28 @@ def dimension_growth(spark: SparkSession, folder: str) -> DataFrame:
     return genres.unionByName(professions)
 
 
-def genre_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Title and genre pairs after one repair of a genre step that had stopped after the first snapshot."""
-    source = read_table(spark, folder, TITLE_BASICS.name)
+def repaired_pairs(spark: SparkSession, source: DataFrame, spec: TableSpec, ls: ListSpec, label: str) -> DataFrame:
+    """Owner, id, name and ``repaired`` per pair after one repair of a list step that had stopped after the first snapshot."""
     dates = snapshot_dates(source)
-    store = TableStore(spark, new_run_root(spark, "genre_repair"))
-    sync = SnapshotSync(spark, store, lists=[GENRES])
-    sync.reset([TITLE_BASICS])
-    sync.apply_all(TITLE_BASICS, source, dates[:1])
-    SnapshotSync(spark, store, lists=()).apply_all(TITLE_BASICS, source, dates[1:])  # the genre step is stopped
-    before, last = sync.read_bridge(GENRES), store.current_version(GENRES.bridge)
-    sync.repair_lists(TITLE_BASICS)
-    added = store.read_growing(GENRES.bridge, GENRES.bridge_schema(), after=last)
+    store = TableStore(spark, new_run_root(spark, label))
+    sync = SnapshotSync(spark, store, lists=[ls])
+    sync.reset([spec])
+    sync.apply_all(spec, source, dates[:1])
+    SnapshotSync(spark, store, lists=()).apply_all(spec, source, dates[1:])  # the list step is stopped
+    before, last = sync.read_bridge(ls), store.current_version(ls.bridge)
+    sync.repair_lists(spec)
+    added = store.read_growing(ls.bridge, ls.bridge_schema(), after=last)
     pairs = before.withColumn("repaired", F.lit(False)).unionByName(added.withColumn("repaired", F.lit(True)))
-    return pairs.join(sync.read_dimension(GENRES), "genre_id").select("tconst", "genre_id", "genre_name", "repaired")
+    return pairs.join(sync.read_dimension(ls), ls.id_column).select(ls.owner, ls.id_column, ls.name_column, "repaired")
+
+
+def genre_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Title and genre pairs after the genre step, stopped after the first snapshot, was repaired once."""
+    return repaired_pairs(spark, read_table(spark, folder, TITLE_BASICS.name), TITLE_BASICS, GENRES, "genre_repair")
+
+
+def profession_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Person and profession pairs after the profession step, stopped after the first of all snapshots and later
+    additions, was repaired once."""
+    source = _with_additions(spark, folder, NAME_BASICS, "name_additions")
+    return repaired_pairs(spark, source, NAME_BASICS, PROFESSIONS, "profession_repair")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import CI_AI, collated
 from ..presets import NAME_BASICS, TITLE_BASICS
-from ..sources.layout import NAMES_BY_NAME, TITLES_BY_YEAR, read_name_layout, read_title_layout, write_lookup_layouts
+from ..sources.layout import (NAMES_BY_NAME, TITLES_BY_YEAR, persons_named, read_name_layout, read_title_layout,
+                              write_lookup_layouts)
 from ..spec import TableSpec
 from ..session import new_run_root
 from ..sources.catalog import read_table
@@ -63,6 +63,4 @@ def titles_by_start_year(spark: SparkSession, folder: str, year: str = "1994") -
 def name_lookup(spark: SparkSession, folder: str, name: str = "Mara Velen") -> DataFrame:
     """Stored persons whose whole name equals ``name`` ignoring case and accents (spaces count)."""
     store = _layouts(spark, folder, "name_lookup")
-    names = read_name_layout(store, _schema(NAME_BASICS))
-    return (names.filter(collated("primaryName", CI_AI) == collated(F.lit(name), CI_AI))
-                 .select("nconst", "primaryName"))
+    return persons_named(store, name, _schema(NAME_BASICS)).select("nconst", "primaryName")

@@ -12,7 +12,9 @@ One snapshot of one table is applied in at most three Spark jobs:
 3. **version**, only when the change set is not empty: write the next version
    as stored rows not in the change set plus the change set.  The change set
    is usually small, so its keys are broadcast by size and the stored table is
-   scanned, not shuffled.
+   scanned, not shuffled.  The change set of a first load is the whole table:
+   it is written as version 1 and published after the lists, so its rows are
+   written once.
 
 List columns (genres, professions, people) are then extended from the change
 set only: an unchanged row already contributed its tokens and pairs when it
@@ -131,7 +133,7 @@ class SnapshotSync:
                     self.store.reset(ls.bridge, ls.bridge_schema())
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.store.read(spec.name, spec.stored_schema())
+        return self.store.read(spec.name, spec.stored_schema()).select(*spec.columns, HASH_COLUMN)
 
     def changes(self, spec: TableSpec, counts: Sequence[StepCounts]) -> DataFrame:
         """The change sets written by ``counts``' steps, with their snapshot_date."""
@@ -189,10 +191,14 @@ class SnapshotSync:
             F.count(F.when(F.col("change_class") == NEW, 1)).alias("new"),
             F.count(F.when(F.col("change_class") == CHANGED, 1)).alias("changed"),
             F.count(F.when(F.col("change_class") == UNCHANGED, 1)).alias("unchanged"))
-        delta_path = self.store.append_path(spec.name, f"_changes/snapshot_date={snapshot_date}/step={step}")
-        (classified.filter(F.col("change_class") != UNCHANGED)
-                   .select(*spec.columns, HASH_COLUMN, "change_class")
-                   .write.mode("errorifexists").parquet(delta_path))
+        changes = classified.filter(F.col("change_class") != UNCHANGED).select(*spec.columns, HASH_COLUMN, "change_class")
+        first_version = None
+        if stored_before:
+            delta_path = self.store.append_path(spec.name, f"_changes/snapshot_date={snapshot_date}/step={step}")
+            changes.write.mode("errorifexists").parquet(delta_path)
+        else:
+            first_version = self.store.write(spec.name, changes, key=spec.key, publish=False)
+            delta_path = self.store.version_path(spec.name, first_version)
         d = seen_delta.get
         read_counts = seen.get
 
@@ -212,11 +218,14 @@ class SnapshotSync:
         stored_after = stored_before
         if d["new"] + d["changed"] > 0:
             delta = self.spark.read.parquet(delta_path)
-            merged = apply_delta(target, delta, spec) if stored_before else delta.select(*spec.columns, HASH_COLUMN)
             # Lists first: a run that stops before the version is published finds the same changes again,
             # and what the lists hold already is not added twice.
             self.extend_lists(spec, delta, snapshot_date)
-            version = self.store.write(spec.name, merged, key=spec.key)
+            if stored_before:
+                version = self.store.write(spec.name, apply_delta(target, delta, spec), key=spec.key, publish=False)
+            else:
+                version = first_version
+            self.store.publish(spec.name, version)
             stored_after = stored_before + d["new"]
 
         return StepCounts(

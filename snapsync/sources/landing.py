@@ -36,10 +36,8 @@ MISSING_DATE = "missing_snapshot_date"
 def read_landed_files(spark: SparkSession, paths: str | Sequence[str], recursive: bool = True) -> DataFrame:
     """A lines frame from plain or gzipped text files (``.gz`` is decompressed by the codec).
 
-    Line numbers are exact and computed without gathering a file into one
-    task: each input split numbers its own lines, and a split's offset is the
-    number of lines in the earlier splits of the same file (a small table
-    with one row per split).
+    Every file is read once.  Line numbers are exact and computed without gathering a file into one task: see
+    ``number_lines``.
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower()).option("lineSep", "\n")
     raw = reader.text(paths if isinstance(paths, str) else list(paths))
@@ -55,11 +53,17 @@ def with_file_metadata(raw: DataFrame) -> DataFrame:
 
 
 def number_lines(meta: DataFrame) -> DataFrame:
-    """Exact 1-based line numbers for text rows read in file order (see ``read_landed_files``)."""
-    tagged = meta.withColumn("_row", F.monotonically_increasing_id())
+    """Exact 1-based line numbers for text rows read in file order.
+
+    The lines are written once, each with its split and place among the rows of its task.  A line's number
+    is its place in its split plus the lines in earlier splits of the file.  Those sums come from two narrow
+    columns of what was written, a row per split, and are joined without moving lines.
+    """
+    tagged = written(meta.withColumn("_row", F.monotonically_increasing_id()), "landed-lines")
     splits = tagged.groupBy(FILE, "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy(FILE).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(FILE, "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    offsets = written(splits.select(FILE, "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")),
+                      "landed-splits")
     return (tagged.join(offsets, [FILE, "_block"])
                   .select(FILE, (F.col("_off") + F.col("_row") - F.col("_first") + 1).alias(LINE_NO), LINE, LANDED))
 

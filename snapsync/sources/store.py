@@ -21,6 +21,7 @@ from . import fs
 
 _VERSION = re.compile(r"^v(\d{6})$")
 _ATTEMPT = re.compile(r"^(?:_BASE-)?v(\d{6})$")
+BATCH = "_batch"
 
 
 class TableStore:
@@ -46,6 +47,10 @@ class TableStore:
         v = self.versions(table)
         return v[-1] if v else 0
 
+    def next_version(self, table: str) -> int:
+        """The number of the version to write next; a failed write's number is not used again."""
+        return max(self.current_version(table), self._last_attempt(table)) + 1
+
     def version_path(self, table: str, version: int) -> str:
         return f"{self.table_path(table)}/v{version:06d}"
 
@@ -66,19 +71,28 @@ class TableStore:
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
               sort_within: list[str] | None = None, key: tuple[str, ...] | None = None,
-              version: int | None = None) -> int:
-        """Write ``df`` as the next version and return its number (``key`` is used by subclasses)."""
-        v = version or max(self.current_version(table), self._last_attempt(table)) + 1
+              version: int | None = None, publish: bool = True) -> int:
+        """Write ``df`` as the next version and return its number (``key`` is used by subclasses).
+
+        Without ``publish`` nobody reads the version until ``publish(table, version)`` is called.
+        """
+        v = version or self.next_version(table)
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
         seen = Observation(f"rows_{uuid.uuid4().hex[:12]}")
         writer = df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if not publish:
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         self._save(writer, table, v, key)
         fs.write_text(self.spark, f"{self.version_path(table, v)}/_ROWS", str(seen.get["n"]))
         return v
 
+    def publish(self, table: str, version: int) -> None:
+        """Make a version that was written without publishing the current one."""
+        fs.write_text(self.spark, f"{self.version_path(table, version)}/_SUCCESS", "")
+
     def _save(self, writer, table: str, version: int, key: tuple[str, ...] | None) -> None:
         writer.parquet(self.version_path(table, version))
 
@@ -102,9 +116,13 @@ class TableStore:
         Growing tables read from it onward.  The mark that says so names the version and is written first;
         it counts once that version is committed, so a stop leaves either the old rows or none.
         """
-        v = max(self.current_version(table), self._last_attempt(table)) + 1
+        return self.replace_growing(table, self.spark.createDataFrame([], schema).coalesce(1))
+
+    def replace_growing(self, table: str, df: DataFrame) -> int:
+        """Let a growing table hold the rows of ``df`` and no others."""
+        v = self.next_version(table)
         fs.write_text(self.spark, f"{self.table_path(table)}/_BASE-v{v:06d}", "")
-        return self.write(table, self.spark.createDataFrame([], schema).coalesce(1), version=v)
+        return self.write(table, df, version=v)
 
     def append(self, table: str, df: DataFrame) -> int:
         """Add rows to a growing table as a new segment version; earlier segments stay."""
@@ -121,22 +139,17 @@ class TableStore:
         """Folder for an append-only side table (rejects, change sets) of one run step."""
         return f"{self.table_path(table)}/{part}"
 
-    def append_once(self, table: str, part: str, df: DataFrame) -> None:
-        """Write ``df`` to a side folder unless that is done; a stopped attempt is neither counted nor read."""
-        if not self._attempts(table, part):
-            df.write.parquet(f"{self.append_path(table, part)}/attempt-{uuid.uuid4().hex[:12]}")
-
-    def read_parts(self, table: str, folder: str, schema: T.StructType | str) -> DataFrame:
-        """All rows that ``append_once`` wrote to the parts ``<folder>/<name>``."""
-        names = fs.list_names(self.spark, self.append_path(table, folder))
-        paths = [p for n in names for p in self._attempts(table, f"{folder}/{n}")]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-
-    def _attempts(self, table: str, part: str) -> list[str]:
-        """Finished attempts to write a side folder: one at most."""
-        folder = self.append_path(table, part)
-        paths = [f"{folder}/{n}" for n in fs.list_names(self.spark, folder)]
-        return [p for p in paths if fs.exists(self.spark, f"{p}/_SUCCESS")]
+    def write_batch(self, table: str, batch: str, df: DataFrame) -> None:
+        """Write the rows of one batch to a side table; writing the same batch again replaces them."""
+        (df.withColumn(BATCH, F.lit(batch)).write.partitionBy(BATCH).option("partitionOverwriteMode", "dynamic")
+           .mode("overwrite").parquet(self.table_path(table)))
+
+    def read_batches(self, table: str, schema: T.StructType) -> DataFrame:
+        """All rows of a side table written by ``write_batch``."""
+        if not fs.exists(self.spark, self.table_path(table)):
+            return self.spark.createDataFrame([], schema)
+        both = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])
+        return self.spark.read.schema(both).parquet(self.table_path(table)).drop(BATCH)
 
     def _growing_versions(self, table: str) -> list[int]:
         committed = self.versions(table)

@@ -19,6 +19,7 @@ from ..session import written
 from ..sources import landing as L
 from ..sources.store import TableStore
 from .newest_wins import NewestWinsSync
+from .snapshot_stream import Finished, batch_name
 
 STAMP = ("snapshot_date", L.FILE, L.LINE_NO)
 STAMP_TYPES = (T.DateType(), T.StringType(), T.LongType())
@@ -31,34 +32,38 @@ def landing_sync(spark: SparkSession, store: TableStore, lists=DEFAULT_LISTS) ->
     return sync
 
 
-def apply_landed_batch(sync: NewestWinsSync, raw_batch: DataFrame, batch_id: int) -> None:
+def apply_landed_batch(sync: NewestWinsSync, raw_batch: DataFrame, batch: str) -> None:
     """Apply one micro-batch of raw text rows (with file metadata) to the stored tables."""
-    # Written once: numbering reads the files twice, and gzipped ones are unpacked each time.
-    lines = written(L.number_lines(raw_batch), "landed-lines")
-    classified = written(L.classify_lines(lines, SNAPSHOT_TABLES, dated=True), "classified-lines")
-    sync.store.append_once(QUARANTINE, f"lines/batch={batch_id}", classified.filter(F.col("reason").isNotNull())
+    classified = written(L.classify_lines(L.number_lines(raw_batch), SNAPSHOT_TABLES, dated=True), "classified-lines")
+    sync.store.write_batch(QUARANTINE, batch, classified.filter(F.col("reason").isNotNull())
                            .select(L.FILE, L.LINE_NO, "reason", L.LINE))
     parsed = classified.filter(F.col("status") == "accepted")
     present = {r[0] for r in parsed.select("table_name").distinct().collect()}
     for spec in SNAPSHOT_TABLES:
         if spec.name in present:
-            sync.apply(spec, L.fields_as_columns(parsed, spec, keep=list(STAMP)), batch_id)
+            sync.apply(spec, L.fields_as_columns(parsed, spec, keep=list(STAMP)), batch)
 
 
 def quarantined_lines(sync: NewestWinsSync) -> DataFrame:
     """Lines and files refused so far, each with its reason."""
-    return sync.store.read_parts(QUARANTINE, "lines", "file_path string, line_no long, reason string, line string")
+    return sync.store.read_batches(QUARANTINE, T.StructType([
+        T.StructField(L.FILE, T.StringType()), T.StructField(L.LINE_NO, T.LongType()),
+        T.StructField("reason", T.StringType()), T.StructField(L.LINE, T.StringType())]))
 
 
 def start_landing_stream(spark: SparkSession, sync: NewestWinsSync, folder: str, checkpoint: str,
-                         max_files: int = 8, available_now: bool = True) -> StreamingQuery:
-    """Watch ``folder`` (recursively) and apply each arriving file."""
+                         max_files: int = 8, available_now: bool = True,
+                         finished: Finished = lambda: None) -> StreamingQuery:
+    """Watch ``folder`` (recursively) and apply each arriving file; snapshots are completed as they finish."""
     raw = (spark.readStream.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
                 .option("maxFilesPerTrigger", max_files).load(folder))
     meta = L.with_file_metadata(raw)
 
     def merge(batch, batch_id):
-        apply_landed_batch(sync, batch, batch_id)
+        apply_landed_batch(sync, batch, batch_name(checkpoint, batch_id))
+        if day := finished():
+            for spec in SNAPSHOT_TABLES:
+                sync.complete(spec, day)
 
     writer = meta.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -4,14 +4,15 @@ The batch sync applies whole snapshots in date order.  A stream cannot wait
 for a snapshot to be complete: rows of an older snapshot may land after
 rows of a newer one, and re-delivered files arrive twice.  Here every row
 carries a *stamp*: its snapshot date and its place in file order.  A batch
-only appends its valid rows as a segment of the table; reading the table
-takes the row with the largest stamp of each key.  That is the row the batch
-sync ends with, whatever the arrival order, and rows applied twice change
-nothing.
-
-Dimensions and bridges only grow, so they must not see a row that a later
-line of the same snapshot replaces.  ``complete`` extends them from the final
-rows of each snapshot, in date order, once its files have all arrived.
+only appends its valid rows to the table's arrivals; reading the table takes
+the row with the largest stamp of each key.  That is the row the batch sync
+ends with, whatever the arrival order, and rows applied twice change nothing.
+
+``complete`` is called when all files of a snapshot have arrived.  It extends
+dimensions and bridges, which only grow and so must not see a row that a
+later line of the same snapshot replaces, from the snapshot's final rows.
+Then it folds those rows into the keyed table, one row per key, and reading
+the table no longer looks at them: arrivals hold open snapshots only.
 """
 
 from __future__ import annotations
@@ -27,10 +28,10 @@ from ..functions.hashing import row_hash
 from ..operators.merge import last_row_wins
 from ..plans.prepare import VIOLATIONS, clean_snapshot, flag_violations
 from ..plans.sync import SnapshotSync, snapshot_dates
+from ..sources import fs
 from ..sources.store import TableStore
 from ..spec import HASH_COLUMN, ListSpec, TableSpec
 
-REJECTS = "_rejects"
 
 
 class NewestWinsSync:
@@ -50,25 +51,45 @@ class NewestWinsSync:
 
     def ensure(self, specs: Sequence[TableSpec]) -> None:
         for spec in specs:
-            if not self.store.exists(spec.name):
-                self.store.reset(spec.name, self.schema(spec))
+            for table in (spec.name, self.arrivals_table(spec)):
+                if not self.store.exists(table):
+                    self.store.reset(table, self.schema(spec))
         self.lists.ensure(specs)
 
-    def segments(self, spec: TableSpec) -> DataFrame:
-        """Every row kept so far, with its stamp."""
-        return self.store.read_growing(spec.name, self.schema(spec))
+    @staticmethod
+    def arrivals_table(spec: TableSpec) -> str:
+        return f"{spec.name}_arrivals"
+
+    def _folded_mark(self, spec: TableSpec, version: int) -> str:
+        """The file that says up to which segment of the arrivals a version of the keyed table holds them."""
+        return f"{self.store.table_path(spec.name)}/_FOLDED-v{version:06d}"
+
+    def folded_segments(self, spec: TableSpec) -> int:
+        mark = self._folded_mark(spec, self.store.current_version(spec.name))
+        return int(fs.read_text(self.spark, mark)) if fs.exists(self.spark, mark) else 0
+
+    def arrivals(self, spec: TableSpec) -> DataFrame:
+        """Rows that no finished snapshot has taken into the keyed table yet, with their stamp."""
+        return self.store.read_growing(self.arrivals_table(spec), self.schema(spec), after=self.folded_segments(spec))
+
+    def _newest(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        columns = [*spec.columns, HASH_COLUMN]
+        return last_row_wins(rows, spec.key, self.stamp, columns).select(*columns, *self.stamp)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table as it stands: the newest row of each key."""
-        columns = [*spec.columns, HASH_COLUMN]
-        return last_row_wins(self.segments(spec), spec.key, self.stamp, columns).select(*columns, *self.stamp)
+        return self._newest(spec, self.store.read(spec.name, self.schema(spec)).unionByName(self.arrivals(spec)))
 
     def rejects(self, spec: TableSpec) -> DataFrame:
         """Rows that broke a key or width constraint, with their stamp."""
-        return self.store.read_parts(spec.name, REJECTS, T.StructType(spec.source_schema().fields + self.stamp_fields))
+        return self.store.read_batches(f"{spec.name}_rejects",
+                                       T.StructType(spec.source_schema().fields + self.stamp_fields))
 
-    def apply(self, spec: TableSpec, rows: DataFrame, batch_id: int) -> int:
-        """Append the valid rows of one batch (declared columns plus the stamp); returns how many it kept."""
+    def apply(self, spec: TableSpec, rows: DataFrame, batch: int | str) -> int:
+        """Append the valid rows of one batch (declared columns plus the stamp); returns how many it kept.
+
+        ``batch`` names it among all batches of this store; a batch applied again replaces its rejects.
+        """
         seen = Observation(f"stream_{spec.name}_{uuid.uuid4().hex[:10]}")
         flagged = flag_violations(clean_snapshot(rows, spec, self.stamp), spec)
         counted = flagged.observe(seen, F.count(F.when(F.size(VIOLATIONS) > 0, 1)).alias("rejected"))
@@ -77,20 +98,31 @@ class NewestWinsSync:
         date, *place = self.stamp
         latest = last_row_wins(valid, (date, *spec.key), place, (date, *spec.columns))
         kept = latest.withColumn(HASH_COLUMN, row_hash(spec.columns)).select(*self.schema(spec).fieldNames())
-        version = self.store.append(spec.name, kept)
+        version = self.store.append(self.arrivals_table(spec), kept)
         if seen.get["rejected"]:
-            self.store.append_once(spec.name, f"{REJECTS}/batch={batch_id}",
+            self.store.write_batch(f"{spec.name}_rejects", str(batch),
                                    flagged.filter(F.size(VIOLATIONS) > 0).drop(VIOLATIONS))
-        return self.store.row_count(spec.name, version)
+        return self.store.row_count(self.arrivals_table(spec), version)
 
-    def complete(self, spec: TableSpec, dates: Sequence | None = None) -> None:
-        """Extend the dimensions and bridges of ``spec`` from snapshots whose files have all arrived.
+    def complete(self, spec: TableSpec, through=None) -> None:
+        """Take in the snapshots up to the date ``through`` (all by default), whose files have all arrived.
 
-        ``dates`` names them (all by default).  What is stored already is not added again.
+        A row that still comes later for such a snapshot is merged by its stamp like any other, and its list
+        is taken in by the next call.  A stopped call can be repeated: lists do not add what they hold, and rows
+        that are both folded and among the arrivals count once.
         """
-        if not any(ls.table == spec.name for ls in self.lists.lists):
+        arrivals, date = self.arrivals(spec), F.col(self.stamp[0])
+        last_segment = self.store.current_version(self.arrivals_table(spec))
+        days = [d for d in snapshot_dates(arrivals, self.stamp[0]) if through is None or d <= through]
+        if not days:
             return
-        rows = self.segments(spec)
-        for day in snapshot_dates(rows, self.stamp[0]) if dates is None else sorted(dates):
-            final = last_row_wins(rows.filter(F.col(self.stamp[0]) == F.lit(day)), spec.key, self.stamp, spec.columns)
-            self.lists.extend_lists(spec, final)
+        if any(ls.table == spec.name for ls in self.lists.lists):
+            for day in days:
+                self.lists.extend_lists(spec, self._newest(spec, arrivals.filter(date == F.lit(day))))
+        finished = date <= F.lit(days[-1])
+        # Rows of open snapshots move to a new segment before the keyed table lets go of the old ones.
+        self.store.append(self.arrivals_table(spec), arrivals.filter(~finished))
+        keyed = self.store.read(spec.name, self.schema(spec)).unionByName(arrivals.filter(finished))
+        version = self.store.next_version(spec.name)
+        fs.write_text(self.spark, self._folded_mark(spec, version), str(last_segment))
+        self.store.write(spec.name, self._newest(spec, keyed), key=spec.key, version=version)

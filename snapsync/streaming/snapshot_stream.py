@@ -9,7 +9,9 @@ committed, and a replayed batch is harmless because rows stored twice count once
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime
+import zlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
@@ -29,15 +31,27 @@ def snapshot_sync(spark: SparkSession, store: TableStore, lists=DEFAULT_LISTS) -
     return NewestWinsSync(spark, store, STAMP, STAMP_TYPES, lists)
 
 
+# Asked after every batch: the last date up to which all files of all snapshots have arrived, if any.
+Finished = Callable[[], datetime.date | None]
+
+
+def batch_name(checkpoint: str, batch_id: int) -> str:
+    """A name for a batch that a replay repeats and no other stream uses."""
+    return f"{zlib.crc32(checkpoint.encode()):08x}-{batch_id}"
+
+
 def start_table_stream(spark: SparkSession, sync: NewestWinsSync, spec: TableSpec, folder: str,
-                       checkpoint: str, max_files: int = 16, available_now: bool = True) -> StreamingQuery:
-    """Start the stream of one table's landing folder into the store."""
+                       checkpoint: str, max_files: int = 16, available_now: bool = True,
+                       finished: Finished = lambda: None) -> StreamingQuery:
+    """Start the stream of one table's landing folder into the store; snapshots are completed as they finish."""
     sync.ensure([spec])
     stream = (spark.readStream.schema(landed_schema(spec)).option("maxFilesPerTrigger", max_files)
                    .option("recursiveFileLookup", "true").parquet(folder))
 
     def merge(batch, batch_id):
-        sync.apply(spec, batch, batch_id)
+        sync.apply(spec, batch, batch_name(checkpoint, batch_id))
+        if day := finished():
+            sync.complete(spec, day)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -45,9 +59,11 @@ def start_table_stream(spark: SparkSession, sync: NewestWinsSync, spec: TableSpe
 
 
 def run_table_streams(spark: SparkSession, sync: NewestWinsSync, folders: dict[str, str],
-                      specs: Sequence[TableSpec], checkpoint_root: str, max_files: int = 16) -> None:
+                      specs: Sequence[TableSpec], checkpoint_root: str, max_files: int = 16,
+                      finished: Finished = lambda: None) -> None:
     """Run one stream per table concurrently until every landed file is applied."""
-    queries = [start_table_stream(spark, sync, s, folders[s.name], f"{checkpoint_root}/{s.name}", max_files)
+    queries = [start_table_stream(spark, sync, s, folders[s.name], f"{checkpoint_root}/{s.name}", max_files,
+                                  finished=finished)
                for s in specs]
     for q in queries:
         q.awaitTermination()

@@ -305,18 +305,19 @@ def test_stopped_sync_can_be_repeated(spark, monkeypatch):
                                      + ", snapshot_date date, line_no long, landed_at timestamp")
     sync = SnapshotSync(spark, TableStore(spark, fresh_dir(spark)), lists=DEFAULT_LISTS, strict=False)
     sync.ensure([TITLE_BASICS])
-    publish = sync.store.write
 
-    def stop(table, *a, **k):
-        if table == TITLE_BASICS.name:
-            raise RuntimeError("stopped")
-        return publish(table, *a, **k)
+    def stop(table, version):
+        raise RuntimeError("stopped")
 
     with monkeypatch.context() as m:
-        m.setattr(sync.store, "write", stop)
+        m.setattr(sync.store, "publish", stop)
         with pytest.raises(RuntimeError):
             sync.apply(TITLE_BASICS, snapshot, datetime.date(2026, 11, 1))
-    sync.apply(TITLE_BASICS, snapshot, datetime.date(2026, 11, 1))
+    assert sync.read(TITLE_BASICS).count() == 0
+    step = sync.apply(TITLE_BASICS, snapshot, datetime.date(2026, 11, 1))
+    # The first load writes its rows once: they are the change set and the first version.
+    assert step.changes_path == sync.store.version_path(TITLE_BASICS.name, step.version)
+    assert sync.read(TITLE_BASICS).count() == 2
     genres = next(x for x in DEFAULT_LISTS if x.column == "genres")
     assert sync.read_bridge(genres).count() == 3
     assert sync.read_dimension(genres).count() == 3
@@ -387,6 +388,40 @@ def test_streamed_lists_equal_the_batch_run(spark):
     assert stream.rejects(TITLE_BASICS).count() == 1
 
 
+def test_finished_snapshots_are_not_read_again(spark):
+    # Made-up titles: the second snapshot has begun to arrive when the first one is finished.
+    stream = snapshot_sync(spark, TableStore(spark, fresh_dir(spark)), lists=[GENRES])
+    stream.ensure([TITLE_BASICS])
+    stream.apply(TITLE_BASICS, _titles(spark, [("tt1", "Drama"), ("tt2", "News")], D1), "a")
+    stream.apply(TITLE_BASICS, _titles(spark, [("tt1", "Action")], D2), "b")
+    stream.complete(TITLE_BASICS, D1)
+    assert {r.genre_name for r in stream.lists.read_dimension(GENRES).collect()} == {"Drama", "News"}
+    assert [(r.tconst, r.snapshot_date) for r in stream.arrivals(TITLE_BASICS).collect()] == [("tt1", D2)]
+    stream.apply(TITLE_BASICS, _titles(spark, [("tt1", "Late"), ("tt3", "Late")], D1), "c")
+    assert {(r.tconst, r.genres) for r in stream.read(TITLE_BASICS).collect()} == {("tt1", "Action"), ("tt2", "News"), ("tt3", "Late")}
+    stream.complete(TITLE_BASICS)
+    assert stream.arrivals(TITLE_BASICS).count() == 0
+    assert stream.read(TITLE_BASICS).count() == 3
+
+
+def test_landed_files_are_read_once(spark, monkeypatch):
+    # A made-up plain file and a gzipped one; every frame that is written is looked at for scans of text.
+    root = fresh_dir(spark)
+    for name in ("title.ratings.tsv", "title.ratings.tsv.gz"):
+        _land(root, f"landing/snapshot=2026-11-01/b/{name}", ["tconst\taverageRating\tnumVotes", "tt1\t5.0\t3"])
+    scans, written = [], L.written
+
+    def looked_at(df, label):
+        scans.append(df._jdf.queryExecution().executedPlan().toString().count("Scan text"))
+        return written(df, label)
+    monkeypatch.setattr(L, "written", looked_at)
+    lines = L.read_landed_files(spark, root)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert sum(scans) == 1 and "Scan text" not in plan
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert sorted(r.line_no for r in lines.collect()) == [1, 1, 2, 2]
+
+
 def test_closed_versions_stay_as_written(spark):
     # Made-up changes of one rating.
     schema = "tconst string, averageRating string, numVotes string, row_hash string"

@@ -36,6 +36,7 @@ CASES = [
     (C.title_catalog, C.FOLDED_TITLE_CATALOG_SQL),
     (C.weekly_risers, C.FOLDED_WEEKLY_RISERS_SQL),
     (G.genre_repair, G.FOLDED_GENRE_REPAIR_SQL),
+    (G.profession_repair, G.FOLDED_PROFESSION_REPAIR_SQL),
     (G.dimension_growth, G.FOLDED_DIMENSION_GROWTH_SQL),
 ]
 

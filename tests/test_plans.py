@@ -117,3 +117,38 @@ def test_landed_lines_stay_where_they_were_read(spark, data_dir):
     assert "BroadcastHashJoin" in text
     assert "Exchange hashpartitioning" not in text
     assert text.count("line#") and text.count("landing_lines.parquet") == 1
+
+
+def test_name_lookup_reads_exact_spellings(spark, data_dir):
+    from snapsync.plans import lookup_jobs
+
+    folder = os.path.join(data_dir, "sf0.001")
+    text = plan(lookup_jobs.name_lookup(spark, folder))
+    assert "PushedFilters: [" in text and ("In(primaryName" in text or "EqualTo(primaryName" in text), text
+    rows = {r.layout: r for r in lookup_jobs.lookup_layout(spark, folder).collect()}
+    titles, names = rows["title_basics_by_start_year"], rows["name_basics_by_name"]
+    assert titles.partitions > 10 and names.partitions == 1 and titles.rows > 0 and names.rows > 0
+    years = read_table(spark, folder, TITLE_BASICS.name).select("startYear").distinct().count()
+    assert titles.partitions <= years + 1
+
+
+def test_large_change_set_leaves_a_bucketed_table_in_place(spark):
+    from snapsync.operators.merge import apply_delta
+    from snapsync.presets import TITLE_RATINGS
+    from snapsync.sources.store import BucketedTableStore
+
+    # Made-up ratings; broadcasting is off, as for a change set too large for it.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = BucketedTableStore(spark, tempfile.mkdtemp(prefix="bucketed-"), buckets=partitions, prefix="large_delta_")
+    rows = spark.range(100).selectExpr("'tt' || id AS tconst", "'5.0' AS averageRating", "'1' AS numVotes", "X'00' AS row_hash")
+    store.write(TITLE_RATINGS.name, rows, key=TITLE_RATINGS.key)
+    delta = rows.filter("tconst LIKE '%7'").withColumn("numVotes", F.lit("2"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        merged = apply_delta(store.read(TITLE_RATINGS.name), delta, TITLE_RATINGS)
+        assert plan(merged).count("Exchange hashpartitioning") == 1  # the change set's
+        assert merged.filter("numVotes = '2'").count() == 10 and merged.count() == 100
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")

@@ -77,9 +77,10 @@ def test_sync_matches_model_and_is_idempotent(spark, snaps, seed):
     rows = df.collect()
     random.Random(seed).shuffle(rows)
     cut = random.Random(seed + 1).randint(0, len(rows))
-    for part in (rows[:cut], rows[cut:], rows[:cut]):
+    for batch, part in ((0, rows[:cut]), (1, rows[cut:]), (0, rows[:cut])):  # the first one is replayed
         if part:
-            stream.apply(TITLE_RATINGS, spark.createDataFrame(part, df.schema))
+            stream.apply(TITLE_RATINGS, spark.createDataFrame(part, df.schema), batch)
+            stream.complete(TITLE_RATINGS, random.Random(seed).choice(DATES))
     streamed = stream.read(TITLE_RATINGS)
     assert as_dict(streamed) == model(snaps)
     hashes = lambda d: {r.tconst: r.h for r in d.select("tconst", hash_hex(F.col("row_hash")).alias("h")).collect()}
