@@ -127,7 +127,7 @@ def sync_title_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return _sync_table(spark, folder, TITLE_RATINGS)
 
 
-def _sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def sources_in(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {s.name: read_table(spark, folder, s.name) for s in SNAPSHOT_TABLES}
 
 
@@ -142,7 +142,7 @@ def _stored_keys(sync: SnapshotSync) -> DataFrame:
 def run_build(spark: SparkSession, folder: str, label: str, later_dates: bool, layouts: bool = True):
     """First load of the first snapshot (tables reset, lookups laid out, genres built),
     then, with ``later_dates``, every later snapshot in date order.  Reports go without ``layouts``."""
-    sources = _sources(spark, folder)
+    sources = sources_in(spark, folder)
     dates = _all_dates(sources)
     store = TableStore(spark, new_run_root(spark, label))
     sync = SnapshotSync(spark, store, lists=DEFAULT_LISTS)
