@@ -24,6 +24,7 @@ BITS = 18
 DIMENSIONS = 8
 WINDOW = 6
 NGRAMS = (3, 4, 5)
+SLICE_BYTES = 1 << 19  # a text's subwords take some hundred times its size in memory
 TOXIC_FROM = 0.3  # the score from which a text counts as toxic
 _LETTER = np.zeros(256, np.uint8)
 for _a, _b in ((48, 58), (97, 123), (128, 256)):
@@ -108,7 +109,7 @@ def learn(texts: pa.Array, labels: np.ndarray, steps: int = 30, rounds: int = 4,
     # Distinct words with their subwords, and each text as numbers of distinct words.
     seen: dict[str, np.ndarray] = {"hash": np.zeros(0, np.uint64)}
     grams, owners, sequence, bounds, n_words = [], [], [], [np.zeros(1, np.int64)], 0
-    for part in text_slices(texts):
+    for part in text_slices(texts, SLICE_BYTES):
         data, found, hashes = split(part)
         distinct, first, back = np.unique(hashes, return_index=True, return_inverse=True)
         fresh = ~np.isin(distinct, seen["hash"])
@@ -116,16 +117,24 @@ def learn(texts: pa.Array, labels: np.ndarray, steps: int = 30, rounds: int = 4,
         order = np.argsort(new)
         new = new[order]
         for word, row in subwords(data, found.starts[new], found.ends[new], hashes[new]):
-            owners.append(word + n_words)
-            grams.append(row)
+            owners.append((word + n_words).astype(np.int32))
+            grams.append(row.astype(np.int32))
         n_words += len(new)
         seen["hash"] = np.concatenate([seen["hash"], hashes[new]])
         by_hash = np.argsort(seen["hash"])
         number = by_hash[np.searchsorted(seen["hash"], distinct, sorter=by_hash)]
         sequence.append(number[back])
         bounds.append(found.bounds[1:] + bounds[-1][-1])
-    grams, owners, sequence, bounds = map(np.concatenate, (grams, owners, sequence, bounds))
-    n_grams = np.maximum(np.bincount(owners, minlength=n_words), 1)
+    sequence, bounds = map(np.concatenate, (sequence, bounds))
+    # The subwords of each word side by side: sums over them need no list of owners, which would be as long.
+    owners = np.concatenate(owners)
+    n_grams = np.bincount(owners, minlength=n_words)  # the word itself is one, so none is zero
+    grams = np.concatenate(grams)[np.argsort(owners, kind="stable")]
+    first_gram = np.append(0, np.cumsum(n_grams))
+    del owners, seen
+    # Words in parts of a million subwords or so, which bounds the numbers made for them in every step.
+    edges = np.unique(np.append(np.searchsorted(first_gram, np.arange(0, len(grams), 1 << 20)), n_words)).tolist()
+    parts = [(slice(i, j), slice(first_gram[i], first_gram[j])) for i, j in zip(edges, edges[1:])]
     first, text = windows(bounds)
     sizes = np.diff(np.append(first, len(sequence)))
     window_of = np.repeat(np.arange(len(first)), sizes)
@@ -139,7 +148,8 @@ def learn(texts: pa.Array, labels: np.ndarray, steps: int = 30, rounds: int = 4,
     def forward():
         # The softmax is linear, so means of vectors and means of their projections are the same.
         table = embeddings.value @ (softmax.value[:, 1] - softmax.value[:, 0])
-        per_word = np.bincount(owners, table[grams], n_words) / n_grams
+        wide = table.astype(np.float64)
+        per_word = np.concatenate([np.add.reduceat(wide[grams[of]], first_gram[w] - of.start) for w, of in parts]) / n_grams
         return table, np.add.reduceat(per_word[sequence], first) / sizes
 
     weight = np.where(toxic, 0.5 / max(toxic.sum(), 1), 0.5 / max((~toxic).sum(), 1))
@@ -158,7 +168,7 @@ def learn(texts: pa.Array, labels: np.ndarray, steps: int = 30, rounds: int = 4,
             p = 1 / (1 + np.exp(-np.clip(means * 10 + bias.value[0], -30, 30)))
             error = (p - toxic) * weight
             per_word = np.bincount(sequence, (10 * error / sizes)[window_of], n_words) / n_grams
-            per_row = np.bincount(grams, per_word[owners], 1 << BITS)
+            per_row = sum(np.bincount(grams[of], np.repeat(per_word[w], n_grams[w]), 1 << BITS) for w, of in parts)
             difference = softmax.value[:, 1] - softmax.value[:, 0]
             toward = per_row @ embeddings.value
             embeddings.step(np.outer(per_row, difference).astype(np.float32) + decay * embeddings.value)
@@ -183,7 +193,7 @@ def scorer(model: dict):
     """A function from a text column to scores between 0 and 1."""
     def score(column: pa.Array) -> np.ndarray:
         out = [np.zeros(0)]
-        for part in text_slices(column):
+        for part in text_slices(column, SLICE_BYTES):
             data, found, hashes = split(part)
             worst = worst_windows(word_values(model["table"], data, found, hashes), found.bounds, model["empty"])
             out.append(1 / (1 + np.exp(-np.clip(worst * model["slope"] + model["offset"], -30, 30))))
