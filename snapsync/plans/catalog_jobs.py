@@ -58,12 +58,16 @@ FOLDED_TITLE_CATALOG_SQL = (
 
 
 def title_records(titles: DataFrame, genres: DataFrame, ratings: DataFrame, episodes: DataFrame,
-                  principals: DataFrame, names: DataFrame) -> DataFrame:
-    """One row per title with its genre names, rating, series title and credits."""
+                  principals: DataFrame, names: DataFrame, parents: DataFrame | None = None) -> DataFrame:
+    """One row per title with its genre names, rating, series title and credits.
+
+    Series titles are looked up in ``parents``, or in ``titles`` where these are all titles.
+    """
+    parents = titles if parents is None else parents
     own_genres = genres.groupBy("tconst").agg(
         F.sort_array(F.collect_list(F.struct("genre_id", "genre_name")))["genre_name"].alias("genres"))
     series = (episodes.select("tconst", F.col("parentTconst").alias("parent"))
-                      .join(titles.select(F.col("tconst").alias("parent"), F.col("primaryTitle").alias("seriesTitle")), "parent")
+                      .join(parents.select(F.col("tconst").alias("parent"), F.col("primaryTitle").alias("seriesTitle")), "parent")
                       .drop("parent"))
     # Credits without a person get a key of their own, which no person has: they spread over all tasks.
     person = F.coalesce("nconst", F.concat(F.lit("\x00"), "tconst"))
