@@ -80,29 +80,31 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return out.astype(np.int64)
 
 
-def _slots(spark: SparkSession, shards: np.ndarray, n_blocks: np.ndarray, seed: int) -> DataFrame:
-    """One row per slot of the mix: shard, source number, pass and block."""
+def _slots(spark: SparkSession, shards: np.ndarray, n_blocks: np.ndarray, seed: int, step: int = 100_000) -> DataFrame:
+    """One row per slot of the mix: shard, source number, pass and block.
+
+    The driver sends one row per shard and source; tasks count out the slots, ``step`` at a time.
+    """
     before = np.cumsum(shards, axis=0) - shards
-    step = 100_000
-    rows = [(int(i), int(s), int(before[i, s] + k), int(min(step, shards[i, s] - k)), int(n_blocks[s]))
-            for i, s in zip(*np.nonzero(shards), strict=True) for k in range(0, int(shards[i, s]), step)]
+    rows = [(int(i), int(s), int(before[i, s]), int(shards[i, s]), int(n_blocks[s]))
+            for i, s in zip(*np.nonzero(shards), strict=True)]
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for r in batch.itertuples(index=False):
-                slot = np.arange(r.first, r.first + r.n)
-                turn = slot // r.n_blocks
-                key = mix(turn.astype(np.uint64) + np.uint64((r.source_no << 24) + (seed << 48)))
-                block = permuted(slot % r.n_blocks, np.full(len(slot), r.n_blocks), key)
-                yield pd.DataFrame({"shard": r.shard, "source_no": r.source_no, "turn": turn, "block": block})
+                for first in range(r.first, r.first + r.n, step):
+                    slot = np.arange(first, min(first + step, r.first + r.n))
+                    turn = slot // r.n_blocks
+                    key = mix(turn.astype(np.uint64) + np.uint64((r.source_no << 24) + (seed << 48)))
+                    block = permuted(slot % r.n_blocks, np.full(len(slot), r.n_blocks), key)
+                    yield pd.DataFrame({"shard": r.shard, "source_no": r.source_no, "turn": turn, "block": block})
 
     table = spark.createDataFrame(rows, "shard long, source_no int, first long, n long, n_blocks long")
-    return table.repartition(max(1, min(len(rows), 1000))).mapInPandas(
-        expand, "shard long, source_no int, turn long, block long")
+    return table.repartition(max(1, min(len(rows), 10_000))).mapInPandas(expand, "shard long, source_no int, turn long, block long")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_passes: int = 3, block_words: int = 128,
-                shard_blocks: int = 65_536, seed: int = 0, text_col: str = "text", source_col: str = "source",
+                shard_blocks: int = 65_536, max_shards: int = 5_000, seed: int = 0, text_col: str = "text", source_col: str = "source",
                 order_col: str = "doc_id", bucket_rows: int = 20_000, carry: tuple[str, ...] = ()) -> DataFrame:
     """Which words of which document stand where in the mix.
 
@@ -111,7 +113,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_passe
     ``begin`` (its place in the source's line of words) and ``spans``: per pass, block and shard taken, the
     first and last + 1 word of the document (null for a document that is not taken).  Null and empty texts
     have no words and are never taken; repeated rows are documents of their own; an empty table gives no
-    rows.  Repeated runs give the same mix.
+    rows.  Repeated runs give the same mix.  Shards hold ``shard_blocks`` blocks, or more where the mix would
+    otherwise need over ``max_shards`` of them, so what the driver draws does not grow with the data.
     """
     spark = docs.sparkSession
     root = new_run_root(spark, "mixing")
@@ -149,6 +152,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_passe
     placed.write.parquet(f"{root}/placed")
     placed = spark.read.parquet(f"{root}/placed")
 
+    shard_blocks = max(shard_blocks, math.ceil(int(quotas.sum()) / max_shards))
     slots = _slots(spark, draw_shards(quotas, shard_blocks, seed), n_blocks, seed)
     chosen = slots.groupBy("source_no", "block").agg(
         F.sort_array(F.collect_list(F.struct("turn", "shard"))).alias("uses"))  # at most max_passes entries

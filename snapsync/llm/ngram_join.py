@@ -176,7 +176,7 @@ def _link_cells(rule: Rule):
         asks = np.flatnonzero([r[0] > 0 for r in cell])
         found, component = spanning_links(sets, asks, rule)
         rows = [(pivot, int(docs[a]), int(docs[b])) for a, b in found]
-        if len(asks) == 1 and len(cell) > 2:  # only the pivot has asked: tell who is left
+        if len(asks) == 1:  # only the pivot has asked: tell who is left
             rows += [(pivot, int(d), None) for d in docs[component != component[asks[0]]]]
         return rows
 

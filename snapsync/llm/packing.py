@@ -99,13 +99,31 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - at, lengths) + np.arange(int(lengths.sum()))
 
 
-def _pack_group(capacity: int, full: int, level: int):
-    """Pack all items of a task: rows (filled, members), where a member knows its offset in the item."""
+def _groups(batches: Iterator[pa.RecordBatch], group_size: int) -> Iterator[pa.Table]:
+    """The rows of a task in groups of ``group_size``; the last may be smaller."""
+    waiting, n = [], 0
+    for batch in batches:
+        while n + batch.num_rows >= group_size:
+            yield pa.Table.from_batches([*waiting, batch.slice(0, group_size - n)])
+            batch, waiting, n = batch.slice(group_size - n), [], 0
+        if batch.num_rows:
+            waiting.append(batch)
+            n += batch.num_rows
+    if n:
+        yield pa.Table.from_batches(waiting)
+
+
+def _pack_groups(capacity: int, full: int, level: int, group_size: int):
+    """Pack the items of a task by groups: rows (filled, members), where a member knows its offset in the item."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if rows is None or not len(rows):
-            return
+        sequence = (level << 56) + (TaskContext.get().partitionId() << 32)
+        for rows in _groups(batches, group_size):
+            packed = pack_rows(rows, sequence)
+            sequence += packed.num_rows
+            yield packed
+
+    def pack_rows(rows: pa.Table, sequence: int) -> pa.RecordBatch:
         sizes = rows["filled"].to_numpy()
         members = rows["members"].combine_chunks()
         counts = pc.list_value_length(members).to_numpy()
@@ -123,8 +141,8 @@ def _pack_group(capacity: int, full: int, level: int):
         fields["offset"] = pc.add(fields["offset"], pa.array(np.repeat(base, counts[order])))
         ends = np.append(0, np.cumsum(np.add.reduceat(counts[order], first))).astype(np.int32)
         filled = np.add.reduceat(sizes[order], first)
-        ids = (level << 56) + (TaskContext.get().partitionId() << 32) + np.arange(len(first), dtype=np.int64)
-        yield pa.record_batch(
+        ids = sequence + np.arange(len(first), dtype=np.int64)
+        return pa.record_batch(
             [pa.array(ids), pa.array(filled), pa.array(filled >= full),
              pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(fields.values(), fields.keys()))],
             names=["sequence_id", "filled", "final", "members"])
@@ -133,10 +151,11 @@ def _pack_group(capacity: int, full: int, level: int):
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, work_dir: str, group_size: int = 50_000, fan_in: int = 8,
-                nearly_full: float = 0.99) -> DataFrame:
+                nearly_full: float = 0.99, max_tasks: int = 10_000) -> DataFrame:
     """Give every piece a sequence and an offset there; sequences are gapless from 0.
 
-    ``pieces`` should be a written table (it is read twice) whose lengths are 1 to ``capacity``.
+    ``pieces`` should be a written table (it is read twice) whose lengths are 1 to ``capacity``.  A round has
+    one task per group, or ``max_tasks`` tasks that pack several groups one after another.
     """
     spark = pieces.sparkSession
     names = pieces.columns
@@ -149,7 +168,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, work_dir: str, group_size: int
     done, level = [], 0
     while True:
         path = f"{work_dir}/round={level}"
-        (items.repartition(groups).mapInArrow(_pack_group(capacity, int(nearly_full * capacity), level), schema)
+        # A task's share of a round-robin deal can exceed the mean by a few rows, which a group must still take.
+        room = group_size + group_size // 10 + 1000
+        (items.repartition(min(groups, max_tasks))
+              .mapInArrow(_pack_groups(capacity, int(nearly_full * capacity), level, room), schema)
               .write.parquet(path))
         packed = spark.read.schema(schema).parquet(path)
         before, left = left, packed.filter(~F.col("final")).count()

@@ -75,7 +75,7 @@ def components(rows, size, percent):
     return {(i, len(sets[i]), find(i)) for i in sets}
 
 
-@pytest.mark.parametrize("cell_rows", [1000, 1])
+@pytest.mark.parametrize("cell_rows", [1000, 2, 1])
 def test_near_duplicates_equal_brute_force(docs, rows, cell_rows):
     found = ngram_join.link_documents(docs, ngram_join.Rule(4, 85), cell_rows=cell_rows)
     assert {tuple(r) for r in found.collect()} == components(rows, 4, 85)
