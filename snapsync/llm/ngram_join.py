@@ -4,12 +4,13 @@ A document is the set of its distinct shingles.  Shingles are hashed into groups
 shingles per group make the document a point:
 
 1. Bring together.  Two sets that link differ in few shingles, so with one group more than that at
-   least one group holds the same shingles in both.  A hash of each group's shingles is a key, and
-   every link's two documents share a key.  The smallest document under a key gathers the others; a
-   pair that shares many keys is gathered once.
+   least one group holds the same shingles in both.  A hash of each group's shingles is a key.  There
+   are half as many groups again, so each document can leave out its most frequent keys, such as those
+   of a passage that many documents quote, and every link's two documents still share a key.  The
+   smallest document under a key gathers the others; a pair that shares many keys is gathered once.
 2. Search.  The gathered points go into an R-tree.  The sum of coordinate minima of two points, or of a
    point and a node's corner, bounds the shingles in common; what stays below the needed overlap is
-   passed over.
+   passed over.  Only documents that may link to another one go on with their texts.
 3. Verify.  Pairs that pass are compared exactly.  Documents already connected need no further link,
    so a group of thousands of copies costs about one comparison per document.
 
@@ -35,8 +36,9 @@ from .textarrays import lower_ascii, mix, powers, span_hashes, text_slices, wind
 
 U64 = np.uint64
 BAND = 1.5  # sizes within one band share a grouping
-POINT = 64  # coordinates of a point
+POINT = 64  # the least number of coordinates of a point
 SALTS = 16  # parts that the copies of one text are dealt to
+COUNTERS = 1 << 18  # counters that tell frequent keys from rare ones, whatever the number of keys
 
 
 @dataclass(frozen=True)
@@ -76,30 +78,66 @@ def _band(n: int) -> int:
 @lru_cache(maxsize=None)
 def _grouping(band: int, percent: int) -> tuple[int, int]:
     """Number of groups, and how many may differ, for links whose smaller set is in ``band``."""
-    smallest, largest = max(1, int(np.ceil(BAND ** band - 1e-6))), int(np.ceil(BAND ** (band + 1) + 1e-6))
-    differ = (100 - percent) * largest // percent
-    # Some groups stay empty; a few more make up for them.
-    empty = (differ + 1) * np.exp(-smallest / (differ + 1))
-    return differ + 1 + (int(np.ceil(1.5 * empty)) if differ else 0), differ
+    differ = (100 - percent) * int(np.ceil(BAND ** (band + 1) + 1e-6)) // percent
+    return differ + 1 + (differ + 1) // 2 if differ else 1, differ
 
 
-def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two linked sets share at least one."""
+def group_keys(shingles: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
+    """Per band the keys of all groups, and how many of them suffice.
+
+    Put the keys of all sets in any one order: two linked sets share one of their first that many keys.
+    At most ``differ`` keys of a set are not shared, so the first shared one has at most that many before it.
+    """
     n, out = len(shingles), []
     if not n:
-        return np.zeros(0, U64)
+        return out
     # Down to the band of the smallest set that can still link to this one.
     for band in range(_band(n), _band(max(1, -(-percent * n // 100))) - 1, -1):
         groups, differ = _grouping(band, percent)
-        group = (shingles >> U64(7)) % U64(groups)
         sums = np.zeros(groups, U64)
-        np.add.at(sums, group, mix(shingles ^ U64(0x5851F42D4C957F2D)))
-        filled = np.zeros(groups, bool)
-        filled[group] = True
-        # Sets with too many empty groups might share only those: then these count as well.
-        use = np.flatnonzero(filled) if filled.sum() > differ else np.arange(groups)
-        out.append(mix(mix(sums[use]) + U64(band << 40) + use.astype(U64)))
-    return np.concatenate(out)
+        np.add.at(sums, (shingles >> U64(7)) % U64(groups), mix(shingles ^ U64(0x5851F42D4C957F2D)))
+        out.append((mix(mix(sums) + U64(band << 40) + np.arange(groups, dtype=U64)), differ + 1))
+    return out
+
+
+def _key_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[tuple[np.ndarray, ...]]:
+    """Parts of (doc, keys, enough) as arrays: docs and needed numbers per list of keys, list lengths, keys."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            doc, keys, enough = batch.slice(start, rows).columns
+            lists = keys.flatten()
+            yield (np.repeat(doc.to_numpy(), keys.value_lengths().to_numpy()), enough.flatten().to_numpy(),
+                   lists.value_lengths().to_numpy(), lists.flatten().to_numpy())
+
+
+def key_counts(sets: DataFrame) -> np.ndarray:
+    """How many keys of all documents fall on each of a fixed number of counters."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for *_, keys in _key_parts(batches):
+            counts += np.bincount(keys & (COUNTERS - 1), minlength=COUNTERS)
+        at = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(at), pa.array(counts[at])], names=["counter", "n"])
+
+    counts = np.zeros(COUNTERS, np.int64)
+    found = sets.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rare_keys(sets: DataFrame) -> DataFrame:
+    """(key, doc): of each list of keys as many as suffice, those with the smallest counts."""
+    counts = sets.sparkSession.sparkContext.broadcast(key_counts(sets))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc, enough, lengths, keys in _key_parts(batches):
+            of = np.repeat(np.arange(len(lengths)), lengths)
+            order = np.lexsort((keys, counts.value[keys & (COUNTERS - 1)], of))
+            place = np.arange(len(keys)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            chosen = order[place < enough[of]]
+            yield pa.record_batch([pa.array(keys[chosen]), pa.array(doc[of[chosen]])], names=["key", "doc"])
+
+    return sets.mapInArrow(choose, "key long, doc long")
 
 
 def gathered(keys: DataFrame) -> DataFrame:
@@ -120,6 +158,24 @@ def gathered(keys: DataFrame) -> DataFrame:
     return keys.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(pairs, "pivot long, other long").distinct()
 
 
+def count_vector(shingles: np.ndarray) -> np.ndarray:
+    """The set as a point: shingles per group, in so many groups (a power of two) that each holds about eight."""
+    size = POINT
+    while True:
+        counts = np.bincount((shingles & U64(size - 1)).astype(np.int64), minlength=size)
+        if len(shingles) <= 8 * size and counts.max() < 256:
+            return counts.astype(np.uint8)
+        size *= 2
+
+
+def comparable(vectors: list[np.ndarray], room: int = 1 << 22) -> np.ndarray:
+    """The points with as many coordinates as the shortest one has, or fewer where many points need the room."""
+    size = min(map(len, vectors))
+    while size > POINT and size * len(vectors) > room:
+        size //= 2
+    return np.stack([v.reshape(-1, size).sum(axis=0, dtype=np.int32) for v in vectors])
+
+
 class RTree:
     """Points in nodes of up to ``fan`` children; a node knows its largest coordinates and smallest total."""
 
@@ -153,7 +209,7 @@ def spanning_links(sets: list[np.ndarray], queries: np.ndarray, rule: Rule) -> t
 
     ``queries`` are asked in order; between two sets that are connected already no link is sought.
     """
-    points = np.stack([np.bincount((s & U64(POINT - 1)).astype(np.int64), minlength=POINT) for s in sets])
+    points = comparable([count_vector(s) for s in sets])
     tree, component, found = RTree(points), np.arange(len(sets)), []
     for q in queries:
         if (component == component[q]).all():
@@ -168,56 +224,82 @@ def spanning_links(sets: list[np.ndarray], queries: np.ndarray, rule: Rule) -> t
     return found, component
 
 
-def _link_cells(rule: Rule):
-    """Link the documents of each cell; rows (pivot, cell, asks, doc, text) come sorted, askers first."""
-    def link(cell: list[tuple], pivot: int) -> list[tuple]:
-        docs = np.array([r[1] for r in cell])
-        sets = list(shingle_sets(pa.array([r[2] for r in cell]), rule.size))
-        asks = np.flatnonzero([r[0] > 0 for r in cell])
-        found, component = spanning_links(sets, asks, rule)
-        rows = [(pivot, int(docs[a]), int(docs[b])) for a, b in found]
-        if len(asks) == 1:  # only the pivot has asked: tell who is left
-            rows += [(pivot, int(d), None) for d in docs[component != component[asks[0]]]]
-        return rows
+def may_link(docs: np.ndarray, points: np.ndarray, asks: np.ndarray, rule: Rule) -> np.ndarray:
+    """Which documents may link to another one, by their points, if those that ``asks`` marks are compared with all."""
+    tree, found = RTree(points), np.zeros(len(docs), bool)
+    for q in np.flatnonzero(asks):
+        if found[q] and asks.all():
+            continue  # its partners ask for themselves
+        near = tree.search(points[q], rule)
+        near = near[docs[near] != docs[q]]
+        found[near] = True
+        found[q] |= len(near) > 0
+    return found
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, cell, out = None, [], []
 
-        def flush(rows):
-            pivot, a, b = zip(*rows, strict=True)
-            return pa.record_batch([pa.array(pivot, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64())],
-                                   names=["pivot", "a", "b"])
+def _by_cell(work, names: list[str]):
+    """Apply ``work(pivot, cell, rows)`` to the rows (asks, doc, content) of every cell; they come sorted by cell."""
+    def record_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names=names)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, rows, out = None, [], []
         for batch in batches:
             for part in range(0, batch.num_rows, 256):
-                for pivot, number, asks, doc, text in zip(*[c.to_pylist() for c in batch.slice(part, 256).columns],
-                                                          strict=True):
-                    if (pivot, number) != current:
-                        if cell:
-                            out += link(cell, current[0])
-                        current, cell = (pivot, number), []
-                    cell.append((asks, doc, text))
+                for pivot, cell, *row in zip(*[c.to_pylist() for c in batch.slice(part, 256).columns], strict=True):
+                    if (pivot, cell) != current:
+                        if rows:
+                            out += work(*current, rows)
+                        current, rows = (pivot, cell), []
+                    rows.append(row)
                 if len(out) > 10_000:
-                    yield flush(out)
+                    yield record_batch(out)
                     out = []
-        if cell:
-            out += link(cell, current[0])
+        if rows:
+            out += work(*current, rows)
         if out:
-            yield flush(out)
+            yield record_batch(out)
 
     return run
 
 
-def _linked(cells: DataFrame, texts: DataFrame, rule: Rule, path: str) -> DataFrame:
-    """Write and return what the cells (pivot, cell, asks, doc) find: links (a, b) and left-overs (a, null)."""
-    (cells.join(texts, "doc").select("pivot", "cell", "asks", "doc", "text")
-          .repartition("pivot", "cell").sortWithinPartitions("pivot", "cell", F.desc("asks"), "doc")
-          .mapInArrow(_link_cells(rule), "pivot long, a long, b long").write.parquet(path))
-    return cells.sparkSession.read.parquet(path)
+def _linked(cells: DataFrame, points: DataFrame, texts: DataFrame, rule: Rule, path: str, broadcast_rows: int) -> DataFrame:
+    """What the cells (pivot, cell, asks, doc) find: links (a, b), and who did not link to a pivot that asked alone (a, null)."""
+    spark = cells.sparkSession
+
+    def search(pivot: int, cell: int, rows: list) -> list[tuple]:
+        asks, docs, vectors = zip(*rows, strict=True)
+        near = may_link(np.array(docs), comparable([np.frombuffer(v, np.uint8) for v in vectors]), np.array(asks) > 0, rule)
+        return [(pivot, cell, *row) for row in zip(asks, docs, near.astype(int).tolist(), strict=True)]
+
+    def verify(pivot: int, cell: int, rows: list) -> list[tuple]:
+        docs = np.array([r[1] for r in rows])
+        sets = list(shingle_sets(pa.array([r[2] for r in rows]), rule.size))
+        asks = np.flatnonzero([r[0] > 0 for r in rows])
+        found, component = spanning_links(sets, asks, rule)
+        links = [(pivot, int(docs[a]), int(docs[b])) for a, b in found]
+        if all(r[0] in (0, 2) for r in rows):  # only the pivot has asked: tell who is left
+            links += [(pivot, int(d), None) for d in docs[~np.isin(component, component[asks])]]
+        return links
+
+    def sorted_cells(rows: DataFrame, content: str) -> DataFrame:
+        return (rows.select("pivot", "cell", "asks", "doc", content)
+                    .repartition("pivot", "cell").sortWithinPartitions("pivot", "cell", F.desc("asks"), "doc"))
+
+    (sorted_cells(cells.join(points, "doc"), "point")
+        .mapInArrow(_by_cell(search, ["pivot", "cell", "asks", "doc", "near"]),
+                    "pivot long, cell long, asks long, doc long, near long").write.parquet(f"{path}-near"))
+    searched = spark.read.parquet(f"{path}-near")
+    near = searched.filter("near = 1").drop("near").distinct()
+    few = near.count() <= broadcast_rows
+    (sorted_cells(texts.join(F.broadcast(near) if few else near, "doc"), "text")
+        .mapInArrow(_by_cell(verify, ["pivot", "a", "b"]), "pivot long, a long, b long").write.parquet(path))
+    far = searched.filter("near = 0 and asks = 0").select("pivot", F.col("doc").alias("a"), F.lit(None).cast("long").alias("b"))
+    return spark.read.parquet(path).unionByName(far)
 
 
 def link_documents(docs: DataFrame, rule: Rule = Rule(), text_col: str = "text", id_col: str = "doc_id",
-                   cell_rows: int = 1000, broadcast_ids: int = 500_000) -> DataFrame:
+                   cell_rows: int = 1000, broadcast_rows: int = 500_000) -> DataFrame:
     """Per row of ``docs``: its id, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
     Texts without words (null, empty, white space) have no shingles and link to nothing; rows without an
@@ -230,24 +312,31 @@ def link_documents(docs: DataFrame, rule: Rule = Rule(), text_col: str = "text",
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
-            n, first, second, keys, seen = [], [], [], [], set()
+            n, first, second, points, keys, enough, ends, seen = [], [], [], [], [], [], [0], set()
             for i, s in enumerate(shingle_sets(batch.column(1), rule.size)):
                 n.append(len(s))
                 first.append(int(s.sum().view(np.int64)) if len(s) else 0)
                 second.append(int(mix(s ^ U64(0xA5A5A5A5)).sum().view(np.int64)) if len(s) else 0)
+                points.append(count_vector(s).tobytes())
                 # A copy within the batch is found by its set; its keys would only repeat.
                 new = ids[i].is_valid and (first[-1], second[-1]) not in seen
                 if new:
                     seen.add((first[-1], second[-1]))
-                keys.append(group_keys(s, rule.percent).view(np.int64) if new else np.zeros(0, np.int64))
-            ends = np.append(0, np.cumsum([len(k) for k in keys])).astype(np.int32)
+                for found, needed in group_keys(s, rule.percent) if new else ():
+                    keys.append(found.view(np.int64))
+                    enough.append(needed)
+                ends.append(len(keys))
+            cuts = np.cumsum([0, *map(len, keys)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
+            ends = pa.array(ends, pa.int32())
             yield pa.record_batch([ids, pa.array(n, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
-                                   pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys)))]
-                                  if n else [ids, *[pa.array([], pa.int64())] * 3, pa.array([], pa.list_(pa.int64()))],
-                                  names=["doc", "n_shingles", "set_a", "set_b", "keys"])
+                                   pa.array(points, pa.binary()), pa.ListArray.from_arrays(ends, lists),
+                                   pa.ListArray.from_arrays(ends, pa.array(enough, pa.int32()))],
+                                  names=["doc", "n_shingles", "set_a", "set_b", "point", "keys", "enough"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    rows.mapInArrow(sketch, "doc long, n_shingles long, set_a long, set_b long, keys array<long>").write.parquet(f"{root}/sets")
+    rows.mapInArrow(sketch, "doc long, n_shingles long, set_a long, set_b long, point binary, keys array<array<long>>, "
+                            "enough array<int>").write.parquet(f"{root}/sets")
     sets = spark.read.parquet(f"{root}/sets")
 
     # Equal sets need no search: they are linked to their smallest document.  The join is salted, as one
@@ -255,25 +344,20 @@ def link_documents(docs: DataFrame, rule: Rule = Rule(), text_col: str = "text",
     same = (sets.filter("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
                 .agg(F.min("doc").alias("least"), F.max("doc").alias("most")).filter("least < most").drop("most")
                 .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
-    copies = (sets.drop("keys").withColumn("salt", F.pmod(F.xxhash64("doc"), F.lit(SALTS)).cast("int"))
+    copies = (sets.drop("point", "keys", "enough").withColumn("salt", F.pmod(F.xxhash64("doc"), F.lit(SALTS)).cast("int"))
                   .join(same, ["set_a", "set_b", "n_shingles", "salt"])
                   .filter("doc <> least").select(F.col("doc").alias("a"), F.col("least").alias("b")).distinct())
     copies.write.parquet(f"{root}/copies")
     copies = spark.read.parquet(f"{root}/copies")
 
-    pairs = gathered(sets.filter("doc is not null").select(F.explode("keys").alias("key"), "doc"))
+    pairs = gathered(rare_keys(sets.filter("doc is not null").select("doc", "keys", "enough")))
     for side in ("pivot", "other"):  # a copy stands for its smallest document
         pairs = (pairs.join(copies.select(F.col("a").alias(side), F.col("b").alias("least")), side, "left")
                       .withColumn(side, F.coalesce("least", side)).drop("least"))
     pairs.filter("pivot <> other").distinct().write.parquet(f"{root}/pairs")
     pairs = spark.read.parquet(f"{root}/pairs")
 
-    wanted = pairs.select(F.explode(F.array("pivot", "other")).alias("doc")).distinct()
-    few = wanted.count() <= broadcast_ids
-    texts = rows.filter("text is not null").join(F.broadcast(wanted) if few else wanted, "doc")
-    texts.write.parquet(f"{root}/texts")
-    texts = spark.read.parquet(f"{root}/texts")
-
+    texts, points = rows.filter("text is not null"), sets.select("doc", "point")
     sizes = pairs.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / cell_rows).cast("int").alias("cells"))
     member = F.pmod(F.xxhash64("other"), F.col("cells")).cast("int")
     members = pairs.join(sizes, "pivot").select("pivot", "cells", member.alias("cell"), F.col("other").alias("doc"))
@@ -281,10 +365,11 @@ def link_documents(docs: DataFrame, rule: Rule = Rule(), text_col: str = "text",
                           F.lit(2).alias("asks"), F.col("pivot").alias("doc"))
     # In a single cell everyone asks; in one of many only the pivot does at first.
     first = pivots.unionByName(members.select("pivot", "cell", (F.col("cells") == 1).cast("int").alias("asks"), "doc"))
-    found = _linked(first, texts, rule, f"{root}/links")
+    found = _linked(first, points, texts, rule, f"{root}/links", broadcast_rows)
     links = found.filter("b is not null").select("a", "b")
 
-    left = (found.filter("b is null").join(sizes.filter("cells > 1"), "pivot").select("pivot", F.col("a").alias("doc"), "cells"))
+    left = (found.filter("b is null").join(sizes.filter("cells > 1"), "pivot")
+                 .select("pivot", F.col("a").alias("doc"), "cells").distinct())
     askers = left.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / cell_rows).cast("int").alias("turns"))
     if not askers.isEmpty():
         # Who does not link to the pivot asks in every cell; many askers take turns.
@@ -295,7 +380,7 @@ def link_documents(docs: DataFrame, rule: Rule = Rule(), text_col: str = "text",
         asked = (members.join(askers, "pivot")
                         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
                         .select("pivot", (F.col("cell") * F.col("turns") + F.col("turn")).alias("cell"), F.lit(0).alias("asks"), "doc"))
-        more = _linked(asking.unionByName(asked), texts, rule, f"{root}/more-links")
+        more = _linked(asking.unionByName(asked), points, texts, rule, f"{root}/more-links", broadcast_rows)
         links = links.unionByName(more.filter("b is not null").select("a", "b"))
 
     roots = connected_components(links.unionByName(copies), f"{root}/components")

@@ -7,7 +7,7 @@ import os
 import re
 import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -103,8 +103,13 @@ def test_different_texts_under_one_id_stay(spark):
 
 def test_linked_sets_of_distant_sizes_share_a_key():
     shingles = np.random.default_rng(1).integers(0, 1 << 63, 18).astype(np.uint64)
-    for percent, size in ((60, 11), (30, 6), (80, 15)):
-        assert np.intersect1d(ngram_join.group_keys(shingles, percent), ngram_join.group_keys(shingles[:size], percent)).size
+    for percent, size, order in product((60, 30, 80), (18,), (0, 1 << 62, 0x5555 << 40)):
+        size = -(-percent * size // 100)
+        # Whatever the order of all keys, the first ones of both sets have one in common.
+        chosen = [np.concatenate([np.sort(keys ^ np.uint64(order))[:enough]
+                                  for keys, enough in ngram_join.group_keys(s, percent)])
+                  for s in (shingles, shingles[:size])]
+        assert np.intersect1d(*chosen).size
 
 
 def test_quality_counts(docs, rows):
