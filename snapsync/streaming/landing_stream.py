@@ -19,7 +19,7 @@ from ..session import written
 from ..sources import landing as L
 from ..sources.store import TableStore
 from .newest_wins import NewestWinsSync
-from .snapshot_stream import Finished, batch_name
+from .snapshot_stream import Finished, batch_name, completion
 
 STAMP = ("snapshot_date", L.FILE, L.LINE_NO)
 STAMP_TYPES = (T.DateType(), T.StringType(), T.LongType())
@@ -59,11 +59,11 @@ def start_landing_stream(spark: SparkSession, sync: NewestWinsSync, folder: str,
                 .option("maxFilesPerTrigger", max_files).load(folder))
     meta = L.with_file_metadata(raw)
 
+    complete = completion(sync, SNAPSHOT_TABLES, finished)
+
     def merge(batch, batch_id):
         apply_landed_batch(sync, batch, batch_name(checkpoint, batch_id))
-        if day := finished():
-            for spec in SNAPSHOT_TABLES:
-                sync.complete(spec, day)
+        complete()
 
     writer = meta.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -78,7 +78,10 @@ class NewestWinsSync:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table as it stands: the newest row of each key."""
-        return self._newest(spec, self.store.read(spec.name, self.schema(spec)).unionByName(self.arrivals(spec)))
+        keyed = self.store.read(spec.name, self.schema(spec))
+        if self.store.current_version(self.arrivals_table(spec)) <= self.folded_segments(spec):
+            return keyed  # every arrival is folded, so it has one row per key
+        return self._newest(spec, keyed.unionByName(self.arrivals(spec)))
 
     def rejects(self, spec: TableSpec) -> DataFrame:
         """Rows that broke a key or width constraint, with their stamp."""
@@ -113,7 +116,8 @@ class NewestWinsSync:
         """
         arrivals, date = self.arrivals(spec), F.col(self.stamp[0])
         last_segment = self.store.current_version(self.arrivals_table(spec))
-        days = [d for d in snapshot_dates(arrivals, self.stamp[0]) if through is None or d <= through]
+        arrived = snapshot_dates(arrivals, self.stamp[0])
+        days = [d for d in arrived if through is None or d <= through]
         if not days:
             return
         if any(ls.table == spec.name for ls in self.lists.lists):
@@ -121,7 +125,8 @@ class NewestWinsSync:
                 self.lists.extend_lists(spec, self._newest(spec, arrivals.filter(date == F.lit(day))))
         finished = date <= F.lit(days[-1])
         # Rows of open snapshots move to a new segment before the keyed table lets go of the old ones.
-        self.store.append(self.arrivals_table(spec), arrivals.filter(~finished))
+        if len(days) < len(arrived):
+            self.store.append(self.arrivals_table(spec), arrivals.filter(~finished))
         keyed = self.store.read(spec.name, self.schema(spec)).unionByName(arrivals.filter(finished))
         version = self.store.next_version(spec.name)
         fs.write_text(self.spark, self._folded_mark(spec, version), str(last_segment))

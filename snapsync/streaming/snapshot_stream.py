@@ -35,6 +35,24 @@ def snapshot_sync(spark: SparkSession, store: TableStore, lists=DEFAULT_LISTS) -
 Finished = Callable[[], datetime.date | None]
 
 
+def completion(sync: NewestWinsSync, specs: Sequence[TableSpec], finished: Finished) -> Callable[[], None]:
+    """What a stream calls after every batch: it takes snapshots in once ``finished`` names a later date than before.
+
+    Completing rewrites the keyed tables, so it is done per snapshot and not per batch.  Rows that come late for a
+    completed snapshot count at once and are folded with the next one.
+    """
+    done = None
+
+    def after_batch() -> None:
+        nonlocal done
+        day = finished()
+        if day and (done is None or day > done):
+            for spec in specs:
+                sync.complete(spec, day)
+            done = day
+    return after_batch
+
+
 def batch_name(checkpoint: str, batch_id: int) -> str:
     """A name for a batch that a replay repeats and no other stream uses."""
     return f"{zlib.crc32(checkpoint.encode()):08x}-{batch_id}"
@@ -48,10 +66,11 @@ def start_table_stream(spark: SparkSession, sync: NewestWinsSync, spec: TableSpe
     stream = (spark.readStream.schema(landed_schema(spec)).option("maxFilesPerTrigger", max_files)
                    .option("recursiveFileLookup", "true").parquet(folder))
 
+    complete = completion(sync, [spec], finished)
+
     def merge(batch, batch_id):
         sync.apply(spec, batch, batch_name(checkpoint, batch_id))
-        if day := finished():
-            sync.complete(spec, day)
+        complete()
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

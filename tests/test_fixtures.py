@@ -26,7 +26,7 @@ from snapsync.sources import landing as L
 from snapsync.sources.jdbc import upsert_statement
 from snapsync.sources.store import TableStore
 from snapsync.sources.tsv_export import read_hashed_tsv, write_hashed_tsv
-from snapsync.streaming.snapshot_stream import snapshot_sync
+from snapsync.streaming.snapshot_stream import completion, snapshot_sync
 
 D1, D2 = datetime.date(2026, 11, 1), datetime.date(2026, 11, 8)
 
@@ -404,6 +404,19 @@ def test_finished_snapshots_are_not_read_again(spark):
     assert stream.read(TITLE_BASICS).count() == 3
 
 
+def test_a_stream_completes_each_snapshot_once():
+    calls = []
+
+    class Recorder:
+        def complete(self, spec, day):
+            calls.append((spec.name, day))
+    days = iter([None, D1, D1, D1, D2, D2])
+    after_batch = completion(Recorder(), [TITLE_BASICS], lambda: next(days))
+    for _ in range(6):
+        after_batch()
+    assert calls == [(TITLE_BASICS.name, D1), (TITLE_BASICS.name, D2)]
+
+
 def test_landed_files_are_read_once(spark, monkeypatch):
     # A made-up plain file and a gzipped one; every frame that is written is looked at for scans of text.
     root = fresh_dir(spark)
