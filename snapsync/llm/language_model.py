@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from .labelled import held_out_fold
 from .textarrays import Texts, lower_ascii, span_hashes, sum_by_text, text_slices, words
 
 FREQUENT = 1 << 18  # most words whose counts travel with the tasks
+PLACE_BITS = 19  # highest bits of a hash by which frequent words are found
 TURNS = (0.03, 0.2, 1.0)  # upper ends of the shares of documents
 BLOCK = 2048  # weights are averaged in blocks of so many
 
@@ -70,19 +72,42 @@ class Vocabulary:
     by_id: np.ndarray  # training tokens of each id
     rare_shares: np.ndarray  # log10 of what one count is worth inside each ending class
 
+    @cached_property
+    def first_places(self) -> np.ndarray:
+        """Where the words with each value of their hash's highest bits begin."""
+        return np.searchsorted(self.words, np.arange(-1 << PLACE_BITS - 1, 1 << PLACE_BITS - 1) << 64 - PLACE_BITS).astype(np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each word among the frequent ones, or their number where it is not one of them."""
+        n = len(self.words)
+        at = self.first_places[(hashes >> 64 - PLACE_BITS) + (1 << PLACE_BITS - 1)]
+        ordered = np.append(self.words, np.iinfo(np.int64).max)
+        found = ordered[at]
+        behind = np.flatnonzero(found < hashes)
+        while len(behind):  # hashes are spread evenly, so few words share their highest bits
+            at[behind] += 1
+            found[behind] = ordered[at[behind]]
+            behind = behind[found[behind] < hashes[behind]]
+        at[found != hashes] = n
+        return at
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all tokens with an end after each text, their bounds, counts (-1: not frequent) and hashes."""
         ids, bounds, counts, hashes = [], [np.zeros(1, np.int64)], [], []
+        known_ids, known_counts = np.append(self.ids, -1), np.append(self.counts, -1)
         for texts in text_slices(column):
             found, endings, word_bounds = word_codes(texts)
-            at = np.minimum(np.searchsorted(self.words, found), max(len(self.words) - 1, 0))
-            known = self.words[at] == found if len(self.words) else np.zeros(len(found), bool)
-            own = np.where(known, self.ids[at], -1) if len(self.words) else np.full(len(found), -1)
-            after = word_bounds[1:]
-            ids.append(np.insert(np.where(own >= 0, own, model.N_COMMON + endings), after, 0))
-            counts.append(np.insert(np.where(known, self.counts[at], -1) if len(self.words) else own, after, self.n_ends))
-            hashes.append(np.insert(found, after, 0))
-            bounds.append(after + np.arange(1, len(texts) + 1) + bounds[-1][-1])
+            at = self.find(found)
+            own = known_ids[at]
+            after = word_bounds[1:] + np.arange(1, len(texts) + 1)
+            is_word = np.ones(after[-1], bool)
+            is_word[after - 1] = False
+            for parts, values, end in ((ids, np.where(own >= 0, own, model.N_COMMON + endings), 0),
+                                       (counts, known_counts[at], self.n_ends), (hashes, found, 0)):
+                tokens = np.full(len(is_word), end, np.int64)
+                tokens[is_word] = values
+                parts.append(tokens)
+            bounds.append(after + bounds[-1][-1])
         empty = np.zeros(0, np.int64)
         return tuple(np.concatenate(x or [empty]) for x in (ids, bounds, counts, hashes))
 

@@ -84,99 +84,120 @@ class Lanes:
         self.targets, self.inputs = ids[self.order], before[self.order]
 
     def windows(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Places of a window's tokens, step by lane, and how many lanes each step has."""
+        """Places of a window's tokens, step after step, and how many lanes each step has."""
         for first in range(0, int(self.lengths[0]), STEPS):
             steps = np.arange(first, min(first + STEPS, int(self.lengths[0])))
             active = np.searchsorted(-self.lengths, -steps, "left")
-            yield self.starts[None, :active[0]] + steps[:, None], active
+            yield np.concatenate([self.starts[:n] + step for step, n in zip(steps.tolist(), active.tolist())]), active
 
 
 def _run(weights: Weights, inputs: np.ndarray, active: np.ndarray, state: np.ndarray, keep: bool):
-    """States after each step of a window, and what backpropagation needs."""
-    states, kept, h = [], [], state
-    for row, n in zip(inputs, active.tolist(), strict=True):
-        x = row[:n]
-        h = h[:n] * (x != START)[:, None].astype(np.float32)
-        drive, pull = weights["inputs"][x], h @ weights["recurrent"]
-        gates = drive[:, :2 * HIDDEN] + pull[:, :2 * HIDDEN]
-        np.tanh(gates * np.float32(0.5), out=gates)
+    """States after all steps of a window (a column for each token, step after step), the last step's
+    states, and what backpropagation needs."""
+    drive = np.ascontiguousarray(weights["inputs"][inputs].T)
+    turned = weights["recurrent"].T.copy()
+    for gates in (drive[:2 * HIDDEN], turned[:2 * HIDDEN]):
+        gates *= np.float32(0.5)  # a logistic gate is a tanh of half its input
+    states, kept, h, end = np.empty((HIDDEN, len(inputs)), np.float32), [], state, 0
+    for n in active.tolist():
+        here = slice(end, end + n)
+        end += n
+        h = h[:, :n] * (inputs[here] != START)
+        pull = turned @ h
+        gates, candidate = pull[:2 * HIDDEN], pull[2 * HIDDEN:]
+        gates += drive[:2 * HIDDEN, here]
+        np.tanh(gates, out=gates)
         gates += np.float32(1)
         gates *= np.float32(0.5)
-        update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(drive[:, 2 * HIDDEN:] + reset * pull[:, 2 * HIDDEN:])
+        update, reset = gates[:HIDDEN], gates[HIDDEN:]
+        new = reset * candidate
+        new += drive[2 * HIDDEN:, here]
+        np.tanh(new, out=new)
         if keep:
-            kept.append((x, h, update, reset, pull[:, 2 * HIDDEN:], new))
+            kept.append((h, update, reset, candidate, new))
         h = h + update * (new - h)
-        states.append(h)
-    return states, kept
+        states[:, here] = h
+    return states, h, kept
+
+
+def _columns(values: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The columns of ``values`` in another order; whole rows of the transposed array are moved."""
+    return np.take(np.ascontiguousarray(values.T), order, axis=0).T
 
 
 def _softmax(states: np.ndarray, matrix: np.ndarray, bias: np.ndarray, chosen: np.ndarray, learning: bool):
-    """Log-probability of each row's choice and, when ``learning``, the error of all choices."""
-    shares = states @ matrix
-    shares += bias
-    at = np.arange(len(states))
-    own = shares[at, chosen]
+    """Log-probability of each column's choice and, when ``learning``, the error of all choices."""
+    shares = matrix.T @ states
+    shares += bias[:, None]
+    at = np.arange(len(chosen))
+    own = shares[chosen, at]
     np.exp(shares, out=shares)  # weights are bounded, so this cannot overflow
-    total = shares @ np.ones(shares.shape[1], np.float32)
+    total = np.ones(len(shares), np.float32) @ shares
     if learning:
-        shares *= (1 / total)[:, None]
-        shares[at, chosen] -= 1
+        shares *= 1 / total
+        shares[chosen, at] -= 1
     return own - np.log(total), shares
 
 
 def _outputs(weights: Weights, states: np.ndarray, targets: np.ndarray, gradients: Weights | None):
     """Natural log-probability of each target; with ``gradients``, also fills these and returns the states'."""
-    common = targets < N_COMMON
-    own = np.where(common, targets // CLASS_SIZE, targets - N_COMMON + N_CLASSES)
+    own = np.where(targets < N_COMMON, targets // CLASS_SIZE, targets - N_COMMON + N_CLASSES)
+    # Tokens of a class stand side by side.
+    order = np.argsort(own.astype(np.int16), kind="stable")
+    own, targets, states = own[order], targets[order], _columns(states, order)
+    cuts = np.searchsorted(own, np.arange(N_CLASSES + 1)).tolist()
     learning, back = gradients is not None, None
-    out, error = _softmax(states, weights["to_class"], weights["class_bias"], own, learning)
+    logs, error = _softmax(states, weights["to_class"], weights["class_bias"], own, learning)
     if learning:
-        gradients["to_class"], gradients["class_bias"] = states.T @ error, error.sum(axis=0)
-        back = error @ weights["to_class"].T
+        gradients["to_class"], gradients["class_bias"] = states @ error.T, error.sum(axis=1)
         gradients["to_word"], gradients["word_bias"] = (np.zeros(SHAPES[k], np.float32) for k in ("to_word", "word_bias"))
-    order = np.argsort(own.astype(np.int16), kind="stable")
-    cuts = np.searchsorted(own[order], np.arange(N_CLASSES + 1))
-    for k in range(N_CLASSES):
-        rows = order[cuts[k]:cuts[k + 1]]
-        if not len(rows):
+        errors = weights["to_class"] @ error
+    for k, (first, last) in enumerate(zip(cuts, cuts[1:])):
+        if first == last:
             continue
-        inside = states[rows]
-        logs, error = _softmax(inside, weights["to_word"][k], weights["word_bias"][k], targets[rows] % CLASS_SIZE, learning)
-        out[rows] += logs
+        inside = states[:, first:last]
+        more, error = _softmax(inside, weights["to_word"][k], weights["word_bias"][k], targets[first:last] % CLASS_SIZE, learning)
+        logs[first:last] += more
         if learning:
-            gradients["to_word"][k], gradients["word_bias"][k] = inside.T @ error, error.sum(axis=0)
-            back[rows] += error @ weights["to_word"][k].T
-    return out, back
+            gradients["to_word"][k], gradients["word_bias"][k] = inside @ error.T, error.sum(axis=1)
+            errors[:, first:last] += weights["to_word"][k] @ error
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    if learning:
+        back = np.ascontiguousarray(_columns(errors, place))
+    return logs[place], back
 
 
-def _backward(weights: Weights, kept: list, back: np.ndarray, gradients: Weights) -> None:
+def _backward(weights: Weights, inputs: np.ndarray, kept: list, back: np.ndarray, gradients: Weights) -> None:
     """Gradients of the recurrent part, from the last step of the window to its first."""
-    drive, pull = (np.empty((len(back), 3 * HIDDEN), np.float32) for _ in range(2))
-    end, carry, turned = len(back), np.zeros((0, HIDDEN), np.float32), weights["recurrent"].T.copy()
-    for x, h, update, reset, candidate, new in reversed(kept):
-        here = slice(end - len(x), end)
-        end -= len(x)
-        d = back[here]
-        d[:len(carry)] += carry
+    # Errors of both gates, of the candidate's recurrent part and of the candidate.
+    errors = np.empty((4 * HIDDEN, len(inputs)), np.float32)
+    end, carry = len(inputs), np.zeros((HIDDEN, 0), np.float32)
+    for h, update, reset, candidate, new in reversed(kept):
+        here = slice(end - h.shape[1], end)
+        end = here.start
+        d, own = back[:, here], errors[:, here]
+        d[:, :carry.shape[1]] += carry
         passed = d * update
         d -= passed
         d_new = passed * (1 - new * new)
-        drive[here, 2 * HIDDEN:] = d_new
-        drive[here, :HIDDEN] = passed * (new - h) * (1 - update)
+        own[3 * HIDDEN:] = d_new
+        passed *= new - h
+        np.multiply(passed, 1 - update, out=own[:HIDDEN])
         d_new *= reset
-        drive[here, HIDDEN:2 * HIDDEN] = d_new * candidate * (1 - reset)
-        pull[here, :2 * HIDDEN], pull[here, 2 * HIDDEN:] = drive[here, :2 * HIDDEN], d_new
-        carry = pull[here] @ turned
+        own[2 * HIDDEN:3 * HIDDEN] = d_new
+        d_new *= candidate
+        np.multiply(d_new, 1 - reset, out=own[HIDDEN:2 * HIDDEN])
+        carry = weights["recurrent"] @ own[:3 * HIDDEN]
         carry += d
-        carry[x == START] = 0
-    gradients["recurrent"] = np.concatenate([k[1] for k in kept]).T @ pull
-    x = np.concatenate([k[0] for k in kept])
-    order = np.argsort(x.astype(np.int16), kind="stable")
-    x = x[order]
+        carry[:, inputs[here] == START] = 0
+    gradients["recurrent"] = np.concatenate([k[0] for k in kept], axis=1) @ errors[:3 * HIDDEN].T
+    order = np.argsort(inputs.astype(np.int16), kind="stable")
+    x = inputs[order]
     first = np.flatnonzero(np.diff(x, prepend=-1))
+    errors[2 * HIDDEN:3 * HIDDEN] = errors[3 * HIDDEN:]
     gradients["inputs"] = np.zeros(SHAPES["inputs"], np.float32)
-    gradients["inputs"][x[first]] = np.add.reduceat(drive[order], first, axis=0)
+    gradients["inputs"][x[first]] = np.add.reduceat(_columns(errors[:3 * HIDDEN], order).T, first, axis=0)
 
 
 class Trainer:
@@ -190,16 +211,13 @@ class Trainer:
     def learn(self, ids: np.ndarray, bounds: np.ndarray) -> None:
         """Go once through some documents; document i is ``ids[bounds[i]:bounds[i + 1]]``, never empty."""
         lanes = Lanes(ids, bounds)
-        state = np.zeros((len(lanes.lengths), HIDDEN), np.float32)
+        state = np.zeros((HIDDEN, len(lanes.lengths)), np.float32)
         for places, active in lanes.windows():
-            inside = np.arange(places.shape[1]) < active[:, None]
-            places = np.where(inside, places, 0)
-            states, kept = _run(self.weights, lanes.inputs[places], active, state, True)
-            gradients: Weights = {}
-            _, back = _outputs(self.weights, np.concatenate(states), lanes.targets[places[inside]], gradients)
-            _backward(self.weights, kept, back, gradients)
-            self._step(gradients, int(active.sum()))
-            state = states[-1]
+            inputs, gradients = lanes.inputs[places], {}
+            states, state, kept = _run(self.weights, inputs, active, state, True)
+            _, back = _outputs(self.weights, states, lanes.targets[places], gradients)
+            _backward(self.weights, inputs, kept, back, gradients)
+            self._step(gradients, len(places))
         self.tokens += len(ids)
 
     def _step(self, gradients: Weights, n: int) -> None:
@@ -222,11 +240,8 @@ def log_probabilities(weights: Weights, ids: np.ndarray, bounds: np.ndarray) ->
     if not len(ids):
         return out
     lanes = Lanes(ids, bounds)
-    state = np.zeros((len(lanes.lengths), HIDDEN), np.float32)
+    state = np.zeros((HIDDEN, len(lanes.lengths)), np.float32)
     for places, active in lanes.windows():
-        inside = np.arange(places.shape[1]) < active[:, None]
-        states, _ = _run(weights, lanes.inputs[np.where(inside, places, 0)], active, state, False)
-        here = places[inside]
-        out[lanes.order[here]], _ = _outputs(weights, np.concatenate(states), lanes.targets[here], None)
-        state = states[-1]
+        states, state, _ = _run(weights, lanes.inputs[places], active, state, False)
+        out[lanes.order[places]], _ = _outputs(weights, states, lanes.targets[places], None)
     return out

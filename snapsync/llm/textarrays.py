@@ -107,6 +107,21 @@ def words(texts: Texts) -> Words:
     return runs(texts, (~is_space(texts.data)).view(np.uint8))
 
 
+def _inverse(x: int) -> int:
+    return pow(x, -1, 1 << 64)
+
+
+_BLOCK = len(_POWERS)
+_INVERSES = np.array([_inverse(int(x)) for x in _POWERS], U64)
+_BLOCK_POWER = int(_POWERS[-1]) * int(BASE) % (1 << 64)
+
+
+def _geometric(factor: int, n: int) -> np.ndarray:
+    out = np.full(n, factor, U64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range, equal for equal bytes wherever they stand.
 
@@ -114,12 +129,21 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """
     if not len(starts):
         return np.zeros(0, U64)
-    lengths = ends - starts
-    at = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum()), dtype=np.int64) - np.repeat(at, lengths)
-    table = _POWERS if lengths.max() <= len(_POWERS) else powers(int(lengths.max()))
-    values = (data[place + np.repeat(starts, lengths)].astype(U64) + U64(1)) * table[place]
-    return mix(np.add.reduceat(values, at) + lengths.astype(U64) * U64(0xD6E8FEB86659FD93))
+    # Every byte is weighed by its place in ``data``; a range's sum is then divided by the weight of its start.
+    origin, n = int(starts[0]), int(ends[-1] - starts[0])
+    blocks = -(-n // _BLOCK)
+    values = np.zeros((blocks, _BLOCK), U64)
+    flat = values.reshape(-1)
+    np.add(data[origin:origin + n], U64(1), out=flat[:n], dtype=U64)
+    values *= _POWERS
+    values *= _geometric(_BLOCK_POWER, blocks)[:, None]
+    edges = np.empty(2 * len(starts), np.int64)
+    edges[::2], edges[1::2] = starts, ends
+    edges -= origin
+    sums = np.add.reduceat(flat[:n], edges[:-1])[::2]  # the last range ends with the bytes
+    first = edges[::2]
+    sums = sums * _INVERSES[first % _BLOCK] * _geometric(_inverse(_BLOCK_POWER), blocks)[first // _BLOCK]
+    return mix(sums + (ends - starts).astype(U64) * U64(0xD6E8FEB86659FD93))
 
 
 def window_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
