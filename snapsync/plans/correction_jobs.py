@@ -15,6 +15,7 @@ from ..operators.normalize import bridge_pairs, split_explode
 from ..operators.quality import row_key
 from ..presets import GENRES, NAME_BASICS, SNAPSHOT_TABLES, TEXT_BYTES, TITLE_BASICS
 from ..session import written
+from ..sources.catalog import read_table
 from ..spec import HASH_COLUMN, TableSpec
 from .prepare import VIOLATIONS, clean_snapshot, dedupe_and_hash, flag_violations, prepare_snapshots
 from .sync import SnapshotSync, StepCounts
@@ -113,8 +114,9 @@ def replay_rejects(sync: SnapshotSync, spec: TableSpec, snapshots: DataFrame, re
 
 def rejects_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Titles and persons stored after their name columns were widened and the refused rows loaded again."""
-    sync, counts = run_build(spark, folder, "rejects_replay", later_dates=True, layouts=False)
-    sources = sources_in(spark, folder)
+    specs = (TITLE_BASICS, NAME_BASICS)
+    sync, counts = run_build(spark, folder, "rejects_replay", later_dates=True, layouts=False, specs=specs)
+    sources = {s.name: read_table(spark, folder, s.name) for s in specs}
     frames = []
     for spec in (widened(TITLE_BASICS, ["primaryTitle", "originalTitle"]), widened(NAME_BASICS, ["primaryName"])):
         if any(c.rejected for c in counts if c.table_name == spec.name):

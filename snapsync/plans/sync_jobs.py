@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,17 +140,19 @@ def _stored_keys(sync: SnapshotSync) -> DataFrame:
     return reduce(DataFrame.unionByName, [stored_keys_frame(s, sync.read(s)) for s in SNAPSHOT_TABLES])
 
 
-def run_build(spark: SparkSession, folder: str, label: str, later_dates: bool, layouts: bool = True):
+def run_build(spark: SparkSession, folder: str, label: str, later_dates: bool, layouts: bool = True,
+              specs: Sequence[TableSpec] = SNAPSHOT_TABLES):
     """First load of the first snapshot (tables reset, lookups laid out, genres built),
-    then, with ``later_dates``, every later snapshot in date order.  Reports go without ``layouts``."""
-    sources = sources_in(spark, folder)
+    then, with ``later_dates``, every later snapshot in date order.  Reports go without ``layouts``;
+    jobs on a few tables name them in ``specs``."""
+    sources = {s.name: read_table(spark, folder, s.name) for s in specs}
     dates = _all_dates(sources)
     store = TableStore(spark, new_run_root(spark, label))
     sync = SnapshotSync(spark, store, lists=DEFAULT_LISTS)
-    sync.reset(SNAPSHOT_TABLES)
-    counts = sync.apply_tables(sources, SNAPSHOT_TABLES, dates[:1])
+    sync.reset(specs)
+    counts = sync.apply_tables(sources, specs, dates[:1])
     if later_dates:
-        counts += sync.apply_tables(sources, SNAPSHOT_TABLES, dates[1:])
+        counts += sync.apply_tables(sources, specs, dates[1:])
     store.write(LOAD_REPORT, sync.counts_frame(counts).coalesce(1))
     if layouts:
         write_lookup_layouts(store, sync.read(TITLE_BASICS), sync.read(NAME_BASICS))

@@ -64,6 +64,12 @@ def test_replay_equals_a_sync_with_wide_columns(spark, data_dir, scale):
     assert any(r.replayed for r in rows)
 
 
+def test_replay_needs_only_titles_and_persons(spark, data_dir, tmp_path):
+    for name in ("title_basics", "name_basics"):
+        (tmp_path / f"{name}.parquet").symlink_to(os.path.join(data_dir, "odd", f"{name}.parquet"))
+    assert {r.table_name for r in C.rejects_replay(spark, str(tmp_path)).collect()} == {"title_basics", "name_basics"}
+
+
 def test_database_holds_what_the_store_holds(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     rows = D.database_sync(spark, folder).collect()
