@@ -43,15 +43,15 @@ def _first(df: DataFrame, n: int, by: str, *order: str | Column) -> DataFrame:
               .filter(F.col("_place") <= n).drop("_place"))
 
 
-def _compared(top: int) -> Column:
-    """The ``top`` best of ``partners`` for the class ``c``: similarity (negated, to sort), first owner, shared, owners."""
-    others = F.filter("partners", lambda p: p["first"] != F.col("c.first"))
+def _compared(c: Column, partners: str, top: int) -> Column:
+    """The ``top`` best of ``partners`` for the class ``c``: similarity (negated, to sort), first owner, shared, other owners."""
+    others = F.filter(partners, lambda p: p["first"] != c["first"])
     counted = F.transform(others, lambda p: F.struct(
-        F.size(F.array_intersect(p["members"], F.col("c.members"))).alias("shared"), p.alias("p")))
+        F.size(F.array_intersect(p["members"], c["members"])).alias("shared"), p.alias("p")))
     # Quotients of numbers below 2 ** 26 are equal as doubles only where the fractions are equal.
     scored = F.transform(counted, lambda x: F.struct(
-        (-x["shared"] / (F.col("c.size") + x["p"]["size"] - x["shared"])).alias("distance"),
-        x["p"]["first"].alias("first"), x["shared"].alias("shared"), x["p"]["owners"].alias("owners")))
+        (-x["shared"] / (c["size"] + x["p"]["size"] - x["shared"])).alias("distance"),
+        x["p"]["first"].alias("first"), x["shared"].alias("shared"), F.slice(x["p"]["owners"], 2, top).alias("more")))
     return F.slice(F.sort_array(scored), 1, top)
 
 
@@ -80,30 +80,37 @@ def most_similar(pairs: DataFrame, owner: str, member: str, top: int = 10, group
                                              "members", "owners").alias("c")), "member-classes")
 
     # A class is its own best partner where several owners have the same set.
-    found = [classes.filter(F.size("c.owners") > 1).select(
-        F.col("c.first").alias("class"), F.lit(-1.0).alias("distance"), "c.first", F.col("c.size").alias("shared"), "c.owners")]
+    found = [classes.filter(F.size("c.owners") > 1).select(F.col("c.first").alias("class"), F.array(F.struct(
+        F.lit(-1.0).alias("distance"), "c.first", F.col("c.size").alias("shared"), F.slice("c.owners", 2, top).alias("more"))).alias("best"))]
     groups, depth = classes.select("c", F.explode(F.transform("c.members", lambda m: F.array(m))).alias("key")), 1
     while True:
-        groups = written(groups, "member-groups")
-        if groups.isEmpty():
+        # A group that is not crowded is compared where it is gathered; of a crowded one the first few partners are kept.
+        gathered = (_first(groups, group_size + 1, "key", "c.size", "c.first").groupBy("key")
+                    .agg(F.sort_array(F.collect_list("c")).alias("partners")).filter(F.size("partners") > 1))
+        crowded = F.size("partners") > group_size
+        gathered = gathered.select("key", "partners", crowded.alias("crowded"), F.explode(
+            F.when(crowded, F.slice("partners", 1, 1)).otherwise(F.col("partners"))).alias("c"))
+        gathered = written(gathered.select(
+            F.when(F.col("crowded"), F.col("key")).alias("key"), F.when(F.col("crowded"), F.slice("partners", 1, top + 1)).alias("partners"),
+            F.col("c.first").alias("class"), _compared(F.col("c"), "partners", top).alias("best")), "partners-met")
+        found.append(gathered.filter("partners IS NULL").select("class", "best"))
+        lists = gathered.filter("partners IS NOT NULL").select("key", "partners")
+        if lists.isEmpty():
             break
-        sizes = groups.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        partners = (_first(groups, group_size, "key", "c.size", "c.first").groupBy("key")
-                    .agg(F.sort_array(F.collect_list("c")).alias("partners")))
-        crowded = F.col("n") > group_size
-        lists = written(partners.join(sizes, "key").select(
-            "key", crowded.alias("crowded"), F.when(crowded, F.slice("partners", 1, top + 1)).otherwise(F.col("partners")).alias("partners")),
-            "partner-lists")
-        met = written(join_with_heavy_keys(groups, lists, "key").select("c", "key", "crowded", _compared(top).alias("best")), "partners-met")
-        found.append(met.select(F.col("c.first").alias("class"), F.inline("best")))
-        groups = (met.filter("crowded").groupBy("c").agg(F.sort_array(F.collect_list("key")).alias("keys"))
-                     .filter(F.size("keys") > 1).select("c", F.explode(_refined(depth)).alias("key")))
+        rows = written(groups.join(lists.select("key"), "key", "left_semi"), "crowded-groups")
+        met = written(join_with_heavy_keys(rows, lists, "key").select("c", "key", _compared(F.col("c"), "partners", top).alias("best")), "crowded-met")
+        found.append(met.select(F.col("c.first").alias("class"), "best"))
+        groups = written(met.groupBy("c").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+                            .filter(F.size("keys") > 1).select("c", F.explode(_refined(depth)).alias("key")), "member-groups")
         depth += 1
 
-    best = _first(reduce(DataFrame.unionByName, found).dropDuplicates(["class", "first"]), top + 1, "class", "distance", "first")
-    others = _first(best.select("class", "distance", "shared", F.explode("owners").alias("other")), top + 1, "class", "distance", "other")
-    lists = (others.groupBy("class").agg(F.sort_array(F.collect_list(F.struct("distance", "other", "shared"))).alias("others"))
-                   .join(classes.select(F.col("c.first").alias("class"), "c.members"), "class").select("members", "others"))
+    # Partners met in several groups are equal entries.
+    best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("best")))), 1, top + 1)
+    others = F.flatten(F.transform("best", lambda b: F.transform(F.concat(F.array(b["first"]), b["more"]), lambda o: F.struct(
+        b["distance"].alias("distance"), o.alias("other"), b["shared"].alias("shared")))))
+    lists = (reduce(DataFrame.unionByName, found).groupBy("class").agg(best.alias("best"))
+             .select("class", F.slice(F.sort_array(others), 1, top + 1).alias("others"))
+             .join(classes.select(F.col("c.first").alias("class"), "c.members"), "class").select("members", "others"))
     # Each owner leaves itself out of its class's list.
     own = F.slice(F.filter("others", lambda o: o["other"] != F.col("owner")), 1, top)
     return (join_with_heavy_keys(sets, written(lists, "similar-lists"), "members")

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from snapsync.operators import overlap
 from snapsync.operators.overlap import most_similar
 from snapsync.plans import catalog_jobs as C
 from snapsync.plans import serving_jobs as J
@@ -42,6 +43,17 @@ def test_group_size_does_not_change_the_result(spark, group_size):
     assert len(got) == len(set(got)) and {tuple(r) for r in got} == brute_force(members, 3)
 
 
+def test_small_groups_are_compared_where_they_are_gathered(spark, monkeypatch):
+    """Only the finished lists are joined with the sets; no group's classes travel a second time to meet its partners."""
+    joined = []
+    join = overlap.join_with_heavy_keys
+    monkeypatch.setattr(overlap, "join_with_heavy_keys", lambda rows, lists, key: joined.append(key) or join(rows, lists, key))
+    sets = {"a": {"x", "y"}, "b": {"x"}, "c": {"y", "z"}}
+    df = spark.createDataFrame([(o, m) for o, ms in sets.items() for m in ms], "o string, m string")
+    assert {tuple(r) for r in most_similar(df, "o", "m").collect()} == brute_force(sets, 10)
+    assert joined == ["members"]
+
+
 def test_no_sets_give_no_rows(spark):
     assert most_similar(spark.createDataFrame([], "o string, m string"), "o", "m").count() == 0
 
