@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.normalize import dimension_lookup, split_explode
 from ..operators.overlap import most_similar
 from ..presets import GENRES, NAME_BASICS, TITLE_BASICS, TITLE_EPISODE, TITLE_PRINCIPALS, TITLE_RATINGS
-from ..session import written
 from ..spec import TableSpec
 from . import sqltext as S
-from .catalog_jobs import synced_tables, title_genres, title_records
+from .catalog_jobs import synced_tables
 from .sync import SnapshotSync, StepCounts
 
 RECORD_TABLES = (TITLE_BASICS, NAME_BASICS, TITLE_EPISODE, TITLE_PRINCIPALS, TITLE_RATINGS)
@@ -39,71 +39,121 @@ def similar_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- changed records --------------------------------------------------------------------------
 
-class RecordHistory:
-    """Title records as they stood after each snapshot date, from the stored versions of their tables."""
-
-    def __init__(self, sync: SnapshotSync, counts: Sequence[StepCounts]):
-        self.sync = sync
-        self.counts = counts
-        self.dates = sorted({c.snapshot_date for c in counts})
-
-    def table(self, spec: TableSpec, date) -> DataFrame:
-        """A table after the merges of ``date``."""
-        versions = [c.version for c in self.counts if c.table_name == spec.name and c.snapshot_date <= date]
-        return self.sync.store.read(spec.name, spec.stored_schema(), max(versions, default=0))
-
-    def changed_keys(self, spec: TableSpec, date) -> DataFrame:
-        """The first key column of the rows that the merge of ``date`` inserted or replaced."""
-        steps = [c for c in self.counts if c.table_name == spec.name and c.snapshot_date == date]
-        rows = self.sync.changes(spec, steps) if steps else self.table(spec, date).limit(0)
-        return rows.select(spec.key[0])
-
-    def touched_titles(self, date) -> DataFrame:
-        """Titles whose record may have changed: by their own rows, their series or a person they credit."""
-        titles, people = self.changed_keys(TITLE_BASICS, date), self.changed_keys(NAME_BASICS, date)
-        series = titles.select(F.col("tconst").alias("parentTconst"))
-        own = [titles, *(self.changed_keys(s, date) for s in (TITLE_EPISODE, TITLE_PRINCIPALS, TITLE_RATINGS))]
-        linked = [self.table(TITLE_EPISODE, date).join(series, "parentTconst", "left_semi").select("tconst"),
-                  self.table(TITLE_PRINCIPALS, date).join(people, "nconst", "left_semi").select("tconst")]
-        return reduce(DataFrame.unionByName, own + linked).distinct()
-
-    def records(self, date, only: DataFrame | None = None) -> DataFrame:
-        """The records after ``date``, of all titles or of those in ``only``.
-
-        A genre keeps its id and name for good, so the newest dimension serves every date.
-        """
-        titles, names, episodes, principals, ratings = (self.table(s, date) for s in RECORD_TABLES)
-        parents = titles
-        if only is not None:
-            titles, episodes, principals, ratings = (
-                df.join(only, "tconst", "left_semi") for df in (titles, episodes, principals, ratings))
-        genres = title_genres(titles, self.sync.read_dimension(GENRES))
-        return title_records(titles, genres, ratings, episodes, principals, names, parents)
-
-    def updates(self, date) -> DataFrame:
-        """Records that are new after ``date`` or differ from those before, with the columns that differ."""
-        earlier = [d for d in self.dates if d < date]
-        if not earlier:
-            return self.records(date).withColumn("changed_columns", F.lit(None).cast("array<string>"))
-        touched = written(self.touched_titles(date), "touched-titles")
-        new, old = self.records(date, touched), self.records(earlier[-1], touched)
-        columns = [c for c in new.columns if c != "tconst"]
-        both = new.join(old.select("tconst", F.struct(*columns).alias("old")), "tconst", "left")
-        differing = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in columns]))
-        return (both.withColumn("changed_columns", F.when(F.col("old").isNotNull(), differing))
-                    .filter("changed_columns IS NULL OR size(changed_columns) > 0").drop("old"))
+# Columns of a title's record with their types, in the order of the catalogue.
+RECORD_TYPES = {
+    "titleType": "string", "primaryTitle": "string", "startYear": "string", "genres": "array<string>",
+    "averageRating": "string", "numVotes": "string", "seriesTitle": "string",
+    "credits": "array<struct<ordering:string,nconst:string,primaryName:string,category:string,characters:string>>"}
 
 
-def catalog_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Per weekly sync, the title records that are new or changed, each week written as a set of its own.
+def stored_versions(sync: SnapshotSync, counts: Sequence[StepCounts], spec: TableSpec, *columns: str) -> DataFrame:
+    """Every version of a table's rows that a merge stored, with the number of its snapshot date as ``since``.
 
-    Only titles that a week's change sets can reach are built again, before and after the week.
+    Merges delete nothing, so a version stands until the next one of its key.
     """
+    dates = sorted({c.snapshot_date for c in counts})
+    steps = [sync.spark.read.schema(spec.stored_schema()).parquet(c.changes_path)
+                 .select(F.lit(dates.index(c.snapshot_date)).alias("since"), *columns)
+             for c in counts if c.table_name == spec.name]
+    return reduce(DataFrame.unionByName, steps or [sync.read(spec).limit(0).select(F.lit(0).alias("since"), *columns)])
+
+
+def gathered(versions: DataFrame, key: str, name: str) -> DataFrame:
+    """One row per ``key`` with its versions, oldest first."""
+    values = [c for c in versions.columns if c != key]
+    return versions.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*values))).alias(name))
+
+
+def standing(versions: str | Column, turn: Column) -> Column:
+    """The newest of some gathered versions that was stored by ``turn``, null if there is none."""
+    return F.try_element_at(F.filter(versions, lambda v: v["since"] <= turn), F.lit(-1))
+
+
+def title_histories(sync: SnapshotSync, counts: Sequence[StepCounts]) -> DataFrame:
+    """One row per title with all versions of what its record is made of.
+
+    Each stored version travels once to its person or series and once to its title, however many dates there are.
+    """
+    def versions(spec: TableSpec, *columns: str) -> DataFrame:
+        return stored_versions(sync, counts, spec, *columns)
+
+    def linked(column: str) -> Column:
+        # Rows without a link get a key of their own, which nothing has: they spread over all tasks.
+        return F.coalesce(column, F.concat(F.lit("\x00"), "tconst")).alias("link")
+
+    titles = gathered(versions(TITLE_BASICS, "tconst", "titleType", "primaryTitle", "startYear"), "tconst", "titles")
+    # A genre keeps its id and name for good, so the newest dimension serves every date.
+    dimension = sync.read_dimension(GENRES)
+    tokens = split_explode(versions(TITLE_BASICS, "tconst", "genres"), ["tconst", "since"], "genres", GENRES.max_tokens)
+    genres = (dimension_lookup(tokens, dimension, GENRES).join(dimension, "genre_id").groupBy("tconst")
+              .agg(F.sort_array(F.collect_set(F.struct("since", "genre_id", "genre_name"))).alias("genre_names")))
+    ratings = gathered(versions(TITLE_RATINGS, "tconst", "averageRating", "numVotes"), "tconst", "ratings")
+    parents = gathered(versions(TITLE_BASICS, "tconst", "primaryTitle").withColumnRenamed("tconst", "link"), "link", "names")
+    series = gathered(versions(TITLE_EPISODE, "tconst", "parentTconst").select("since", "tconst", linked("parentTconst"))
+                      .join(parents, "link", "left").drop("link"), "tconst", "series")
+    persons = gathered(versions(NAME_BASICS, "nconst", "primaryName").withColumnRenamed("nconst", "link"), "link", "names")
+    credits = (versions(TITLE_PRINCIPALS, "tconst", "ordering", "nconst", "category", "characters")
+               .withColumn("link", linked("nconst")).join(persons, "link", "left").groupBy("tconst")
+               .agg(F.sort_array(F.collect_list(F.struct(F.length("ordering").alias("width"), "ordering", "since", "nconst",
+                                                         "names", "category", "characters"))).alias("people")))
+    return reduce(lambda all_, part: all_.join(part, "tconst", "left"), [genres, ratings, series, credits], titles)
+
+
+def record_at(turn: Column) -> dict[str, Column]:
+    """The columns of a title's record as they stood after the date numbered ``turn``, from its history."""
+    title, rating = standing("titles", turn), standing("ratings", turn)
+
+    def stands(credit: Column, place: Column) -> Column:
+        after = F.get("people", place + 1)  # versions of a credit stand side by side
+        replaced = (after["ordering"] == credit["ordering"]) & (after["since"] <= turn)
+        return (credit["since"] <= turn) & ~F.coalesce(replaced, F.lit(False))
+
+    def shown(credit: Column) -> Column:
+        return F.struct(credit["ordering"].alias("ordering"), credit["nconst"].alias("nconst"),
+                        standing(credit["names"], turn)["primaryName"].alias("primaryName"),
+                        credit["category"].alias("category"), credit["characters"].alias("characters"))
+
+    own_genres = F.filter("genre_names", lambda g: g["since"] == title["since"])
+    values = {
+        **{c: title[c] for c in ("titleType", "primaryTitle", "startYear")},
+        "genres": F.coalesce(F.transform(own_genres, lambda g: g["genre_name"]), F.array().cast(RECORD_TYPES["genres"])),
+        **{c: rating[c] for c in ("averageRating", "numVotes")},
+        "seriesTitle": standing(standing("series", turn)["names"], turn)["primaryTitle"],
+        "credits": F.coalesce(F.transform(F.filter("people", stands), shown), F.array().cast(RECORD_TYPES["credits"]))}
+    return {c: values[c] for c in RECORD_TYPES}
+
+
+def record_updates(histories: DataFrame) -> DataFrame:
+    """Per title and date number (``turn``), the records that are new or differ from those before, with the columns
+    that differ.
+
+    Only dates at which a part of the record got a new version are looked at.
+    """
+    def since(versions: str | Column) -> Column:
+        return F.coalesce(F.transform(versions, lambda v: v["since"]), F.array().cast("array<int>"))
+
+    def linked_since(versions: str) -> Column:
+        return F.coalesce(F.flatten(F.transform(versions, lambda v: since(v["names"]))), F.array().cast("array<int>"))
+
+    turns = F.array_distinct(F.concat(*map(since, ("titles", "ratings", "series", "people")),
+                                      *map(linked_since, ("series", "people"))))
+    first = F.get("titles", F.lit(0))["since"]
+    rows = histories.select("*", F.explode(F.filter(turns, lambda t: t >= first)).alias("turn"))
+    new, old = record_at(F.col("turn")), record_at(F.col("turn") - 1)
+    both = rows.select("tconst", "turn", (first == F.col("turn")).alias("is_new"), *[v.alias(c) for c, v in new.items()],
+                       F.struct(*[v.alias(c) for c, v in old.items()]).alias("old"))
+    differing = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in RECORD_TYPES]))
+    return (both.withColumn("changed_columns", F.when(~F.col("is_new"), differing))
+                .filter("changed_columns IS NULL OR size(changed_columns) > 0")
+                .select("turn", "tconst", "changed_columns", *RECORD_TYPES))
+
+
+def catalog_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per weekly sync, the title records that are new or changed, each week written as a set of its own."""
     sync, counts = synced_tables(spark, folder, RECORD_TABLES, "catalog_updates", [GENRES])
-    history, path = RecordHistory(sync, counts), sync.store.table_path("catalog_updates")
-    for date in history.dates:
-        updates = history.updates(date)
-        updates.write.parquet(f"{path}/snapshot_date={date}")
-    schema = T.StructType([*updates.schema.fields, T.StructField("snapshot_date", T.DateType())])
-    return spark.read.schema(schema).parquet(path).select(
-        "snapshot_date", "tconst", "changed_columns", *[c for c in updates.columns if c not in ("tconst", "changed_columns")])
+    dates, path = sorted({c.snapshot_date for c in counts}), sync.store.table_path("catalog_updates")
+    snapshot_date = F.get(F.array(*map(F.lit, dates)).cast("array<date>"), F.col("turn")).alias("snapshot_date")
+    updates = record_updates(title_histories(sync, counts)).select(snapshot_date, "tconst", "changed_columns", *RECORD_TYPES)
+    updates.write.partitionBy("snapshot_date").parquet(path)
+    schema = T.StructType([*updates.schema.fields[1:], updates.schema.fields[0]])
+    return spark.read.schema(schema).parquet(path).select(*updates.columns)

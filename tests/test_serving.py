@@ -82,3 +82,43 @@ def test_updates_are_the_differences_of_whole_catalogues(spark, data_dir, tmp_pa
         row.pop("snapshot_date")
         assert row == record
     assert any(r["changed_columns"] for r in expected.values())
+
+
+def test_updates_follow_people_series_and_credits_without_reading_stored_tables_again(spark, tmp_path, monkeypatch):
+    """Made-up titles: each change of a linked row updates the titles that show it, from the change sets alone."""
+    weeks = {
+        "title_basics": [("tt1", "One", "Drama,Comedy", 1), ("tt2", "Show", None, 1), ("tt1", "One", "comedy", 2),
+                         ("tt2", "Renamed", None, 3), ("tt3", "Late", "Drama", 3)],
+        "name_basics": [("nm1", "Ann", 1), ("nm1", "Anna", 2), ("nm2", "Bo", 3)],
+        "title_episode": [("tt1", "tt2", 1)],
+        "title_principals": [("tt1", "2", "nm1", 1), ("tt1", "10", "nm2", 1), ("tt1", "2", None, 3), ("tt3", "1", "nm1", 1)],
+        "title_ratings": [("tt2", "5.0", 1), ("tt2", "5.0", 2), ("tt3", "6.0", 2)]}
+    columns = {"title_basics": ["tconst", "primaryTitle", "genres"], "name_basics": ["nconst", "primaryName"],
+               "title_episode": ["tconst", "parentTconst"], "title_principals": ["tconst", "ordering", "nconst"],
+               "title_ratings": ["tconst", "averageRating"]}
+    for spec in J.RECORD_TABLES:
+        rows = [(*row, i) for i, row in enumerate(weeks[spec.name])]
+        df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns[spec.name]) + ", week int, line_no long")
+        df = df.selectExpr("*", "date_add(DATE'2026-10-25', 7 * week) AS snapshot_date", "TIMESTAMP_NTZ'2026-11-20 00:00:00' AS landed_at")
+        df.drop("week").write.parquet(str(tmp_path / f"{spec.name}.parquet"))
+
+    reads, synced = [], J.synced_tables
+
+    def watched(*args):
+        sync, counts = synced(*args)
+        read = sync.store.read
+        monkeypatch.setattr(sync.store, "read", lambda table, *more: reads.append(table) or read(table, *more))
+        return sync, counts
+
+    monkeypatch.setattr(J, "synced_tables", watched)
+    got = {(r.snapshot_date.day, r.tconst): r for r in J.catalog_updates(spark, str(tmp_path)).collect()}
+    assert {k: r.changed_columns for k, r in got.items()} == {
+        (1, "tt1"): None, (1, "tt2"): None, (8, "tt1"): ["genres", "credits"], (15, "tt1"): ["seriesTitle", "credits"],
+        (15, "tt2"): ["primaryTitle"], (15, "tt3"): None}
+    people = {k: [(c.ordering, c.nconst, c.primaryName) for c in r.credits] for k, r in got.items()}
+    assert people[1, "tt1"] == [("2", "nm1", "Ann"), ("10", "nm2", None)]
+    assert people[8, "tt1"] == [("2", "nm1", "Anna"), ("10", "nm2", None)]
+    assert people[15, "tt1"] == [("2", None, None), ("10", "nm2", "Bo")]
+    assert people[15, "tt3"] == [("1", "nm1", "Anna")] and got[15, "tt3"].averageRating == "6.0"
+    assert got[8, "tt1"].genres == ["Comedy"] and got[1, "tt1"].seriesTitle == "Show" and got[15, "tt1"].seriesTitle == "Renamed"
+    assert not reads
