@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
 
@@ -27,7 +28,8 @@ STAMP = ("snapshot_date", "line_no")
 # -- taking a snapshot back -----------------------------------------------------------------------
 
 def withdraw_snapshot(sync: SnapshotSync, spec: TableSpec, snapshots: DataFrame, counts: Sequence[StepCounts], day) -> DataFrame:
-    """Store ``spec`` as if the snapshot of ``day`` had never been applied; returns the keys it had changed.
+    """Store ``spec`` as if the snapshot of ``day`` had never been applied; returns the keys it had changed, with the
+    hash stored for them now as ``hash_after`` (null: the row is gone).
 
     Only those keys can differ.  Their rows are worked out anew from the other snapshots that ``snapshots``
     holds; all other rows are carried over.  The bridges lose the pairs that only the withdrawn rows gave;
@@ -36,7 +38,7 @@ def withdraw_snapshot(sync: SnapshotSync, spec: TableSpec, snapshots: DataFrame,
     """
     steps = [c for c in counts if c.table_name == spec.name and c.snapshot_date == day]
     if not steps:
-        return sync.read(spec).select(*spec.key).limit(0)
+        return sync.read(spec).select(*spec.key, F.col(HASH_COLUMN).alias("hash_after")).limit(0)
     changed = sync.changes(spec, steps).select(*spec.key).distinct()
     others = snapshots.filter(F.col("snapshot_date") != F.lit(day)).join(changed, list(spec.key), "left_semi")
     rows = written(prepare_snapshots(others, spec), f"{spec.name}-other-snapshots")
@@ -50,7 +52,7 @@ def withdraw_snapshot(sync: SnapshotSync, spec: TableSpec, snapshots: DataFrame,
             untouched = sync.read_bridge(ls).join(changed.toDF(ls.owner), ls.owner, "left_anti")
             sync.store.replace_growing(ls.bridge, untouched.unionByName(pairs))
     sync.store.publish(spec.name, version)
-    return changed
+    return changed.join(final.select(*spec.key, F.col(HASH_COLUMN).alias("hash_after")), list(spec.key), "left")
 
 
 def snapshot_withdrawal(spark: SparkSession, folder: str, day: str = "2026-11-08") -> DataFrame:
@@ -59,16 +61,20 @@ def snapshot_withdrawal(spark: SparkSession, folder: str, day: str = "2026-11-08
     sync, counts = run_build(spark, folder, "snapshot_withdrawal", later_dates=True, layouts=False)
     sources = sources_in(spark, folder)
     day = next((c.snapshot_date for c in counts if str(c.snapshot_date) == day), None)
-    frames, pairs = [], sync.read_bridge(GENRES)
-    for spec in SNAPSHOT_TABLES:
+    pairs = sync.read_bridge(GENRES)
+
+    def withdrawn(spec: TableSpec) -> DataFrame:
         before = sync.read(spec)
-        withdraw_snapshot(sync, spec, sources[spec.name], counts, day)
-        after = sync.read(spec).select(*spec.key, F.col(HASH_COLUMN).alias("_after"))
-        outcome = (F.when(F.col("_after").isNull(), "removed").when(F.col("_after") != F.col(HASH_COLUMN), "reverted")
-                    .otherwise("kept"))
-        frames.append(before.select(*spec.key, HASH_COLUMN).join(after, list(spec.key), "left").select(
+        changed = withdraw_snapshot(sync, spec, sources[spec.name], counts, day).withColumn("touched", F.lit(True))
+        # All other rows are as they were, so the table stored afterwards is not read.
+        after = F.when(F.col("touched"), F.col("hash_after")).otherwise(F.col(HASH_COLUMN))
+        outcome = F.when(after.isNull(), "removed").when(after != F.col(HASH_COLUMN), "reverted").otherwise("kept")
+        return before.select(*spec.key, HASH_COLUMN).join(changed, list(spec.key), "left").select(
             F.lit(spec.name).alias("table_name"), row_key(spec).alias("row_key"), outcome.alias("outcome"),
-            hash_hex(F.col("_after")).alias(HASH_COLUMN)))
+            hash_hex(after).alias(HASH_COLUMN))
+
+    with ThreadPoolExecutor(max_workers=len(SNAPSHOT_TABLES)) as pool:  # the tables do not depend on each other
+        frames = list(pool.map(withdrawn, SNAPSHOT_TABLES))
     left = sync.read_bridge(GENRES).withColumn("_left", F.lit(True))
     frames.append(pairs.join(left, pairs.columns, "left").select(
         F.lit(GENRES.bridge), F.concat_ws("\x1f", *pairs.columns),

@@ -51,7 +51,9 @@ def test_withdrawn_rows_are_reverted_or_removed(spark):
     sync.reset([TITLE_RATINGS])
     counts = sync.apply_all(TITLE_RATINGS, df)
     for _ in range(2):  # the second withdrawal changes nothing
-        C.withdraw_snapshot(sync, TITLE_RATINGS, df, counts, counts[1].snapshot_date)
+        changed = C.withdraw_snapshot(sync, TITLE_RATINGS, df, counts, counts[1].snapshot_date)
+        stored = {r.tconst: r.row_hash for r in sync.read(TITLE_RATINGS).collect()}
+        assert {r.tconst: r.hash_after for r in changed.collect()} == {"tt1": stored["tt1"], "tt2": None, "tt4": stored["tt4"]}
         assert {(r.tconst, r.averageRating) for r in sync.read(TITLE_RATINGS).collect()} == {("tt1", "5.0"), ("tt3", "7.0"), ("tt4", "6.0")}
 
 
